@@ -33,10 +33,14 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
 
 
 def cluster_locations(trips: DataFrame, k: int = CLUSTERS, starts: int = STARTS) -> DataFrame:
-    """Each pickup id's ``cluster``, named after its least member, and ``distance`` to its centre."""
+    """Each pickup id's ``cluster``, named after its least member, and ``distance`` to its centre.
+
+    If there are fewer than ``k`` different profiles, each is a cluster.
+    """
     profiles = hourly_profiles(trips).withColumn("features", array_to_vector(F.col("profile")))
     profiles = checkpoint(profiles.sortWithinPartitions(PICKUP_ID))
-    if profiles.isEmpty():
+    k = min(k, profiles.select("profile").distinct().count())
+    if k < 2:
         assigned = profiles.withColumn("prediction", F.lit(0))
     else:
         assigned = _best_model(profiles, k, starts).transform(profiles)
@@ -57,7 +61,8 @@ def _best_model(profiles: DataFrame, k: int, starts: int) -> KMeansModel:
 
     @inheritable_thread_target(profiles.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=300, tol=1e-12).fit(profiles)
+        # Seeding has to find k different centres, and each of its steps is sure of only one more.
+        return KMeans(k=k, seed=seed, initSteps=k, maxIter=300, tol=1e-12).fit(profiles)
 
     def shortcomings(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost
