@@ -5,10 +5,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetally.functions.numbers import ceil_quotient, is_positive_finite, whole_quotient
+from ridetally.functions.numbers import is_positive_finite
 from ridetally.operators.cleaning import priced_trips, valid_trips
 from ridetally.operators.lookup import PICKUP, with_pickup_labels
-from ridetally.operators.quantiles import Position, order_statistics
+from ridetally.operators.quantiles import neighbouring_ranks, order_statistics
 from ridetally.operators.totals import count_trips, fare_totals, mean_fare, sums
 from ridetally.schemas import FARE, MONTH, PICKUP_ID, ROUTE
 from ridetally.workspace import checkpoint
@@ -47,7 +47,7 @@ def fare_percentiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     keys = [PICKUP.borough]
     positions = {}
     for name, percent in PERCENTILES.items():
-        positions[f"{name}_below"], positions[f"{name}_above"] = _neighbours(percent)
+        positions[f"{name}_below"], positions[f"{name}_above"] = neighbouring_ranks(percent)
     histogram = count_trips(with_pickup_labels(priced_trips(trips), zones), [*keys, FARE])
     return order_statistics(histogram, keys, FARE, positions).select(
         *keys, "trip_count", *(_interpolate(name, percent) for name, percent in PERCENTILES.items())
@@ -98,14 +98,6 @@ def route_fare_index(trips: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(percent: int) -> tuple[Position, Position]:
-    """The positions on either side of the point ``percent`` of the way from first to last."""
-    return (
-        lambda size: whole_quotient((size - 1) * percent, 100) + 1,
-        lambda size: ceil_quotient((size - 1) * percent, 100) + 1,
-    )
-
-
 def _interpolate(name: str, percent: int) -> Column:
     below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
     fraction = (F.col("trip_count") - 1) * percent % 100 / 100

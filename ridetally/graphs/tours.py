@@ -4,17 +4,17 @@ A tour has to begin at every pickup that no waiting car can take, where a car wa
 location for a limited time. So the tours are the pickups that a maximum matching of dropoffs to
 pickups leaves over, and each location can be matched on its own.
 
-By Hall's theorem, that number is the greatest *shortage* over all choices of stretches of time: the
-pickups in the stretches, less the cars that are waiting at some moment in them. Two stretches
-closer than the waiting limit are best joined, so a slot as long as that limit meets at most one. It
-runs through the slot, closes in it, opens in it or lies within it, and running sums give the best
-shortage of each kind. Slots are summarised in parallel and a day's few summaries are then chained.
-No pair of trips is ever formed, and not even the airport's day is handled by one task.
+By Hall's theorem, that number is the greatest *shortage* over all choices of stretches of time:
+the pickups in the stretches, less the cars that are waiting at some moment in them. Two stretches
+closer than the waiting limit are best joined, so a slot as long as that limit meets at most one.
+Running sums give the best moment to open a stretch in a slot and the best moment to close one.
+Slots are summarised in parallel, and a day's few summaries are then chained. No pair of trips is
+ever formed, and not even the airport's day is handled by one task.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.functions.times import time_slot
@@ -33,7 +33,7 @@ _KINDS = ("pickups", "arrivals", "last_chances")
 def minimum_tours(trips: DataFrame, longest_wait: timedelta = LONGEST_WAIT) -> DataFrame:
     """``trip_count`` and the least ``tour_count`` per operator and date of pickup."""
     slots = _summarise_slots(_events(timed_trips(trips), longest_wait), longest_wait)
-    summary = F.struct(BAND, "through", "closing", "opening", "within")
+    summary = F.struct(BAND, "opening", "closing", "through")
     return (
         slots.groupBy(*_STAND)
         .agg(*sums("pickups"), _chain(F.sort_array(F.collect_list(summary))).alias("shortage"))
@@ -62,32 +62,32 @@ def _events(trips: DataFrame, longest_wait: timedelta) -> DataFrame:
 
 
 def _summarise_slots(events: DataFrame, longest_wait: timedelta) -> DataFrame:
-    """The four best shortages of each slot that has pickups."""
+    """What each slot with pickups can add to the shortage.
+
+    A stretch gains ``through`` by running across the slot, or ``closing`` by ending in it. If it
+    begins in the slot, it also gains ``opening``, which is never positive. Should the best opening
+    come after the best closing, their sum is not positive either and so does no harm.
+    """
     slots = Bands(_STAND)
-    so_far = Window.partitionBy(*slots.columns).orderBy("time")
     demand = F.col("pickups") - F.col("arrivals")
     # Opening a stretch later forgoes the pickups before it, but also escapes the cars that left.
     delay = F.col("last_chances") - F.col("pickups")
     # The cars waiting when a slot begins are exactly those whose last chance falls into it.
     waiting = F.sum("last_chances")
+    so_far = {
+        "shortage": slots.running_sum(demand, "time"),
+        "delay_gain": slots.running_sum(delay, "time") - delay,
+    }
     return (
         events.withColumn(BAND, time_slot("time", longest_wait))
-        .withColumns(
-            {
-                "shortage": slots.running_sum(demand, "time"),
-                "delay_gain": slots.running_sum(delay, "time") - delay,
-            }
-        )
-        .withColumn("best_delay_gain", F.max("delay_gain").over(so_far))
+        .withColumns(so_far)
         .groupBy(*slots.columns)
         .agg(
-            F.sum("pickups").alias("slot_pickups"),
-            F.sum(demand).alias("through"),
+            (F.max("delay_gain") - waiting).alias("opening"),
             F.max("shortage").alias("closing"),
-            (F.sum(demand) + F.max("delay_gain") - waiting).alias("opening"),
-            (F.max(F.col("shortage") + F.col("best_delay_gain")) - waiting).alias("within"),
+            F.sum(demand).alias("through"),
+            *sums("pickups"),
         )
-        .withColumnRenamed("slot_pickups", "pickups")
         .where("pickups > 0")
     )
 
@@ -103,13 +103,10 @@ def _chain(slots: Column) -> Column:
         return F.struct(band.alias(BAND), still_open.alias("open"), best.alias("best"))
 
     def advance(before: Column, slot: Column) -> Column:
-        best = before["best"]
-        running = F.when(slot[BAND] == before[BAND] + 1, before["open"])
-        return state(
-            slot[BAND],
-            F.greatest(running + slot["through"], best + slot["opening"]),
-            F.greatest(best, running + slot["closing"], best + slot["within"]),
-        )
+        continued = F.when(slot[BAND] == before[BAND] + 1, before["open"])
+        start = F.greatest(continued, before["best"] + slot["opening"])
+        best = F.greatest(before["best"], start + slot["closing"])
+        return state(slot[BAND], start + slot["through"], best)
 
     nothing = F.lit(None).cast("long")
     return F.aggregate(slots, state(nothing, nothing, F.lit(0).cast("long")), advance)["best"]

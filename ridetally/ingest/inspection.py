@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from ridetally.functions.times import MONTH_PATTERN
 from ridetally.ingest.tasks import for_each_file
 from ridetally.ingest.transfer import DamagedFileError, locate, read_footer
-from ridetally.operators.totals import validity_figures
+from ridetally.operators.bands import BAND, Bands
+from ridetally.operators.joins import broadcast_if_small
+from ridetally.operators.totals import count_trips, validity_figures
 from ridetally.schemas import (
     INT,
     LONG,
     MONTH,
     PICKUP_ID,
+    PICKUP_TIME,
     STRING,
     TRIP_COLUMNS,
     TRIP_OUTLINE,
@@ -24,9 +27,12 @@ from ridetally.schemas import (
 from ridetally.sources import filesystem
 from ridetally.sources.frames import FILE_LISTING, small_frame
 from ridetally.sources.trips import TRIP_FILE_PATTERN, NoTripFilesError
+from ridetally.workspace import stage
 
 PREVIEW_ROWS = 10
 
+# A day number after all real ones, for rows without a pickup time.
+_UNDATED = 2**31 - 1
 _FILE_COLUMNS = schema_of(
     file_name=STRING, column_name=STRING, row_count=LONG, column_count=INT, data_type=STRING
 )
@@ -64,14 +70,22 @@ def describe_months(trips: DataFrame) -> DataFrame:
 def preview_months(trips: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The earliest ``rows`` of each monthly file in a repeatable order, with its full row count.
 
-    Each task passes on only its own first rows of a month, so no file is shuffled.
+    Counting rows per day shows which days can hold the earliest ones, and only those are sorted.
+    Each task then passes on just its own first rows of a month.
     """
+    dated = trips.withColumn(BAND, F.coalesce(F.unix_date(F.to_date(PICKUP_TIME)), F.lit(_UNDATED)))
+    bands = Bands([MONTH])
+    days = count_trips(dated, bands.columns).select(
+        *bands.columns,
+        bands.carried_in("trip_count").alias("before"),
+        F.sum("trip_count").over(Window.partitionBy(MONTH)).alias("file_rows"),
+    )
+    first_days = stage(days.where(F.col("before") < rows))
     in_order = Window.partitionBy(MONTH).orderBy(*map(F.asc_nulls_last, TRIP_OUTLINE))
-    numbered = trips.withColumn("position", F.row_number().over(in_order))
-    sizes = trips.groupBy(MONTH).agg(F.count("*").alias("file_rows"))
     return (
-        numbered.where(F.col("position") <= rows)
-        .join(sizes, MONTH)
+        dated.join(broadcast_if_small(first_days), bands.columns)
+        .withColumn("position", F.row_number().over(in_order))
+        .where(F.col("position") <= rows)
         .select(MONTH, F.col("position").cast("long"), *TRIP_OUTLINE, "file_rows")
     )
 

@@ -27,6 +27,7 @@ from ridetally.plans.rules import DEFAULT, ReportRules
 from ridetally.schemas import LONG, STRING, schema_of
 from ridetally.sources import filesystem
 from ridetally.sources.frames import folder_listing
+from ridetally.sources.trips import TRIP_FILE_PATTERN
 from ridetally.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -68,7 +69,9 @@ def land_months(
     """Make ``folder`` hold the lookup and the trip file of every month in the range."""
     expected = expected_files(spark, publisher, first_month, last_month)
     log = land_files(expected, folder, max_connections)
-    return Landing(log, list_trip_files(folder_listing(spark, folder)).orderBy("position"))
+    listing = folder_listing(spark, folder, TRIP_FILE_PATTERN)
+    logger.info("%d trip files in %s", listing.count(), folder)
+    return Landing(log, list_trip_files(listing).orderBy("position"))
 
 
 def ensure_lookup(spark: SparkSession, url: str, path: str) -> None:

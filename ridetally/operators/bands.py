@@ -30,8 +30,8 @@ class Bands:
 
     @property
     def columns(self) -> list[str]:
-        """The columns that identify a band."""
-        return [*self.keys, BAND]
+        """What identifies a band. Spark sorts fastest when the most varied column comes first."""
+        return [BAND, *self.keys]
 
     def running_sum(self, amount: Column | str, order: str) -> Column:
         """On rows: the sum from the start of the band through this row."""

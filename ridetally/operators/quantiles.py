@@ -5,58 +5,55 @@ are counted per distinct value, those counts are added up per band of values, an
 bands that hold a wanted position are sorted.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetally.functions.numbers import ceil_quotient
 from ridetally.operators.bands import BAND, Bands, log_band
 from ridetally.operators.joins import join_null_safe
 
-# Turns a group's number of trips into a position in its ascending order, counted from 1.
-Position = Callable[[Column], Column]
-
 # Bands per doubling of the value: fine for a few large groups, coarse for many smaller ones.
 FINE_BANDS = 128
 COARSE_BANDS = 4
 
 
-def nearest_rank(percent: int) -> Position:
+def nearest_rank(percent: int) -> str:
     """The first position that has ``percent`` of the group at or below it."""
-    return lambda size: ceil_quotient(size * percent, 100)
+    return f"(group_size * {percent} + 99) div 100"
+
+
+def neighbouring_ranks(percent: int) -> tuple[str, str]:
+    """The positions on either side of the point ``percent`` of the way from first to last."""
+    hundredths = f"(group_size - 1) * {percent}"
+    return f"{hundredths} div 100 + 1", f"({hundredths} + 99) div 100 + 1"
 
 
 def order_statistics(
     histogram: DataFrame,
     keys: Sequence[str],
     value: str,
-    positions: Mapping[str, Position],
+    positions: Mapping[str, str],
     totals: Mapping[str, Column] | None = None,
     bands_per_doubling: int = FINE_BANDS,
 ) -> DataFrame:
-    """One row per group: its ``trip_count``, its value at each position, and its ``totals``.
+    """One row per group: its ``trip_count``, its ``totals``, and its value at each position.
 
     ``histogram`` has the ``trip_count`` of each group and distinct ``value``, which must be finite
-    and not negative. Each of ``totals`` is summed over the group's rows of the histogram.
+    and not negative. A position is SQL over ``group_size`` and counts from 1 in ascending order.
+    Each of ``totals`` is summed over the group's rows of the histogram.
     """
     bands = Bands(keys)
     histogram = histogram.withColumn(BAND, log_band(value, bands_per_doubling))
     amounts = {"group_size": F.col("trip_count"), **(totals or {})}
-    targets = {name: position(F.col("group_size")) for name, position in positions.items()}
-
-    near = join_null_safe(
-        histogram, _bands_holding(histogram, bands, list(targets.values()), amounts), bands.columns
-    )
-    reached = F.col("before") + bands.running_sum("trip_count", value)
+    wanted = _bands_holding(histogram, bands, positions.values(), amounts)
     picks = [
-        F.min(F.when(F.col("reached") >= target, F.col(value))).alias(name)
-        for name, target in targets.items()
+        F.expr(f"min(IF(reached >= {position}, {value}, NULL)) AS {name}")
+        for name, position in positions.items()
     ]
     return (
-        near.withColumn("reached", reached)
+        join_null_safe(histogram, wanted, bands.columns)
+        .withColumn("reached", F.col("before") + bands.running_sum("trip_count", value))
         .groupBy(*keys)
         .agg(*(F.max(name).alias(name) for name in amounts), *picks)
         .withColumnRenamed("group_size", "trip_count")
@@ -64,9 +61,9 @@ def order_statistics(
 
 
 def _bands_holding(
-    histogram: DataFrame, bands: Bands, targets: Sequence[Column], amounts: Mapping[str, Column]
+    histogram: DataFrame, bands: Bands, positions: Iterable[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """The bands that hold a target position, with the trips ``before`` and the group's sums."""
+    """The bands that hold one of the positions, with the trips ``before`` and the group's sums."""
     whole_group = Window.partitionBy(*bands.keys)
     per_band = histogram.groupBy(*bands.columns).agg(
         F.sum("trip_count").alias("band_size"),
@@ -78,5 +75,5 @@ def _bands_holding(
         bands.carried_in("band_size").alias("before"),
         *(F.sum(name).over(whole_group).alias(name) for name in amounts),
     )
-    holds = [(target - F.col("before")).between(1, F.col("band_size")) for target in targets]
-    return placed.where(reduce(or_, holds))
+    holds = (f"({position}) - before BETWEEN 1 AND band_size" for position in positions)
+    return placed.where(" OR ".join(holds))

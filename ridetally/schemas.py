@@ -58,8 +58,9 @@ TRIP_COLUMNS = tuple(TRIP_FILE.names)
 TRIPS = schema_of(schema_of(source_month=STRING), TRIP_FILE)
 TRIP_UPDATES = schema_of(schema_of(source_month=STRING, edition=INT), TRIP_FILE)
 
-LOOKUP_FILE = schema_of(locationid=LONG, borough=STRING, zone_name=STRING, zone_note=STRING)
-ZONES = schema_of(schema_of(line_no=LONG), LOOKUP_FILE)
+# The lookup as the header of its CSV file names the columns, and as a table.
+LOOKUP_FILE = schema_of(LocationID=LONG, Borough=STRING, Zone=STRING, zone_note=STRING)
+ZONES = schema_of(line_no=LONG, locationid=LONG, borough=STRING, zone_name=STRING, zone_note=STRING)
 ZONE_CHANGES = schema_of(
     change_id=LONG,
     effective_at=WALL_CLOCK,

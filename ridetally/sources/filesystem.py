@@ -22,7 +22,7 @@ def split(path: str) -> tuple[str, str]:
     return folder or ("/" if path.startswith("/") else "."), name
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object for ``path``, with the session's credentials."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
@@ -30,28 +30,28 @@ def _locate(spark: SparkSession, path: str):
 
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, so that it means the same on every machine."""
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     return filesystem.makeQualified(located).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     return filesystem.exists(located)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     return filesystem.isFile(located)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     filesystem.mkdirs(located)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose presence records that some step has finished."""
-    filesystem, located = _locate(spark, path)
+    filesystem, located = locate(spark, path)
     filesystem.create(located).close()
 
 
@@ -72,5 +72,5 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[Fil
 
 
 def _statuses(spark: SparkSession, folder: str) -> list:
-    filesystem, located = _locate(spark, folder)
+    filesystem, located = locate(spark, folder)
     return list(filesystem.listStatus(located)) if filesystem.exists(located) else []

@@ -7,9 +7,9 @@ from ridetally.schemas import LOOKUP_FILE, ZONES
 from ridetally.sources import filesystem
 from ridetally.sources.trips import PARQUET_SUFFIX
 
-# The publisher's name for the lookup, and the column names in its first line.
+# The publisher's name for the lookup.
 LOOKUP_FILE_NAME = "taxi_zone_lookup.csv"
-LOOKUP_HEADER = ("LocationID", "Borough", "Zone", "zone_note")
+LOOKUP_HEADER = tuple(LOOKUP_FILE.names)
 
 _FIRST_DATA_LINE = 2
 
@@ -27,4 +27,4 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(ZONES).parquet(path)
     # A multi-line file is never split between tasks, so its generated ids are consecutive.
     lines = spark.read.csv(path, schema=LOOKUP_FILE, header=True, multiLine=True, escape='"')
-    return lines.select((F.monotonically_increasing_id() + _FIRST_DATA_LINE).alias("line_no"), "*")
+    return lines.select(F.monotonically_increasing_id() + _FIRST_DATA_LINE, "*").toDF(*ZONES.names)

@@ -17,6 +17,7 @@ from ridetally.schemas import (
     PICKUP_ID,
     PICKUP_TIME,
     STRING,
+    TRIP_OUTLINE,
     WALL_CLOCK,
     schema_of,
 )
@@ -47,7 +48,7 @@ def burst_stream(
     The table, divided by the month in which a burst begins, is the only state. A batch rewrites
     just the months with bursts that its trips can reach.
     """
-    return on_each_batch(arrivals, folder, partial(_merge, folder, pause))
+    return on_each_batch(arrivals.select(*TRIP_OUTLINE), folder, partial(_merge, folder, pause))
 
 
 def read_bursts(spark: SparkSession, folder: str) -> DataFrame:

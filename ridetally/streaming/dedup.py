@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ridetally.functions.times import month_number, month_text
-from ridetally.maintenance.pickup_months import PICKUP_MONTH, gather_stragglers, with_pickup_month
+from ridetally.maintenance.pickup_months import PICKUP_MONTH, is_on_time, with_pickup_month
 from ridetally.operators.identity import TRIP_HASH, with_trip_hash
 from ridetally.operators.joins import broadcast_if_small, join_null_safe
+from ridetally.operators.totals import sums
 from ridetally.schemas import LONG, MONTH, STRING, TRIP_COLUMNS, TRIPS, schema_of
 from ridetally.sources import filesystem
 from ridetally.sources.sinks import PartitionedTable, same_partitions
 from ridetally.streaming.runner import on_each_batch
-from ridetally.workspace import stage
+from ridetally.workspace import staged
 
 _STORED_TRIPS = schema_of(TRIPS, trip_hash=LONG, pickup_month=STRING, batch_id=LONG)
+_SIGNATURE = (TRIP_HASH, PICKUP_MONTH)
 
 
 def dedup_stream(arrivals: DataFrame, folder: str) -> DataStreamWriter:
@@ -38,28 +39,43 @@ def _table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, path, _STORED_TRIPS, [PICKUP_MONTH, "batch_id"])
 
 
-def _append_unseen(folder: str, rows: DataFrame, batch_id: int) -> None:
+def _append_unseen(folder: str, batch: DataFrame, batch_id: int) -> None:
     """A repeated batch ignores and replaces whatever its first attempt wrote."""
-    table = _table(rows.sparkSession, folder)
-    # The least of a number is found by hashing; the least of a text would force a sort.
-    first_file = month_text(F.min(month_number(MONTH)))
-    unseen = rows.groupBy(*TRIP_COLUMNS).agg(first_file.alias(MONTH))
-    if batch_id > 0:
-        earlier = table.read().where(F.col("batch_id") < batch_id)
-        unseen = join_null_safe(unseen, _lookalikes(earlier, rows), TRIP_COLUMNS, "left_anti")
-    stored = gather_stragglers(with_pickup_month(with_trip_hash(unseen)))
-    table.replace_partitions(stored.withColumn("batch_id", F.lit(batch_id)))
-
-
-def _lookalikes(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored trips that share a hash with an arriving row.
-
-    Only hashes are read from the months that the batch touches. Whole rows are read from the few
-    months in which a hash matches.
+    table = _table(batch.sparkSession, folder)
+    earlier = table.read().where(F.col("batch_id") < batch_id)
+    rows = with_pickup_month(with_trip_hash(batch))
+    with staged(rows.select(*_SIGNATURE)) as arrived:
+        with staged(_suspects(arrived, earlier)) as suspects:
+            unseen = _unseen(rows, suspects, earlier)
+            table.replace_partitions(unseen.withColumn("batch_id", F.lit(batch_id)))
+
+
+def _suspects(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The arriving signatures that occur more than once. Of stored trips, only hashes are read."""
+    nearby = earlier.where(same_partitions(arrived, PICKUP_MONTH))
+    return (
+        arrived.selectExpr(*_SIGNATURE, "1 AS arrived", "0 AS stored")
+        .union(nearby.selectExpr(*_SIGNATURE, "0", "1"))
+        .groupBy(*_SIGNATURE)
+        .agg(*sums("arrived", "stored"))
+        .where("arrived > 0 AND arrived + stored > 1")
+    )
+
+
+def _unseen(rows: DataFrame, suspects: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One copy of each trip in ``rows`` that ``earlier`` lacks, arranged for writing.
+
+    Most rows have a hash seen nowhere else and stay in the task that read them. Suspects are
+    compared column by column. The few rows outside their file's month go the same way, which
+    gathers them into files of a decent size.
     """
-    arrived = stage(with_pickup_month(with_trip_hash(rows)).select(PICKUP_MONTH, TRIP_HASH))
-    nearby = stored.where(same_partitions(arrived, PICKUP_MONTH)).select(PICKUP_MONTH, TRIP_HASH)
-    matches = stage(nearby.join(arrived.select(TRIP_HASH).distinct(), TRIP_HASH, "left_semi"))
-    candidates = stored.where(same_partitions(matches, PICKUP_MONTH))
-    suspects = candidates.join(broadcast_if_small(matches), TRIP_HASH, "left_semi")
-    return broadcast_if_small(stage(suspects.select(*TRIP_COLUMNS)))
+    flags = broadcast_if_small(suspects.select(TRIP_HASH, F.lit(False).alias("plain")).distinct())
+    marked = rows.join(flags, TRIP_HASH, "left")
+    is_plain = F.coalesce("plain", is_on_time())
+
+    copies = marked.where(~is_plain).groupBy(*_SIGNATURE, *TRIP_COLUMNS)
+    doubtful = copies.agg(F.min(MONTH).alias(MONTH))
+    nearby = earlier.where(same_partitions(suspects.where("stored > 0"), PICKUP_MONTH))
+    lookalikes = nearby.join(flags, TRIP_HASH, "left_semi")
+    cleared = join_null_safe(doubtful, lookalikes, [TRIP_HASH, *TRIP_COLUMNS], "left_anti")
+    return marked.where(is_plain).drop("plain").unionByName(cleared.hint("rebalance", PICKUP_MONTH))

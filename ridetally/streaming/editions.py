@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ridetally.maintenance.incremental_report import edition_totals, totals_table
 from ridetally.operators.totals import sums
-from ridetally.schemas import MONTH, PICKUP_ID
+from ridetally.schemas import FARE, MONTH, PICKUP_ID, ROUTE
 from ridetally.sources.sinks import same_partitions
 from ridetally.streaming.runner import on_each_batch
 from ridetally.streaming.upsert import revise_partitions
@@ -21,7 +21,8 @@ def editions_stream(deliveries: DataFrame, folder: str) -> DataStreamWriter:
     Rows of the stored edition add to a month's totals, a newer edition replaces them all, and an
     older one changes nothing. The stored table is the only state.
     """
-    return on_each_batch(deliveries, folder, partial(_merge, folder))
+    needed = deliveries.select(MONTH, "edition", *ROUTE, FARE)
+    return on_each_batch(needed, folder, partial(_merge, folder))
 
 
 def _merge(folder: str, rows: DataFrame, batch_id: int) -> None:

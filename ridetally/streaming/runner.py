@@ -15,7 +15,10 @@ _POLL_SECONDS = 5
 def on_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """After a stop, Spark hands ``handle`` the unfinished batch again, under the same number."""
+    """After a stop, Spark hands ``handle`` the unfinished batch again, under the same number.
+
+    What ``handle`` does with a batch cannot narrow the scan, so select columns beforehand.
+    """
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     return writer.option("checkpointLocation", filesystem.join(folder, CHECKPOINT_FOLDER))
 

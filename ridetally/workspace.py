@@ -4,9 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridetally.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -47,7 +51,21 @@ def stage(frame: DataFrame) -> DataFrame:
     A checkpoint inherits the planner's guess at its size, whereas a written table has a measured
     one. Stage whatever may be broadcast afterwards.
     """
+    return _write_and_read(frame, new_folder(frame.sparkSession, "staged"))
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`stage` for the length of a block, after which the table it wrote is removed."""
     spark = frame.sparkSession
-    path = new_folder(spark, "staged")
+    own_folder = new_folder(spark, "staged")
+    try:
+        yield _write_and_read(frame, own_folder)
+    finally:
+        store, located = filesystem.locate(spark, own_folder)
+        store.delete(located, True)
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

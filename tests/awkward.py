@@ -74,6 +74,7 @@ def tables() -> dict[str, list]:
     trips += [{**crowd, "tolls": 0.0}, {**crowd, "tolls": -0.0}]
     trips += [{**crowd, "tolls": None, "sales_tax": 1.0}, {**crowd, "tolls": 1.0, "sales_tax": None}]
     trips += [{"source_month": "2020-05", "pulocationid": 1, "base_passenger_fare": 0.0}]
+    trips += [{"source_month": "2021-06"}] * 70
     chance.shuffle(trips)
     return {
         "trips": trips,
