@@ -1,10 +1,9 @@
 """When trips happen. Times are taken as written, whichever file reported the trip."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetally.functions.times import hour_start
-from ridetally.operators.bands import BAND, Bands
+from ridetally.operators.bands import BAND, Bands, minute_band
 from ridetally.operators.cleaning import drop_missing, priced_trips, timed_trips, valid_trips
 from ridetally.operators.ends import trip_ends
 from ridetally.operators.lookup import PICKUP, with_pickup_labels
@@ -45,35 +44,38 @@ def daily_demand(trips: DataFrame) -> DataFrame:
 def peak_concurrency(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The most trips under way at once per pickup borough and day, and when that first happened.
 
-    A pickup raises the level by one and a dropoff lowers it. The timeline is swept hour by hour in
-    parallel, and each hour is then lifted by the level at which the hours before it ended, so a
-    trip that lasts past midnight, or for years, costs no more than any other.
+    A pickup raises the level by one and a dropoff lowers it, so a trip that lasts past midnight, or
+    for years, costs no more than any other. Instants are summarised per minute and minutes per day,
+    all in parallel, and each day is then lifted by the level at which the days before it ended.
     """
-    bands = Bands([PICKUP.borough])
     change = F.col("pickups") - F.col("dropoffs")
-    # The least (depth, time) is the highest level at its earliest instant.
-    high_point = F.struct((-F.col("level")).alias("depth"), "time")
-    hours = (
+    instants = (
         trip_ends(with_pickup_labels(timed_trips(trips), zones), PICKUP.borough)
         .groupBy(PICKUP.borough, "time")
         .agg(*sums("pickups", "dropoffs"))
-        .withColumn(BAND, hour_start("time"))
-        .withColumn("level", bands.running_sum(change, "time"))
-        .groupBy(*bands.columns)
-        .agg(
-            *sums("pickups"),
-            F.sum(change).alias("change"),
-            F.min(F.when(F.col("pickups") > 0, high_point)).alias("peak"),
-        )
+        .withColumns({"change": change, "peak": F.when(F.col("pickups") > 0, change)})
     )
-    lifted = {"level": bands.carried_in("change") - F.col("peak.depth"), "time": F.col("peak.time")}
+    days = _merge_periods(_merge_periods(instants, minute_band("time")), F.to_date("time"))
+    return days.select(
+        PICKUP.borough,
+        F.col(BAND).alias("pickup_date"),
+        F.col("pickups").alias("trip_count"),
+        (Bands([PICKUP.borough]).carried_in("change") + F.col("peak")).alias("peak_trips"),
+        F.col("time").alias("peak_at"),
+    ).where("trip_count > 0")
+
+
+def _merge_periods(periods: DataFrame, band: Column) -> DataFrame:
+    """Merge each borough's periods into one per ``band``.
+
+    Counted from its start, a period has a net ``change`` of level, and a ``peak`` at a pickup that
+    is first reached at ``time``. Without pickups, the peak is null and the time any of its own.
+    """
+    bands = Bands([PICKUP.borough])
+    first_highest = F.expr("min_by(time, (peak IS NULL, -peak, time)) AS time")
     return (
-        hours.withColumns(lifted)
-        .where("pickups > 0")
-        .groupBy(PICKUP.borough, F.to_date(BAND).alias("pickup_date"))
-        .agg(
-            F.sum("pickups").alias("trip_count"),
-            F.max("level").alias("peak_trips"),
-            F.min_by("time", high_point).alias("peak_at"),
-        )
+        periods.withColumn(BAND, band)
+        .withColumn("peak", bands.sum_before("change", "time") + F.col("peak"))
+        .groupBy(*bands.columns)
+        .agg(*sums("pickups", "change"), first_highest, F.max("peak").alias("peak"))
     )

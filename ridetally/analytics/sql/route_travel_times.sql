@@ -1,5 +1,6 @@
 SELECT pulocationid, dolocationid,
-       CASE WHEN hour(pickup_datetime) < 6 THEN 'night' WHEN hour(pickup_datetime) < 12 THEN 'morning'
+       CASE WHEN hour(pickup_datetime) < 6 THEN 'night'
+            WHEN hour(pickup_datetime) < 12 THEN 'morning'
             WHEN hour(pickup_datetime) < 18 THEN 'afternoon' ELSE 'evening' END AS day_part,
        count(*) AS trip_count,
        list_sort(list(trip_time))[(count(*) + 1) // 2] AS median_seconds,

@@ -27,7 +27,7 @@ def borough_trend(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def monthly_top_zones(trips: DataFrame, zones: DataFrame, k: int = TOP_ZONES) -> DataFrame:
-    """Each borough's ``k`` busiest zones per month, with their rank, however low, a month before."""
+    """Each borough's ``k`` busiest zones per month, with whatever rank they held before."""
     counts = totals_by_label(trips, zones, [MONTH, *PICKUP.labels]).drop("fare_sum")
     return (
         rank_within(counts, [MONTH, PICKUP.borough])

@@ -46,8 +46,8 @@ def stratified_sample(
     """Exactly one in ``one_in``, rounded up, of every month's and borough's valid trips.
 
     Each trip draws a lot, and a stratum's lowest lots win. Only a shortlist little longer than the
-    sample is shuffled, and it is ranked in bands, so no stratum is sorted in one task. ``weight`` is
-    the number of trips that a drawn one stands for.
+    sample is shuffled, and it is ranked in bands, so no stratum is sorted in one task. ``weight``
+    is the number of trips that a drawn one stands for.
     """
     sizes = totals_by_label(trips, zones, STRATUM).withColumnRenamed("trip_count", "stratum_size")
     quota = ceil_quotient(F.col("stratum_size"), one_in)

@@ -46,8 +46,8 @@ def round_half_up(value: Column, places: int = 2) -> Column:
 def round_half_even(value: Column, places: int = 2) -> Column:
     """10.125 becomes 10.12, exactly as in pandas.
 
-    pandas scales in binary before it rounds and so turns 8.345 into 8.35, where ``bround`` works
-    on the decimal digits and gives 8.34.
+    pandas scales in binary first and so turns 8.345 into 8.35, where ``bround`` works on the
+    decimal digits and gives 8.34.
     """
     scale = 10.0**places
     return F.when(F.abs(value) < _NO_FRACTION, F.rint(value * scale) / scale).otherwise(value)

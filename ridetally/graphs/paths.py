@@ -25,7 +25,7 @@ def direct_legs(trips: DataFrame) -> DataFrame:
 
 
 def quickest_paths(legs: DataFrame) -> DataFrame:
-    """The least ``total_seconds``, and the fewest ``legs`` that achieve it, for each reachable pair.
+    """The least ``total_seconds``, and the fewest ``legs`` that achieve it, per reachable pair.
 
     Every pass doubles the length covered: a best path of more than n legs is a best path of
     exactly n legs followed by another best path. When none has exactly n legs, none is longer.

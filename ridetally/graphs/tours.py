@@ -8,8 +8,8 @@ By Hall's theorem, that number is the greatest *shortage* over all choices of st
 the pickups in the stretches, less the cars that are waiting at some moment in them. Two stretches
 closer than the waiting limit are best joined, so a slot as long as that limit meets at most one.
 Running sums give the best moment to open a stretch in a slot and the best moment to close one.
-Slots are summarised in parallel, and a day's few summaries are then chained. No pair of trips is
-ever formed, and not even the airport's day is handled by one task.
+Instants are summarised per minute, minutes per slot, and a day's few slots are then chained. No
+pair of trips is ever formed, and no task sees more of a location's day than its minutes.
 """
 
 from datetime import timedelta
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.functions.times import time_slot
-from ridetally.operators.bands import BAND, Bands
+from ridetally.operators.bands import BAND, Bands, minute_band
 from ridetally.operators.cleaning import timed_trips
 from ridetally.operators.totals import sums
 from ridetally.schemas import DROPOFF_ID, DROPOFF_TIME, OPERATOR, PICKUP_ID, PICKUP_TIME
@@ -32,18 +32,24 @@ _KINDS = ("pickups", "arrivals", "last_chances")
 
 def minimum_tours(trips: DataFrame, longest_wait: timedelta = LONGEST_WAIT) -> DataFrame:
     """``trip_count`` and the least ``tour_count`` per operator and date of pickup."""
-    slots = _summarise_slots(_events(timed_trips(trips), longest_wait), longest_wait)
-    summary = F.struct(BAND, "opening", "closing", "through")
+    if longest_wait <= timedelta(0) or longest_wait % timedelta(minutes=1):
+        raise ValueError(f"The longest wait must be a whole number of minutes: {longest_wait}")
+    minutes = _merge_periods(_instants(timed_trips(trips), longest_wait), minute_band("time"))
+    slots = _merge_periods(minutes.repartition(*_STAND), time_slot("time", longest_wait))
+    # The cars waiting when a slot begins are exactly those whose last chance falls into it.
+    opening = F.col("best_delay") - F.col("last_chances")
+    summary = F.struct(BAND, opening.alias("opening"), "closing", "through")
     return (
-        slots.groupBy(*_STAND)
+        slots.where("pickups > 0")
+        .groupBy(*_STAND)
         .agg(*sums("pickups"), _chain(F.sort_array(F.collect_list(summary))).alias("shortage"))
         .groupBy(*_DAY)
         .agg(F.sum("pickups").alias("trip_count"), F.sum("shortage").alias("tour_count"))
     )
 
 
-def _events(trips: DataFrame, longest_wait: timedelta) -> DataFrame:
-    """Per location and instant: the pickups, the cars arriving and the cars about to give up."""
+def _instants(trips: DataFrame, longest_wait: timedelta) -> DataFrame:
+    """A period for each location and instant at which cars are taken, arrive or give up."""
 
     def event(kind: str, location: str, time: Column) -> Column:
         tallies = (F.lit(int(name == kind)).alias(name) for name in _KINDS)
@@ -54,41 +60,37 @@ def _events(trips: DataFrame, longest_wait: timedelta) -> DataFrame:
         event("arrivals", DROPOFF_ID, F.col(DROPOFF_TIME)),
         event("last_chances", DROPOFF_ID, F.col(DROPOFF_TIME) + F.lit(longest_wait)),
     )
+    demand = F.col("pickups") - F.col("arrivals")
+    # Opening a stretch later forgoes the pickups before it, but also escapes the cars that left.
+    delay = F.col("last_chances") - F.col("pickups")
     return (
         trips.select(OPERATOR, F.to_date(PICKUP_TIME).alias("pickup_date"), F.inline(events))
         .groupBy(*_STAND, "time")
         .agg(*sums(*_KINDS))
+        .withColumns({"through": demand, "closing": demand, "delay": delay, "best_delay": F.lit(0)})
     )
 
 
-def _summarise_slots(events: DataFrame, longest_wait: timedelta) -> DataFrame:
-    """What each slot with pickups can add to the shortage.
+def _merge_periods(periods: DataFrame, band: Column) -> DataFrame:
+    """Merge each location's periods into one per ``band``.
 
-    A stretch gains ``through`` by running across the slot, or ``closing`` by ending in it. If it
-    begins in the slot, it also gains ``opening``, which is never positive. Should the best opening
-    come after the best closing, their sum is not positive either and so does no harm.
+    A stretch that is open when a period starts gains ``through`` by running across it, and at best
+    ``closing`` by ending in it. Opening at its end rather than at its start gains ``delay``, and
+    opening at its best moment gains ``best_delay``.
     """
-    slots = Bands(_STAND)
-    demand = F.col("pickups") - F.col("arrivals")
-    # Opening a stretch later forgoes the pickups before it, but also escapes the cars that left.
-    delay = F.col("last_chances") - F.col("pickups")
-    # The cars waiting when a slot begins are exactly those whose last chance falls into it.
-    waiting = F.sum("last_chances")
-    so_far = {
-        "shortage": slots.running_sum(demand, "time"),
-        "delay_gain": slots.running_sum(delay, "time") - delay,
+    bands = Bands(_STAND)
+    from_band_start = {
+        "closing": bands.sum_before("through", "time") + F.col("closing"),
+        "best_delay": bands.sum_before("delay", "time") + F.col("best_delay"),
     }
     return (
-        events.withColumn(BAND, time_slot("time", longest_wait))
-        .withColumns(so_far)
-        .groupBy(*slots.columns)
+        periods.withColumn(BAND, band)
+        .withColumns(from_band_start)
+        .groupBy(*bands.columns)
         .agg(
-            (F.max("delay_gain") - waiting).alias("opening"),
-            F.max("shortage").alias("closing"),
-            F.sum(demand).alias("through"),
-            *sums("pickups"),
+            *sums("pickups", "last_chances", "through", "delay"),
+            *(F.max(name).alias(name) for name in ("closing", "best_delay", "time")),
         )
-        .where("pickups > 0")
     )
 
 
@@ -96,7 +98,8 @@ def _chain(slots: Column) -> Column:
     """The greatest shortage over a day's slots, which come in order.
 
     ``best`` is the greatest so far and ``open`` the greatest whose last stretch is still running.
-    A stretch never gains by running through a slot without pickups.
+    A stretch never gains by running through a slot without pickups. Should a slot's best opening
+    come after its best closing, their sum is not positive and so does no harm.
     """
 
     def state(band: Column, still_open: Column, best: Column) -> Column:

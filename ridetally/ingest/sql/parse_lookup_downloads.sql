@@ -15,7 +15,8 @@ WITH bodies AS (
     FROM numbered
     WHERE line_no > 1 AND line <> ''
 ), unquoted AS (
-    SELECT *, [nullif(if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f), '') FOR f IN raw] AS texts
+    SELECT *, [nullif(if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f), '') FOR f IN raw]
+           AS texts
     FROM split
 )
 SELECT download_id, line_no, well_formed,

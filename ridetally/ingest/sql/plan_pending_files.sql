@@ -15,7 +15,7 @@ SELECT file_name, source_month, 'https://files.trips.example/' || folder || file
             WHEN offered.file_name IS NULL THEN 'unpublished'
             WHEN landed.file_name IS NULL THEN 'missing'
             ELSE 'damaged' END AS state,
-       CASE WHEN state IN ('missing', 'damaged') THEN offered.size_bytes ELSE 0 END AS bytes_to_fetch
+       if(state IN ('missing', 'damaged'), offered.size_bytes, 0) AS bytes_to_fetch
 FROM expected
 LEFT JOIN published_files offered USING (file_name)
 LEFT JOIN landed_files landed USING (file_name)

@@ -8,5 +8,6 @@ WITH periods AS (
     UNION ALL
     SELECT locationid, borough, zone_name, NULL, NULL FROM labels
 )
-SELECT *, lead(valid_from) OVER (PARTITION BY locationid ORDER BY valid_from NULLS FIRST) AS valid_to
+SELECT *,
+       lead(valid_from) OVER (PARTITION BY locationid ORDER BY valid_from NULLS FIRST) AS valid_to
 FROM periods

@@ -1,16 +1,19 @@
 """Running totals over groups that are too large for one task.
 
 A window partitioned by a group sorts the whole group in one task. Here the group's order is cut
-into bands, such as the hours of a timeline or narrow ranges of fares. Rows are summed within their
-band, and only one total per band meets the rest of the group.
+into bands, such as the minutes of a timeline or narrow ranges of fares. Rows are summed within
+their band, and only one total per band meets the rest of the group.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+from ridetally.functions.times import time_slot
+
 BAND = "band"
 
 
@@ -22,6 +25,11 @@ def log_band(value: Column | str, per_doubling: int) -> Column:
     return F.floor(F.log2(value) * per_doubling)
 
 
+def minute_band(time: str) -> Column:
+    """A band for distinct instants, of which no crowd can fit more than 60 million in a minute."""
+    return time_slot(time, timedelta(minutes=1))
+
+
 @dataclass(frozen=True)
 class Bands:
     """Window expressions for rows grouped by ``keys`` that carry an ordered ``band`` column."""
@@ -38,6 +46,10 @@ class Bands:
         so_far = Window.partitionBy(*self.columns).orderBy(order)
         return F.sum(amount).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
+    def sum_before(self, amount: str, order: str) -> Column:
+        """On rows: the sum from the start of the band up to, but without, this row."""
+        return self.running_sum(amount, order) - F.col(amount)
+
     def carried_in(self, total: Column | str) -> Column:
         """On one row per band: the sum of ``total`` over the group's earlier bands."""
         earlier = Window.partitionBy(*self.keys).orderBy(BAND)

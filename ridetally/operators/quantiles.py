@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridetally.operators.bands import BAND, Bands, log_band
 from ridetally.operators.joins import join_null_safe
 
-# Bands per doubling of the value: fine for a few large groups, coarse for many smaller ones.
+# Bands per doubling of the value: fine for fractions, coarse for whole numbers, which are few.
 FINE_BANDS = 128
 COARSE_BANDS = 4
 

@@ -9,7 +9,7 @@ from ridetally.operators.bands import BAND, Bands, log_band
 from ridetally.operators.cleaning import drop_missing, priced_trips, valid_trips
 from ridetally.operators.joins import broadcast_if_small
 from ridetally.operators.lookup import PICKUP, with_pickup_labels
-from ridetally.operators.quantiles import COARSE_BANDS, FINE_BANDS, nearest_rank, order_statistics
+from ridetally.operators.quantiles import FINE_BANDS, nearest_rank, order_statistics
 from ridetally.operators.totals import count_trips
 from ridetally.schemas import FARE, LONG, MONTH, PICKUP_TIME, ROUTE, STRING, TRIP_OUTLINE, schema_of
 from ridetally.sources.frames import small_frame
@@ -24,18 +24,13 @@ _MONTH_PAIR = schema_of(
 
 
 def fare_outliers(trips: DataFrame, factor: float = UNUSUAL_FACTOR) -> DataFrame:
-    """The trips priced beyond ``factor`` times, or below one ``factor``-th of, their route's median.
+    """The trips whose fare is above or below their route's median by more than ``factor``.
 
     The exact medians are staged and joined back, so no route's trips are ever sorted together.
     """
     priced = priced_trips(trips)
-    medians = order_statistics(
-        count_trips(priced, [*ROUTE, FARE]),
-        ROUTE,
-        FARE,
-        {"median_fare": nearest_rank(50)},
-        bands_per_doubling=COARSE_BANDS,
-    )
+    histogram = count_trips(priced, [*ROUTE, FARE])
+    medians = order_statistics(histogram, ROUTE, FARE, {"median_fare": nearest_rank(50)})
     routes = stage(medians.withColumnRenamed("trip_count", "route_trips"))
     fare, median = F.col(FARE), F.col("median_fare")
     direction = F.when(fare > median * factor, "high").when(fare * factor < median, "low")

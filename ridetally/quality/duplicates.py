@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetally.operators.cleaning import valid_trips
 from ridetally.operators.identity import TRIP_HASH, with_trip_hash
 from ridetally.operators.joins import broadcast_if_small
-from ridetally.schemas import MONTH, TRIP_COLUMNS, TRIP_OUTLINE
+from ridetally.operators.lookup import PICKUP, with_pickup_labels
+from ridetally.operators.totals import fare_totals, sums
+from ridetally.schemas import FARE, MONTH, PICKUP_ID, TRIP_COLUMNS, TRIP_OUTLINE
 from ridetally.workspace import stage
 
 
@@ -31,3 +34,21 @@ def duplicate_trips(trips: DataFrame) -> DataFrame:
         .where("copies > 1")
         .select(*TRIP_OUTLINE, "copies", "file_count", "first_month", "last_month")
     )
+
+
+def overcount_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """How much of each borough's figures in the report is owed to second and later copies."""
+    valid = valid_trips(trips)
+    extra = F.col("copies") - 1
+    surplus = (
+        duplicate_trips(valid)
+        .groupBy(PICKUP_ID)
+        .agg(F.sum(extra).alias("extra_trips"), F.sum(extra * F.col(FARE)).alias("extra_fares"))
+    )
+    both = fare_totals(valid, [PICKUP_ID]).unionByName(surplus, allowMissingColumns=True)
+    return (
+        with_pickup_labels(both.fillna(0), zones)
+        .groupBy(PICKUP.borough)
+        .agg(*sums("trip_count", "fare_sum", "extra_trips", "extra_fares"))
+        .withColumn("extra_share", F.try_divide("extra_trips", "trip_count"))
+    )

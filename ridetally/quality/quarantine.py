@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.operators.cleaning import VALID, invalid_trips, valid_trips
-from ridetally.operators.totals import share_within
-from ridetally.schemas import MONTH
+from ridetally.functions.numbers import is_positive_finite
+from ridetally.operators.cleaning import VALID, invalid_trips, trip_outcome, valid_trips
+from ridetally.operators.lookup import PICKUP, with_pickup_labels
+from ridetally.operators.totals import share_within, sums
+from ridetally.schemas import FARE, MONTH, PICKUP_ID
 from ridetally.sources import filesystem
 from ridetally.sources.sinks import write_table
 
@@ -27,3 +29,22 @@ def quarantine_trips(trips: DataFrame, folder: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .withColumn("share", share_within("row_count", [MONTH]))
     )
+
+
+def exclusions_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The rows that the report drops, per pickup borough and reason.
+
+    ``share`` is of all the borough's rows and shows whether cleaning hits some boroughs harder.
+    ``lost_fares`` totals the usable fares among them, which were dropped only for a missing id.
+    """
+    usable_fare = F.when(is_positive_finite(FARE), F.col(FARE)).otherwise(0.0)
+    by_location = trips.groupBy(PICKUP_ID, trip_outcome().alias("outcome")).agg(
+        F.count("*").alias("row_count"), F.sum(usable_fare).alias("lost_fares")
+    )
+    return (
+        with_pickup_labels(by_location, zones)
+        .groupBy(PICKUP.borough, "outcome")
+        .agg(*sums("row_count", "lost_fares"))
+        .withColumn("share", share_within("row_count", [PICKUP.borough]))
+        .where(F.col("outcome") != VALID)
+    )

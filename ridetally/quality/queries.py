@@ -15,6 +15,12 @@ def quarantine_invalid_trips(
     return quarantine.quarantine_trips(trips, output or new_folder(spark, "quarantine"))
 
 
+def excluded_trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and fares that the report's cleaning takes from each borough, by reason."""
+    data = DataFolder(spark, data_dir)
+    return quarantine.exclusions_by_borough(data.trips(), data.zones())
+
+
 def clean_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the default and the strict cleaning do with each line of the lookup."""
     return lookup_audit.line_verdicts(DataFolder(spark, data_dir).zones())
@@ -31,6 +37,12 @@ def find_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_trips(DataFolder(spark, data_dir).trips())
 
 
+def duplicate_overcount_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated rows inflate each borough's trips and fares in the report."""
+    data = DataFolder(spark, data_dir)
+    return duplicates.overcount_by_borough(data.trips(), data.zones())
+
+
 def profile_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, NaNs, distinct values and range of every column in every monthly file."""
     return file_checks.profile_columns(DataFolder(spark, data_dir).trips())

@@ -6,8 +6,8 @@ WITH checks AS (
     SELECT source_month, 'pickup_before_request', pickup_datetime < request_datetime FROM trips
     UNION ALL
     SELECT source_month, 'time_mismatch',
-           abs(trip_time::HUGEINT * 1000000 - epoch_us(dropoff_datetime) + epoch_us(pickup_datetime))
-               > 60000000
+           abs(trip_time::HUGEINT * 1000000
+               - (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime))) > 60000000
     FROM trips
     UNION ALL
     SELECT source_month, 'no_distance', if(isnan(trip_miles), NULL, trip_miles <= 0) FROM trips

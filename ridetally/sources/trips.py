@@ -40,15 +40,10 @@ def read_trips(
     table: a file or dataset named ``*.parquet`` that has a ``source_month`` column. For monthly
     files that column is taken from the file's name. A column that a file lacks is read as null.
     """
-    if not isinstance(source, str):
-        return _read_monthly_files(spark, source, "The list of trip files is empty").select(*columns)
-    if not filesystem.exists(spark, source):
-        raise NoTripFilesError(f"No trip files at {source}: the path does not exist")
-    if _is_table(source):
+    if isinstance(source, str) and _is_table(source) and filesystem.exists(spark, source):
         return spark.read.schema(TRIPS).parquet(source).select(*columns)
-    paths = [entry.path for entry in filesystem.list_files(spark, source, pattern)]
-    complaint = f"No trip files match {pattern} in {source}"
-    return _read_monthly_files(spark, paths, complaint).select(*columns)
+    files = _monthly_files(spark, source, pattern)
+    return _with_month_of_file(spark.read.schema(TRIP_FILE).parquet(*files)).select(*columns)
 
 
 def stream_trips(
@@ -80,10 +75,14 @@ def _is_table(source: str) -> bool:
     return name.endswith(PARQUET_SUFFIX) and not fnmatchcase(name, TRIP_FILE_PATTERN)
 
 
-def _read_monthly_files(spark: SparkSession, paths: Sequence[str], complaint: str) -> DataFrame:
+def _monthly_files(spark: SparkSession, source: str | Sequence[str], pattern: str) -> list[str]:
+    if isinstance(source, str):
+        paths = [entry.path for entry in filesystem.list_files(spark, source, pattern)]
+    else:
+        paths = list(source)
     if not paths:
-        raise NoTripFilesError(complaint)
-    return _with_month_of_file(spark.read.schema(TRIP_FILE).parquet(*paths))
+        raise NoTripFilesError(f"No trip files match {pattern} in {source}")
+    return paths
 
 
 def _with_month_of_file(rows: DataFrame) -> DataFrame:

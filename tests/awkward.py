@@ -72,7 +72,7 @@ def tables() -> dict[str, list]:
     trips += [crowd] * 600 + [{"source_month": "2021-03"}] * 2
     trips += [{**crowd, "pulocationid": WIDE_ID, "source_month": "2020-11"}]
     trips += [{**crowd, "tolls": 0.0}, {**crowd, "tolls": -0.0}]
-    trips += [{**crowd, "tolls": None, "sales_tax": 1.0}, {**crowd, "tolls": 1.0, "sales_tax": None}]
+    trips += [{**crowd, "tolls": a, "sales_tax": b} for a, b in [(None, 1.0), (1.0, None)]]
     trips += [{"source_month": "2020-05", "pulocationid": 1, "base_passenger_fare": 0.0}]
     trips += [{"source_month": "2021-06"}] * 70
     chance.shuffle(trips)
@@ -94,10 +94,12 @@ def _trip(chance: random.Random) -> dict:
     def after(time: datetime, *minutes: int) -> datetime:
         return time + timedelta(minutes=chance.choice(minutes), microseconds=mostly(0, 1, -1))
 
-    weekly = datetime(2022, 8, 5, 8) + timedelta(weeks=chance.choice([0, 1, 2, 3, 4, 4, 4, 6, 8, 9]))
+    week = chance.choice([0, 1, 2, 3, 4, 4, 4, 6, 8, 9])
+    weekly = datetime(2022, 8, 5, 8) + timedelta(weeks=week)
     pickup = after(chance.choice([*BUSY_HOURS, weekly]), *range(0, 120, 5))
     origin = chance.choice(LOCATIONS)
-    fare = chance.choice([7.25, 14.5, 29.0, round(chance.uniform(3, 60), 2), chance.uniform(9, 9.01)])
+    odd_fares = round(chance.uniform(3, 60), 2), chance.uniform(9, 9.01)
+    fare = chance.choice([7.25, 14.5, 29.0, *odd_fares])
     return {
         "source_month": chance.choice(MONTHS),
         "hvfhs_license_num": mostly("HV1", "hv1", "HV2", None),
@@ -106,10 +108,12 @@ def _trip(chance: random.Random) -> dict:
         "request_datetime": mostly(after(pickup, -30, -10, -3, 0, 2), None),
         "on_scene_datetime": mostly(after(pickup, -1), None),
         "pickup_datetime": mostly(pickup, pickup, None),
-        "dropoff_datetime": mostly(after(pickup, 5, 10, 11, 30, 65), after(pickup, 0, -5, 9000), None),
+        "dropoff_datetime": mostly(
+            after(pickup, 5, 10, 11, 30, 65), after(pickup, 0, -5, 9000), None
+        ),
         "pulocationid": origin,
         "dolocationid": chance.choice([*LOCATIONS, 77]),
-        "trip_miles": mostly(chance.choice([0.4, 1.0, 2.0, 7.3, 10.0, 20.0, 50.0]), *BROKEN_AMOUNTS),
+        "trip_miles": mostly(chance.choice([0.4, 1, 2, 7.3, 10, 20, 50]), *BROKEN_AMOUNTS),
         "trip_time": mostly(chance.choice([240, 300, 660, 1800, 3900]), 0, -60, 2**61, None),
         "base_passenger_fare": mostly(
             fare, None, math.nan, 0.0, -0.0, -4.5, 1e-3, 1e5, math.inf if origin == 9 else fare
@@ -154,10 +158,10 @@ def _change(chance: random.Random, change_id: int) -> tuple:
 def _downloads() -> list[tuple]:
     answers = [
         (200, "\n".join([HEADER, *BROKEN_LINES])),
-        (200, "\r\n".join(['﻿"LocationID","Borough","Zone","zone_note"', *BROKEN_LINES, ""])),
+        (200, "\r\n".join(['\ufeff"LocationID","Borough","Zone","zone_note"', *BROKEN_LINES, ""])),
         (200, HEADER),
         (200, f"\n{HEADER}\n1,a,b,c"),
-        (200, f"﻿﻿{HEADER}\n1,a,b,c"),
+        (200, f"\ufeff\ufeff{HEADER}\n1,a,b,c"),
         (200, "<html>Closed for upkeep</html>"),
         (200, ""),
         (200, None),

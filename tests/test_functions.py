@@ -22,7 +22,8 @@ def evaluate(spark, function, kind, values):
 
 def test_halves_go_up_or_to_even(spark):
     means = [10.125, 10.135, 8.345, 1.005, 0.285, 2.5, 1e17, math.inf]
-    assert evaluate(spark, numbers.round_half_even, DOUBLE, means) == list(pd.Series(means).round(2))
+    as_pandas_does = list(pd.Series(means).round(2))
+    assert evaluate(spark, numbers.round_half_even, DOUBLE, means) == as_pandas_does
     assert evaluate(spark, numbers.round_half_even, DOUBLE, [1e308, None]) == [1e308, None]
     assert evaluate(spark, numbers.round_half_up, DOUBLE, [10.125, math.inf]) == [10.13, math.inf]
 

@@ -27,7 +27,7 @@ def assert_pagerank(spark, data_dir):
     assert [row[:3] for row in result] == list(zip(ids, trips.sum(axis=1), trips.sum(axis=0)))
     if ids:
         jump = np.full(len(ids), 1 / len(ids))
-        walk = np.array([0.85 * row / row.sum() + 0.15 * jump if row.any() else jump for row in trips])
+        walk = [0.85 * row / row.sum() + 0.15 * jump if row.any() else jump for row in trips]
         scores = [row[3] for row in result]
         assert scores == pytest.approx(np.linalg.matrix_power(walk, 512)[0], rel=0.001)
         assert sum(scores) == pytest.approx(1, abs=1e-12)
@@ -44,8 +44,11 @@ def test_pagerank_with_a_trap_a_cycle_and_dead_ends(spark, tmp_path):
 
 def dijkstra_paths(data_dir):
     times = defaultdict(list)
-    moving = "FROM valid WHERE trip_time > 0 AND pulocationid <> dolocationid"
-    for *route, seconds in select(data_dir, f"SELECT pulocationid, dolocationid, trip_time {moving}"):
+    for *route, seconds in select(
+        data_dir,
+        """SELECT pulocationid, dolocationid, trip_time
+           FROM valid WHERE trip_time > 0 AND pulocationid <> dolocationid""",
+    ):
         times[tuple(route)].append(seconds)
     legs = defaultdict(dict)
     for (origin, destination), seconds in times.items():
@@ -96,7 +99,8 @@ def checked_communities(spark, data_dir):
     boroughs = defaultdict(lambda: None, select(data_dir, "SELECT locationid, borough FROM labels"))
     result = rows_of(queries.travel_communities(spark, data_dir))
     degrees = Counter(end for route in routes for end in route)
-    assert sorted(row[:3] for row in result) == [(n, boroughs[n], degrees[n]) for n in sorted(degrees)]
+    described = [(place, boroughs[place], degrees[place]) for place in sorted(degrees)]
+    assert sorted(row[:3] for row in result) == described
     if not routes:
         return {}, 0
 
@@ -130,7 +134,8 @@ def test_communities_recover_cliques_that_the_boroughs_cut_through(spark, tmp_pa
 
 def test_two_locations_that_would_swap_forever_end_up_together(spark, tmp_path):
     zones = zone_lines((1, "North", "a", "x"), (2, "South", "b", "x"))
-    group_of, _ = checked_communities(spark, write_tables(tmp_path, trips=[trip(1, 2)], zones=zones))
+    data_dir = write_tables(tmp_path, trips=[trip(1, 2)], zones=zones)
+    group_of, _ = checked_communities(spark, data_dir)
     assert group_of == {1: 1, 2: 1}
 
 
@@ -161,7 +166,8 @@ def augment(ride, followers, leader_of, tried):
     for follower in followers[ride]:
         if follower not in tried:
             tried.add(follower)
-            if follower not in leader_of or augment(leader_of[follower], followers, leader_of, tried):
+            rival = leader_of.get(follower)
+            if rival is None or augment(rival, followers, leader_of, tried):
                 leader_of[follower] = ride
                 return True
     return False
@@ -178,17 +184,13 @@ def test_tours_equal_a_maximum_matching(spark, data_dir):
 
 def test_tours_equal_a_maximum_matching_on_many_random_days(spark, tmp_path):
     chance = random.Random(11)
-    trips = [
-        ride(
-            chance.randint(1, places),
-            chance.randint(1, places),
-            NOON + timedelta(days=day, minutes=chance.randrange(0, span, grid)),
-            grid * chance.randint(1, 6),
-        )
-        for day in range(400)
-        for places, span, grid in [[chance.choice(c) for c in ([1, 2, 3], [60, 300, 720], [1, 15])]]
-        for _ in range(chance.randint(1, 70))
-    ]
+    trips = []
+    for day in range(400):
+        places, minutes, grid = map(chance.choice, ([1, 2, 3], [60, 300, 720], [1, 15]))
+        for _ in range(chance.randint(1, 70)):
+            route = chance.choices(range(places), k=2)
+            start = NOON + timedelta(days=day, minutes=chance.randrange(0, minutes, grid))
+            trips.append(ride(*route, start, grid * chance.randint(1, 6)))
     data_dir = write_tables(tmp_path, trips=trips)
     assert_rows(queries.minimum_vehicle_tours(spark, data_dir), tours_by_matching(data_dir))
 

@@ -113,11 +113,13 @@ def test_garbage_of_the_right_length_is_fetched_again(spark, source, publisher,
 
 def test_a_dry_run_fetches_nothing(spark, source, publisher, target):
     expected = manifest.expected_files(spark, publisher, "2021-02", "2021-03")
-    plan = landing.plan_landing(expected, str(target)).select("source_month", "state", "bytes_to_fetch")
-    size = len(contents(source)[name_of("2021-02")])
     assert_rows(
-        plan,
-        [(None, "missing", len(LOOKUP)), ("2021-02", "missing", size), ("2021-03", "unpublished", 0)],
+        landing.plan_landing(expected, str(target)).drop("file_name", "url"),
+        [
+            (None, "missing", len(LOOKUP)),
+            ("2021-02", "missing", len(contents(source)[name_of("2021-02")])),
+            ("2021-03", "unpublished", 0),
+        ],
     )
     assert not target.exists()
 
@@ -146,7 +148,9 @@ def test_a_missing_lookup_is_fetched_but_an_error_page_is_not_saved(spark, sourc
     assert contents(target) == {"zones.csv": LOOKUP}
 
 
-@pytest.mark.parametrize("months", [("2021-13", "2022-01"), ("2021-1", "2021-2"), ("2022-02", "2022-01")])
+@pytest.mark.parametrize(
+    "months", [("2021-13", "2022-01"), ("2021-1", "2021-2"), ("2022-02", "2022-01")]
+)
 def test_a_bad_month_range_is_refused(spark, publisher, months):
     with pytest.raises(ValueError, match="YYYY-MM"):
         manifest.expected_files(spark, publisher, *months)
@@ -201,13 +205,14 @@ def test_failed_http_downloads_leave_nothing(answers, tmp_path, name):
 
 
 def test_only_a_definite_answer_means_that_a_file_is_not_on_offer(answers):
-    answers += [Answer(b"", 12), Answer(b""), http_error(405), URLError("no route"), http_error(404)]
+    answers += [Answer(b"", 12), Answer(b"")]
+    answers += [http_error(405), URLError("no route"), http_error(404)]
     outcomes = [transfer.probe(URL) for _ in range(5)]
     assert outcomes == [(True, 12), (True, None), (True, None), (True, None), (False, None)]
 
 
 def test_profiles_show_drift_gaps_and_damage(spark, tmp_path):
-    old = {"PULocationID": pa.array([7, 7], pa.int32()), "tips": [0.0, 1.0], "retired_flag": [True] * 2}
+    old = {"PULocationID": pa.array([7, 7], pa.int32()), "tips": [0.0, 1.0], "legacy": [True] * 2}
     write_month(tmp_path, "2020-01", pa.table(old))
     write_month(tmp_path, "2020-02", []).write_bytes(b"PAR1")
     write_month(tmp_path, "2021-05", [trip()])
@@ -219,7 +224,7 @@ def test_profiles_show_drift_gaps_and_damage(spark, tmp_path):
     assert found["2020-01", "pulocationid"] == (2, 3, "int", True)
     assert found["2020-01", "tips"] == (2, 3, "double", False)
     assert found["2020-01", "airport_fee"] == (2, 3, None, True)
-    assert found["2020-01", "retired_flag"] == (2, 3, "bool", True)
+    assert found["2020-01", "legacy"] == (2, 3, "bool", True)
     assert found["2020-02", "tips"] == (None, None, None, True)
     assert found["2021-05", "pickup_datetime"] == (1, 22, "timestamp", False)
     with pytest.raises(NoTripFilesError):

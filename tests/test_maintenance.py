@@ -46,7 +46,8 @@ def test_a_second_run_changes_nothing(spark, awkward_dir, tmp_path, job):
 
 def test_a_merge_leaves_other_months_alone_and_completes_a_stopped_one(spark, tmp_path):
     folder = str(tmp_path)
-    trip_table.store_first_load(frame(spark, [trip(month="2021-01"), trip(month="2021-02")]), folder)
+    first_load = frame(spark, [trip(month="2021-01"), trip(month="2021-02")])
+    trip_table.store_first_load(first_load, folder)
     january = data_files(tmp_path / "trips.parquet" / "source_month=2021-01")
     reissue = [trip(fare=fare, month="2021-02", edition=3) for fare in (1.0, 2.0, -3.0)]
     # A stop in mid-write leaves only a part of the new edition.
@@ -64,8 +65,8 @@ def test_a_merge_leaves_other_months_alone_and_completes_a_stopped_one(spark, tm
 
 def test_a_refresh_does_not_read_the_first_load_again(spark, tmp_path):
     trips = [trip(1, month="2021-01"), trip(2, month="2021-02")]
-    data_dir, folder = write_tables(tmp_path / "data", trips=trips, zones=LOOKUP), str(tmp_path / "out")
-    data = DataFolder(spark, data_dir)
+    data_dir = write_tables(tmp_path / "data", trips=trips, zones=LOOKUP)
+    data, folder = DataFolder(spark, data_dir), str(tmp_path / "out")
     incremental_report.start_report(data.trips(), data.zones(), folder)
     assert pq.read_table(tmp_path / "out/processed/agg_per_borough.parquet").num_rows == 2
 
@@ -108,10 +109,8 @@ def test_zone_changes_give_the_same_lookup_in_any_instalments(spark, awkward_dir
 
     stored = zone_changes.read_lookup(spark, folder)
     assert_matches_definition(stored, "upsert_zone_lookup", awkward_dir)
-    set_aside = sum(
-        pq.read_table(zone_changes.version_path(folder, version, zone_changes.UNUSABLE_TABLE)).num_rows
-        for version in (1, 2)
-    )
+    paths = [zone_changes.version_path(folder, n, zone_changes.UNUSABLE_TABLE) for n in (1, 2)]
+    set_aside = sum(pq.read_table(path).num_rows for path in paths)
     assert 0 < set_aside == changes.count() - zone_changes.usable_changes(changes).count()
 
 
@@ -135,5 +134,5 @@ def test_every_row_is_in_exactly_one_quarantine_table_after_a_rerun(spark, awkwa
     trips = DataFolder(spark, awkward_dir).trips()
     quarantine.quarantine_trips(frame(spark, [trip(), trip(fare=0.0)]), str(tmp_path))
     quarantine.quarantine_trips(trips, str(tmp_path))
-    tables = [str(tmp_path / name) for name in (quarantine.VALID_TABLE, quarantine.QUARANTINE_TABLE)]
+    tables = [f"{tmp_path}/{t}" for t in (quarantine.VALID_TABLE, quarantine.QUARANTINE_TABLE)]
     assert_rows(spark.read.schema(TRIPS).parquet(*tables), rows_of(trips))

@@ -51,7 +51,12 @@ def test_rate_cards_of_exact_and_of_degenerate_tariffs(spark, tmp_path):
         "one speed": [(n * 0.1, 30 + 17 * n) for n in range(1, 13)],
     }
     trips = [
-        trip(fare=2.5 + 1.5 * miles + time / 120, trip_miles=miles, trip_time=time, hvfhs_license_num=name)
+        trip(
+            fare=2.5 + 1.5 * miles + 0.5 * time / 60,
+            trip_miles=miles,
+            trip_time=time,
+            hvfhs_license_num=name,
+        )
         for name, shape in shapes.items()
         for miles, time in shape
     ]
@@ -76,13 +81,15 @@ def scored_columns(result, expected_inputs):
 def test_fare_estimates_beat_the_median(spark, data_dir, sample_dir):
     usable = f"""FROM trips WHERE {PLAUSIBLE_MILES} AND pickup_datetime IS NOT NULL
                  AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL"""
+    held_out = f"{usable} AND {SCORED}"
     fares, estimates = scored_columns(
         queries.estimate_fares(spark, data_dir),
-        select(data_dir, f"SELECT {OUTLINE}, trip_miles, base_passenger_fare {usable} AND {SCORED}"),
+        select(data_dir, f"SELECT {OUTLINE}, trip_miles, base_passenger_fare {held_out}"),
     )
     assert (estimates > 0).all()
     if data_dir == sample_dir:
-        [(median,)] = select(data_dir, f"SELECT median(base_passenger_fare) FROM priced WHERE {LEARNT}")
+        learnt = f"FROM priced WHERE {LEARNT}"
+        [(median,)] = select(data_dir, f"SELECT median(base_passenger_fare) {learnt}")
         good = np.isfinite(fares) & (fares > 0)
         assert np.abs(estimates - fares)[good].mean() < 0.4 * np.abs(median - fares)[good].mean()
 
@@ -97,7 +104,8 @@ def test_durations_beat_a_constant_speed(spark, data_dir, sample_dir):
     assert (predictions > 0).all()
     if data_dir == sample_dir:
         pace = f"(SELECT sum(trip_time) / sum(trip_miles) {usable} AND {LEARNT})"
-        [(baseline,)] = select(data_dir, f"SELECT avg(abs(trip_miles * {pace} - trip_time)) {held_out}")
+        error = f"abs(trip_miles * {pace} - trip_time)"
+        [(baseline,)] = select(data_dir, f"SELECT avg({error}) {held_out}")
         assert np.abs(predictions - seconds).mean() < 0.5 * baseline
 
 
@@ -186,8 +194,8 @@ def test_clusters_are_near_the_best_of_all_groupings(spark, tmp_path):
     profiles, cost = checked_clusters(spark, write_tables(tmp_path, trips=trips))
     groupings = (np.array((0, *rest)) for rest in itertools.product(range(4), repeat=7))
     least = min(
-        sum(profiles[grouping == g].var(axis=0).sum() * (grouping == g).sum() for g in set(grouping))
-        for grouping in groupings
+        sum(profiles[groups == g].var(axis=0).sum() * (groups == g).sum() for g in set(groups))
+        for groups in groupings
     )
     assert cost <= 1.1 * least
 
@@ -219,14 +227,15 @@ def test_forecast_ignores_an_outage_and_the_days_it_predicts(spark, tmp_path):
     def on(day, count):
         return [trip(pickup_datetime=datetime(2022, 10, 1, 9) + timedelta(days=day))] * count
 
-    history = [row for day in range(-40, 0) if day != -7 for row in on(day, 9 if day % 7 == 0 else 2)]
-    result = queries.forecast_borough_demand(spark, write_tables(tmp_path, trips=history + on(0, 500)))
+    counts = {day: 9 if day % 7 == 0 else 2 for day in range(-40, 0)} | {-7: 0, 0: 500}
+    trips = [row for day, count in counts.items() for row in on(day, count)]
+    result = queries.forecast_borough_demand(spark, write_tables(tmp_path, trips=trips))
     forecasts = [row[3] for row in sorted(rows_of(result), key=lambda row: row[1])]
     assert forecasts == pytest.approx([9, 2, 2, 2, 2, 2, 2] * 4)
 
 
 def test_every_row_gets_a_finite_score(spark, data_dir):
-    scores = [score for (score,) in rows_of(queries.score_unusual_trips(spark, data_dir).select("score"))]
+    scores = queries.score_unusual_trips(spark, data_dir).toArrow()["score"].to_pylist()
     assert [(len(scores),)] == select(data_dir, "SELECT count(*) FROM trips")
     assert all(0 <= score < math.inf for score in scores)
 

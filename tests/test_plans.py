@@ -28,7 +28,10 @@ def trip_scans(plan: str) -> list[str]:
 @pytest.fixture(autouse=True)
 def no_automatic_broadcast(spark):
     """Small test tables would be broadcast whatever the code asked for."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.maxMetadataStringLength": 2000,
+    }
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield

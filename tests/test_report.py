@@ -1,4 +1,4 @@
-"""The report job on a small input, worked out by hand, on which every preset answers differently."""
+"""The report job on a small, hand-checked input on which every preset answers differently."""
 
 import math
 from pathlib import Path
@@ -143,7 +143,8 @@ def test_a_rerun_replaces_its_own_tables_and_no_others(spark, root):
 
     assert rows_of(rerun.summary) == [("North", 1, 5.0)]
     assert rows_of(rerun.top_zones) == [("North", "Birch", 1, 1)]
-    assert_rows(read_report(spark, layout.output, rules.RAW_MATCHED).summary, SUMMARIES["raw_matched"])
+    other = read_report(spark, layout.output, rules.RAW_MATCHED)
+    assert_rows(other.summary, SUMMARIES["raw_matched"])
     assert {path.name for path in (root / "processed").iterdir()} >= {
         "agg_per_borough.parquet",
         "ranked_zones.parquet",
@@ -175,4 +176,5 @@ def test_each_path_of_a_layout_can_be_overridden():
     assert Layout.under("s3a://lake/trips/") == Layout(
         "s3a://lake/trips/", "s3a://lake/trips/taxi_zone_lookup.csv", "s3a://lake/trips/processed"
     )
-    assert Layout.under("/a", trips="/b", lookup="/c.csv", output="/d") == Layout("/b", "/c.csv", "/d")
+    overridden = Layout.under("/a", trips="/b", lookup="/c.csv", output="/d")
+    assert overridden == Layout("/b", "/c.csv", "/d")
