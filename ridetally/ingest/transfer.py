@@ -22,7 +22,7 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, HadoopFileSystem, LocalFileSystem
 
 from ridetally.sources.trips import PARQUET_SUFFIX
-from ridetally.sources.zones import LOOKUP_HEADER
+from ridetally.sources.zones import REQUIRED_HEADER
 
 CHUNK_BYTES = 4 * 1024 * 1024
 TIMEOUT_SECONDS = 60
@@ -138,8 +138,7 @@ def _count_rows(store: FileSystem, path: str, final_name: str) -> int:
     with io.TextIOWrapper(stored, encoding="utf-8-sig", errors="replace", newline="") as text:
         records = filter(None, csv.reader(text))
         try:
-            # Publishers name the last column differently, so it is not compared.
-            if tuple(next(records, ())[:3]) != LOOKUP_HEADER[:3]:
+            if not set(next(records, ())).issuperset(REQUIRED_HEADER):
                 raise DamagedFileError("does not begin with the lookup's header")
             return sum(1 for _ in records)
         except csv.Error as error:

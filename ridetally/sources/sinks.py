@@ -65,6 +65,8 @@ class PartitionedTable:
         marker = filesystem.join(self.path, _LOADED_MARKER)
         if filesystem.exists(self.spark, marker):
             return False
+        if filesystem.list_files(self.spark, self.path, "[!._]*"):
+            raise FileExistsError(f"{self.path} already holds another, unpartitioned table")
         self.replace_partitions(rows)
         filesystem.touch(self.spark, marker)
         return True

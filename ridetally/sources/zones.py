@@ -3,28 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.schemas import LOOKUP_FILE, ZONES
+from ridetally.schemas import LOOKUP_FILE, STRING, ZONES, schema_of
 from ridetally.sources import filesystem
 from ridetally.sources.trips import PARQUET_SUFFIX
 
 # The publisher's name for the lookup.
 LOOKUP_FILE_NAME = "taxi_zone_lookup.csv"
 LOOKUP_HEADER = tuple(LOOKUP_FILE.names)
+# Publishers name the note differently, so it is whichever further column comes first.
+REQUIRED_HEADER = LOOKUP_HEADER[:-1]
 
 _FIRST_DATA_LINE = 2
 
 
+class NotALookupError(ValueError):
+    """A file that should be the lookup is something else, such as a saved error page."""
+
+
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """The uncleaned lookup, from a table named ``*.parquet`` or else from CSV with a header.
 
-    CSV fields are taken by position and never trimmed. An empty field is null, as is an id that is
-    no integer, while ``N/A`` stays text. ``line_no`` keeps the file's order, which decides between
-    the lines of a repeated id.
+    CSV fields are never trimmed. An empty field is null, as is an id that is no integer, while
+    ``N/A`` stays text. ``line_no`` keeps the file's order, which decides between the lines of a
+    repeated id.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No zone lookup at {path}")
     if path.rstrip("/").endswith(PARQUET_SUFFIX):
         return spark.read.schema(ZONES).parquet(path)
     # A multi-line file is never split between tasks, so its generated ids are consecutive.
-    lines = spark.read.csv(path, schema=LOOKUP_FILE, header=True, multiLine=True, escape='"')
-    return lines.select(F.monotonically_increasing_id() + _FIRST_DATA_LINE, "*").toDF(*ZONES.names)
+    reader = spark.read.options(header=True, multiLine=True, escape='"')
+    header = reader.csv(path).columns
+    if not set(header).issuperset(REQUIRED_HEADER):
+        raise NotALookupError(f"{path} lacks one of the columns {', '.join(REQUIRED_HEADER)}")
+    declared = {field.name: field.dataType for field in LOOKUP_FILE}
+    schema = schema_of(**{name: declared.get(name, STRING) for name in header})
+    notes = [F.col(f"`{name}`") for name in header if name not in REQUIRED_HEADER]
+    lines = reader.csv(path, schema).select(
+        F.monotonically_increasing_id() + _FIRST_DATA_LINE,
+        *REQUIRED_HEADER,
+        notes[0] if notes else F.lit(None).cast(STRING),
+    )
+    return lines.toDF(*ZONES.names)

@@ -19,7 +19,7 @@ from ridetally.schemas import LONG, MONTH, STRING, TRIP_COLUMNS, TRIPS, schema_o
 from ridetally.sources import filesystem
 from ridetally.sources.sinks import PartitionedTable, same_partitions
 from ridetally.streaming.runner import on_each_batch
-from ridetally.workspace import staged
+from ridetally.workspace import temporary_stage
 
 _STORED_TRIPS = schema_of(TRIPS, trip_hash=LONG, pickup_month=STRING, batch_id=LONG)
 _SIGNATURE = (TRIP_HASH, PICKUP_MONTH)
@@ -44,8 +44,8 @@ def _append_unseen(folder: str, batch: DataFrame, batch_id: int) -> None:
     table = _table(batch.sparkSession, folder)
     earlier = table.read().where(F.col("batch_id") < batch_id)
     rows = with_pickup_month(with_trip_hash(batch))
-    with staged(rows.select(*_SIGNATURE)) as arrived:
-        with staged(_suspects(arrived, earlier)) as suspects:
+    with temporary_stage(rows.select(*_SIGNATURE)) as arrived:
+        with temporary_stage(_suspects(arrived, earlier)) as suspects:
             unseen = _unseen(rows, suspects, earlier)
             table.replace_partitions(unseen.withColumn("batch_id", F.lit(batch_id)))
 

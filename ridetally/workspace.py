@@ -55,7 +55,7 @@ def stage(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
+def temporary_stage(frame: DataFrame) -> Iterator[DataFrame]:
     """:func:`stage` for the length of a block, after which the table it wrote is removed."""
     spark = frame.sparkSession
     own_folder = new_folder(spark, "staged")

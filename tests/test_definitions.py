@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ridetally.catalog import named_queries, sql_definition
@@ -9,5 +11,15 @@ QUERIES = named_queries()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_definition(name)])
-def test_query_matches_its_definition(spark, name, data_dir):
-    assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_definition(spark, name, sample_dir, awkward_dir, empty_dir):
+    """The three folders run at once, which also shows that runs sharing a session stay apart."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [sample_dir, awkward_dir, empty_dir]))

@@ -12,7 +12,7 @@ from ridetally.schemas import LONG, STRING, TRIPS, schema_of
 from ridetally.sources import filesystem
 from ridetally.sources.sinks import PartitionedTable, same_partitions
 from ridetally.sources.trips import NoTripFilesError, read_trips
-from ridetally.sources.zones import read_zones
+from ridetally.sources.zones import NotALookupError, read_zones
 from tests.support import assert_rows, data_files, frame, rows_of, trip, write_month
 
 CELLS = schema_of(value=LONG, row=STRING, column=STRING)
@@ -69,6 +69,20 @@ def test_lookup_csv_keeps_its_order_and_its_texts(spark, tmp_path):
     ]
 
 
+def test_lookup_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "lookup.csv").write_text("Zone,LocationID,Borough\nAlder,1,North\n")
+    zones = read_zones(spark, str(tmp_path / "lookup.csv"))
+    assert rows_of(zones) == [(2, 1, "North", "Alder", None)]
+
+
+# Made up for the test: what a failed download might leave under the lookup's name.
+@pytest.mark.parametrize("content", ["<html>Closed for upkeep</html>", ""])
+def test_a_file_that_is_no_lookup_is_refused(spark, tmp_path, content):
+    (tmp_path / "lookup.csv").write_text(content)
+    with pytest.raises(NotALookupError, match="LocationID"):
+        read_zones(spark, str(tmp_path / "lookup.csv"))
+
+
 def test_listings_show_empty_files_and_respect_case(spark, tmp_path):
     for name, text in {"b (1).txt": "12", "a.txt": "", "C.TXT": "1"}.items():
         (tmp_path / name).write_text(text)
@@ -101,6 +115,22 @@ def test_a_first_load_is_repeated_only_if_it_did_not_finish(spark, tmp_path):
     assert_rows(table.read(), rows_of(rows))
 
 
+def test_a_first_load_does_not_write_into_another_table(spark, tmp_path):
+    rows = frame(spark, [(1, "a", "x")], CELLS)
+    pq.write_table(rows.toArrow(), tmp_path / "input.parquet")
+    with pytest.raises(FileExistsError):
+        PartitionedTable(spark, str(tmp_path), CELLS, ["row"]).load_once(rows)
+    assert [path.name for path in tmp_path.iterdir()] == ["input.parquet"]
+
+
+def test_a_temporary_stage_removes_its_own_table_and_no_other(spark):
+    kept = workspace.stage(spark.range(3))
+    with workspace.temporary_stage(kept) as temporary:
+        (file, *_) = temporary.inputFiles()
+        assert temporary.count() == 3
+    assert not filesystem.exists(spark, file) and kept.count() == 3
+
+
 def test_working_files_go_to_the_folder_that_the_session_names(spark):
     (file, *_) = workspace.stage(spark.range(3)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
