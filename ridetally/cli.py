@@ -17,7 +17,6 @@ from ridetally.plans.report import TOP_ZONES
 from ridetally.plans.rules import DEFAULT, PRESETS
 from ridetally.session import build_session
 from ridetally.sources.trips import TRIP_FILE_PATTERN
-from ridetally.sources.zones import NotALookupError
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -30,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"ridetally {args.command}")
     try:
         result = args.run(spark, args)
-    except (FileExistsError, FileNotFoundError, NotALookupError, landing.LandingError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError, landing.LandingError) as error:
         print(f"ridetally: {error}", file=sys.stderr)
         return 1
     if args.save:

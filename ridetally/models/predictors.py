@@ -14,6 +14,7 @@ from ridetally.models.plausibility import has_plausible_miles, has_plausible_tim
 from ridetally.operators.bands import log_band
 from ridetally.operators.cleaning import drop_missing, priced_trips, valid_trips
 from ridetally.schemas import DROPOFF_ID, FARE, MONTH, OPERATOR, PICKUP_ID, PICKUP_TIME, ROUTE
+from ridetally.sources import filesystem
 
 FIRST_SCORED_MONTH = "2022-07"
 
@@ -36,6 +37,8 @@ class Predictor(ABC):
         self, trips: DataFrame, model_path: str, first_scored_month: str = FIRST_SCORED_MONTH
     ) -> DataFrame:
         """Learn from the files before a month, save the model, and score the files from then on."""
+        if filesystem.exists(trips.sparkSession, model_path):
+            raise FileExistsError(f"{model_path} exists; a new model needs a new path")
         eligible = self.eligible(trips)
         model = self.fit(eligible.where(F.col(MONTH) < first_scored_month))
         model.save(model_path)

@@ -5,18 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetally.workspace import stage
+
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
-def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``frame`` for broadcast if the files behind it put it within ``limit_bytes``.
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Prepare the smaller side of a join: marked for broadcast if it is within the limit.
 
-    The size is the planner's, which starts from file lengths and assumes that filters and
-    aggregates remove no rows. A larger frame is returned unmarked: the join then shuffles, and
-    adaptive execution splits the partitions of hot keys.
+    The first measure is the planner's, which starts from file lengths and assumes that filters and
+    aggregates remove no rows. If that is too large, the frame is written out and measured again.
+    Should it still be too large, the join shuffles and adaptive execution splits the hot keys,
+    which it does only for a plain table like this and not for one that ends in an aggregate.
     """
-    size_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(frame) if size_bytes <= limit_bytes else frame
+    if not _is_small(frame):
+        frame = stage(frame)
+    return F.broadcast(frame) if _is_small(frame) else frame
 
 
 def join_null_safe(
@@ -26,3 +30,8 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _is_small(frame: DataFrame) -> bool:
+    size_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size_bytes <= BROADCAST_LIMIT_BYTES

@@ -45,7 +45,10 @@ class DataFolder:
         return read_zones(self.spark, self.zones_path())
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_FURTHER_TABLES[name]).parquet(self.table_path(name))
+        path = self.table_path(name)
+        if not filesystem.exists(self.spark, path):
+            raise FileNotFoundError(f"No {name} table at {path}")
+        return self.spark.read.schema(_FURTHER_TABLES[name]).parquet(path)
 
     def _table_or(self, name: str, fallback: str) -> str:
         path = self.table_path(name)

@@ -43,13 +43,17 @@ def _append_unseen(folder: str, batch: DataFrame, batch_id: int) -> None:
     """A repeated batch ignores and replaces whatever its first attempt wrote."""
     table = _table(batch.sparkSession, folder)
     earlier = table.read().where(F.col("batch_id") < batch_id)
-    rows = with_pickup_month(with_trip_hash(batch))
+    rows = _with_signature(batch)
     with temporary_stage(rows.select(*_SIGNATURE)) as arrived:
         with temporary_stage(_suspects(arrived, earlier)) as suspects:
             unseen = _unseen(rows, suspects, earlier)
             table.replace_partitions(unseen.withColumn("batch_id", F.lit(batch_id)))
 
 
+def _with_signature(trips: DataFrame) -> DataFrame:
+    return with_pickup_month(with_trip_hash(trips))
+
+
 def _suspects(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """The arriving signatures that occur more than once. Of stored trips, only hashes are read."""
     nearby = earlier.where(same_partitions(arrived, PICKUP_MONTH))
@@ -73,8 +77,9 @@ def _unseen(rows: DataFrame, suspects: DataFrame, earlier: DataFrame) -> DataFra
     marked = rows.join(flags, TRIP_HASH, "left")
     is_plain = F.coalesce("plain", is_on_time())
 
-    copies = marked.where(~is_plain).groupBy(*_SIGNATURE, *TRIP_COLUMNS)
-    doubtful = copies.agg(F.min(MONTH).alias(MONTH))
+    # Grouping by the hash too would tie the groups to the join, whose hot keys then stay unsplit.
+    copies = marked.where(~is_plain).groupBy(*TRIP_COLUMNS)
+    doubtful = _with_signature(copies.agg(F.min(MONTH).alias(MONTH)))
     nearby = earlier.where(same_partitions(suspects.where("stored > 0"), PICKUP_MONTH))
     lookalikes = nearby.join(flags, TRIP_HASH, "left_semi")
     cleared = join_null_safe(doubtful, lookalikes, [TRIP_HASH, *TRIP_COLUMNS], "left_anti")

@@ -9,7 +9,7 @@ from ridetally.quality.quarantine import QUARANTINE_TABLE
 from ridetally.schemas import STRING, TRIPS, schema_of
 from ridetally.sources import filesystem
 from ridetally.sources.sinks import read_written
-from ridetally.streaming.runner import CHECKPOINT_FOLDER
+from ridetally.streaming.runner import CHECKPOINT_FOLDER, snapshot_lookup
 
 ENRICHED_TABLE = "enriched_trips.parquet"
 
@@ -21,7 +21,7 @@ def enrich_streams(arrivals: DataFrame, zones: DataFrame, folder: str) -> list[D
     batch, and readers see no others.
     """
     return [
-        _append(enrich_trips(arrivals, zones), folder, ENRICHED_TABLE),
+        _append(enrich_trips(arrivals, snapshot_lookup(zones, folder)), folder, ENRICHED_TABLE),
         _append(invalid_trips(arrivals), folder, QUARANTINE_TABLE),
     ]
 

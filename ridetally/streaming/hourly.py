@@ -13,7 +13,7 @@ from ridetally.operators.totals import fare_totals
 from ridetally.schemas import DOUBLE, LONG, PICKUP_TIME, STRING, WALL_CLOCK, schema_of
 from ridetally.sources import filesystem
 from ridetally.sources.sinks import PartitionedTable, same_partitions
-from ridetally.streaming.runner import on_each_batch
+from ridetally.streaming.runner import on_each_batch, snapshot_lookup
 from ridetally.streaming.upsert import revise_partitions
 from ridetally.workspace import checkpoint
 
@@ -27,6 +27,7 @@ def hourly_stream(arrivals: DataFrame, zones: DataFrame, folder: str) -> DataStr
 
     The state grows with the calendar: 8,760 rows per borough and year, whatever the traffic.
     """
+    zones = snapshot_lookup(zones, folder)
     dated = with_pickup_labels(drop_missing(valid_trips(arrivals), [PICKUP_TIME]), zones)
     hours = fare_totals(dated, [PICKUP.borough, hour_start(PICKUP_TIME).alias("hour_start")])
     return on_each_batch(hours, folder, partial(_upsert, folder), mode="update")

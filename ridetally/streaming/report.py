@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ridetally.plans.job import OUTPUT_FOLDER, Report, read_report, write_report
 from ridetally.plans.report import pickup_totals
 from ridetally.sources import filesystem
-from ridetally.streaming.runner import on_each_batch
+from ridetally.streaming.runner import on_each_batch, snapshot_lookup
 
 
 def report_stream(arrivals: DataFrame, zones: DataFrame, folder: str) -> DataStreamWriter:
@@ -14,6 +14,7 @@ def report_stream(arrivals: DataFrame, zones: DataFrame, folder: str) -> DataStr
 
     The tables are rewritten whole, so a zone that drops out of the top ranks disappears.
     """
+    zones = snapshot_lookup(zones, folder)
 
     def publish(pickups: DataFrame, _batch_id: int) -> None:
         write_report(pickups, zones, filesystem.join(folder, OUTPUT_FOLDER))

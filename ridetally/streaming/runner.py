@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ridetally.sources import filesystem
+from ridetally.sources.sinks import write_table
 
 CHECKPOINT_FOLDER = "checkpoint"
 
 _POLL_SECONDS = 5
 
 
+def snapshot_lookup(zones: DataFrame, folder: str) -> DataFrame:
+    """A copy of the lookup in the job's folder, which labels trips until the job is restarted.
+
+    The original may be replaced while the stream runs. Nor may a streaming plan number the lines of
+    a CSV file, so that has to be done beforehand.
+    """
+    return write_table(zones, filesystem.join(folder, "lookup_snapshot.parquet"))
+
+
 def on_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:

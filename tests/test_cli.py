@@ -32,9 +32,20 @@ def test_from_an_empty_folder_to_reports_and_queries(tmp_path, capsys):
     assert rows_of(pq.read_table(f"{root}/extract")) == [("2021-01", 1.5)]
 
 
-def test_missing_input_is_a_message_and_a_failing_status(tmp_path, capsys):
-    assert main(["report", str(tmp_path)]) == 1
-    assert "No trip files" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        (["report"], "No zone lookup"),
+        (["report", "--pattern", "ferry_*"], "No trip files"),
+        (["diff_trip_editions"], "No trip_updates table"),
+        (["estimate_fares", "--output", "."], "needs a new path"),
+        (["land", "--trips-url", "a", "--lookup-url", "b", "--last-month", "22-5"], "YYYY-MM"),
+    ],
+)
+def test_bad_input_is_a_message_and_a_failing_status(tmp_path, capsys, command, message):
+    write_month(tmp_path, "2021-01", [trip()])
+    assert main([*command, str(tmp_path)]) == 1
+    assert message in capsys.readouterr().err
 
 
 def test_help_names_every_query(capsys):

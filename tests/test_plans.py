@@ -1,16 +1,20 @@
 """The physical plans keep the properties that make the jobs scale."""
 
 import re
+from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from ridetally.catalog import named_queries
 from ridetally.maintenance.editions import in_editions
-from ridetally.operators.joins import broadcast_if_small
-from ridetally.operators.lookup import clean_lookup
+from ridetally.operators import joins
 from ridetally.plans import report, rules
+from ridetally.schemas import TRIPS
 from ridetally.sources.folder import DataFolder
+from tests import awkward
+from tests.support import arrow_table, assert_matches_definition, trip, write_tables
 
 QUERIES = named_queries()
 
@@ -25,18 +29,37 @@ def trip_scans(plan: str) -> list[str]:
     return re.findall(r"FileScan parquet .*/trips\.parquet.*", plan)
 
 
+@contextmanager
+def configured(spark, settings: dict):
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
 @pytest.fixture(autouse=True)
 def no_automatic_broadcast(spark):
     """Small test tables would be broadcast whatever the code asked for."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.maxMetadataStringLength": 2000,
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    full_plans = {"spark.sql.maxMetadataStringLength": 2000}
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, **full_plans}):
+        yield
+
+
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory) -> str:
+    """Trips in several files, most of them copies of one."""
+    folder = tmp_path_factory.mktemp("hot")
+    tables = awkward.tables()
+    write_tables(folder, **tables)
+    table = folder / "trips.parquet"
+    table.unlink()
+    trips = arrow_table(tables["trips"] + [trip()] * 20_000, TRIPS)
+    pq.write_to_dataset(trips, table, max_rows_per_file=6000, row_group_size=6000)
+    return str(folder)
 
 
 @pytest.mark.parametrize("preset", rules.PRESETS)
@@ -85,12 +108,31 @@ def test_unused_trip_ends_are_not_read(spark, sample_dir):
     assert "datetime" not in scan
 
 
-def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, sample_dir):
-    data = DataFolder(spark, sample_dir)
-    pickups = data.trips().select("pulocationid").toDF("locationid")
-    for limit_bytes, join in [(100, "SortMergeJoin"), (100_000, "BroadcastHashJoin")]:
-        lookup = broadcast_if_small(clean_lookup(data.zones()), limit_bytes)
-        assert join in executed_plan(pickups.join(lookup, "locationid", "left"))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "enrich_trips",
+        "fare_outliers",
+        "fares_by_distance_band",
+        "find_duplicate_trips",
+        "summary_as_of_pickup",
+    ],
+)
+def test_beyond_the_broadcast_limit_hot_keys_are_split(spark, hot_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    with configured(
+        spark,
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 100,
+        },
+    ):
+        result = QUERIES[name](spark, hot_dir)
+        plan = executed_plan(result)
+    assert "skew=true" in plan and "Broadcast" not in plan
+    assert_matches_definition(result, name, hot_dir)
 
 
 def test_editions_are_chosen_in_the_scan(spark, sample_dir):

@@ -1,5 +1,7 @@
 """Streams give the batch answer whatever the batches, their order and the stops in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -97,6 +99,15 @@ def test_a_stop_with_partitions_half_replaced_loses_nothing(
     assert_matches_definition(feed.run(spark, stream), stream.__name__, awkward_dir)
 
 
+@pytest.mark.parametrize("stream", STREAMS[:3])
+def test_streams_label_from_the_csv_file_of_a_landing_folder(spark, tmp_path, stream):
+    write_month(tmp_path, "2021-01", [trip(1, pickup_datetime=datetime(2021, 1, 1))])
+    lookup = "LocationID,Borough,Zone,zone_note\n1,West,Alder,x\n1,East,Alder,x\n"
+    (tmp_path / "taxi_zone_lookup.csv").write_text(lookup)
+    result = stream(spark, str(tmp_path), str(tmp_path / "output"))
+    assert set(rows_of(result.select("pickup_borough"))) == {("West",)}
+
+
 def test_late_trips_join_bursts_across_months(spark, tmp_path):
     midnight, output = datetime(2021, 2, 1), tmp_path / "output"
 
@@ -136,3 +147,23 @@ def test_a_stream_that_has_seen_no_file_has_empty_tables(spark, tmp_path):
     output = str(tmp_path / "output")
     run_streams(bursts.burst_stream(stream_trips(spark, str(tmp_path)), output))
     assert bursts.read_bursts(spark, output).isEmpty()
+
+
+def test_a_running_stream_takes_up_new_files_until_it_is_stopped(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    write_month(landing, "2021-01", [trip(1, pickup_datetime=datetime(2021, 1, 1))])
+    later = write_month(tmp_path, "2021-02", [trip(2, pickup_datetime=datetime(2021, 2, 1))])
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(queries.stream_pickup_bursts, spark, str(landing), output, "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (running,) = spark.streams.active
+        try:
+            running.processAllAvailable()
+            later.rename(landing / later.name)
+            running.processAllAvailable()
+        finally:
+            running.stop()
+
+    assert_rows(job.result().select("pulocationid"), [(1,), (2,)])
