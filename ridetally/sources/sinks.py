@@ -88,6 +88,7 @@ class PartitionedTable:
                 self._empty(partition)
 
     def _partitions_of(self, rows: DataFrame) -> set[Row]:
+        """One entry per partition folder, however many rows there are."""
         return set(rows.select(*self.partition_by).distinct().collect())
 
     def _empty(self, partition: Row) -> None:
