@@ -1,18 +1,10 @@
-"""The areas that people travel within, found by maximising modularity.
+"""The areas that people travel within, as an alternative to the boroughs."""
 
-The search starts from the boroughs. As in the Louvain method (Blondel et al., 2008), locations
-move to the neighbouring community that suits them best, and whole communities merge. A step is
-kept only if it raises modularity, so the result is never worse than the borough map.
-"""
-
-from decimal import Decimal
-from fractions import Fraction
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetally.graphs.components import connected_components
+from ridetally.graphs.louvain import Graph, Grouping, assess, optimise, with_communities
 from ridetally.operators.cleaning import valid_trips
 from ridetally.operators.joins import broadcast_if_small
 from ridetally.operators.lookup import clean_lookup
@@ -20,26 +12,12 @@ from ridetally.operators.totals import count_trips, sums
 from ridetally.schemas import DROPOFF_ID, PICKUP_ID, ROUTE
 from ridetally.workspace import stage
 
-# Locations stop moving when all their moves together promise less modularity than this.
-NEGLIGIBLE_GAIN = 1e-4
-
-_MEMBER = ("locationid", "degree", "community")
-
-
-class _Grouping(NamedTuple):
-    """Locations in communities, each with the ``target`` that it would ``gain`` most by joining."""
-
-    members: DataFrame
-    inner_weight: int
-    modularity: Fraction
-    promised_gain: float
-    keenest_mover: int | None
-
 
 def travel_communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each linked location's borough, ``degree`` and ``community``, and the map's ``modularity``.
 
-    Every community is connected and is named after its least location id.
+    Every community is connected and is named after its least location id. The modularity is never
+    below zero, nor below that of the boroughs.
     """
     ties = stage(_ties(trips))
     boroughs = clean_lookup(zones).select("locationid", "borough")
@@ -47,20 +25,18 @@ def travel_communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
         ties.groupBy("locationid")
         .agg(F.sum("weight").alias("degree"))
         .join(broadcast_if_small(boroughs), "locationid", "left")
-        .withColumn("community", F.min("locationid").over(Window.partitionBy("borough")))
-        .select("locationid", "borough", "degree", "community")
+        .select("locationid", "borough", "degree")
     )
-    (total,) = locations.select(F.sum("degree")).first()
-    if total is None:
-        return locations.withColumn("modularity", F.lit(0.0))
+    (total_weight,) = locations.select(F.sum("degree")).first()
+    if total_weight is None:
+        return locations.selectExpr("*", "locationid AS community", "0D AS modularity")
 
-    grouping = _optimise(ties, locations, total)
+    graph = Graph(ties, total_weight)
     # Cutting a community into its connected parts loses no inner tie, so it can only help.
-    parts = connected_components(_between(ties, grouping.members).where("community = other"))
-    areas = locations.drop("community").join(parts.toDF("locationid", "community"), "locationid")
-    (spread,) = _with_volume(areas).select(_squared_volumes()).first()
-    modularity = _modularity(grouping.inner_weight, spread, total)
-    return areas.withColumn("modularity", F.lit(float(modularity)))
+    inner = with_communities(ties, _search(graph, locations).members).where("community = other")
+    parts = connected_components(inner).withColumnRenamed("component", "community")
+    areas = stage(locations.join(parts, "locationid"))
+    return areas.withColumn("modularity", F.lit(float(assess(graph, areas).modularity)))
 
 
 def _ties(trips: DataFrame) -> DataFrame:
@@ -76,107 +52,10 @@ def _ties(trips: DataFrame) -> DataFrame:
     )
 
 
-def _optimise(ties: DataFrame, members: DataFrame, total: int) -> _Grouping:
-    """Improve the grouping until neither moves nor merges do.
-
-    Moves made together can cancel out. Each time they do, half as many are tried, down to the one
-    best move, which cannot fail. Without a gainful merge left, modularity is at least zero.
-    """
-    current = _assess(ties, members, total)
-    setbacks = 0
-    while True:
-        if current.promised_gain > NEGLIGIBLE_GAIN:
-            proposal = _assess(ties, _moved(current, setbacks), total)
-            if proposal.modularity > current.modularity:
-                current, setbacks = proposal, max(setbacks - 1, 0)
-            else:
-                setbacks += 1
-            continue
-        mergers = stage(_mergers(ties, current.members, total))
-        if mergers.isEmpty():
-            return current
-        joined = current.members.join(broadcast_if_small(mergers), "community", "left")
-        merged = joined.withColumn("community", F.coalesce("partner", "community"))
-        current = _assess(ties, merged, total)
-
-
-def _assess(ties: DataFrame, members: DataFrame, total: int) -> _Grouping:
-    neighbours = _with_volume(members.select(*_MEMBER)).toDF("neighbour", "size", "other", "volume")
-    is_home = F.col("degree").isNotNull()
-    by_location = Window.partitionBy("locationid")
-    # Ties to a community, less the ties that chance alone would give.
-    others_volume = F.col("volume") - F.zeroifnull("degree")
-    pull = F.col("weight") - others_volume / total * F.max("degree").over(by_location)
-    best_away = F.max(F.when(~is_home, F.struct("pull", "other")))
-
-    def at_home(name: str) -> Column:
-        return F.max(F.when(is_home, F.col(name)))
-
-    assessed = stage(
-        ties.join(broadcast_if_small(neighbours), "neighbour")
-        .groupBy("locationid", "other", "volume")
-        .agg(*sums("weight"), F.expr("max(size) FILTER (WHERE neighbour = locationid) AS degree"))
-        .withColumn("pull", pull)
-        .groupBy("locationid")
-        .agg(
-            at_home("degree").alias("degree"),
-            at_home("other").alias("community"),
-            at_home("volume").alias("volume"),
-            at_home("weight").alias("inner_weight"),
-            best_away["other"].alias("target"),
-            ((best_away["pull"] - at_home("pull")) * 2 / total).alias("gain"),
-        )
-    )
-    inner_weight, spread, promised_gain, keenest = assessed.select(
-        F.sum("inner_weight"),
-        _squared_volumes(),
-        F.sum(F.greatest("gain", F.lit(0.0))),
-        F.max(F.struct("gain", "locationid"))["locationid"],
-    ).first()
-    modularity = _modularity(inner_weight, spread, total)
-    return _Grouping(assessed, inner_weight, modularity, promised_gain, keenest)
-
-
-def _moved(grouping: _Grouping, setbacks: int) -> DataFrame:
-    lot = F.xxhash64("locationid", F.lit(grouping.inner_weight)) / 2.0**64 + 0.5
-    allowed = (lot <= 0.5**setbacks) | (F.col("locationid") == grouping.keenest_mover)
-    destination = F.when(allowed & (F.col("gain") > 0), F.col("target"))
-    return grouping.members.withColumn("community", F.coalesce(destination, "community"))
-
-
-def _mergers(ties: DataFrame, members: DataFrame, total: int) -> DataFrame:
-    """Communities that are each other's most gainful ``partner``; such merges cannot interfere."""
-    expected = F.col("volume").cast("double") * F.col("other_volume") / total
-    choice = "struct(gain, least(community, other) AS low, greatest(community, other) AS high)"
-    return (
-        _between(ties, members)
-        .where("community != other")
-        .groupBy("community", "other", "volume", "other_volume")
-        .agg((F.sum("weight") - expected).alias("gain"))
-        .where("gain > 0")
-        .groupBy("community")
-        .agg(F.max(F.expr(choice)).alias("choice"))
-        .groupBy(F.col("choice.high").alias("community"), F.col("choice.low").alias("partner"))
-        .count()
-        .where("count = 2")
-        .drop("count")
-    )
-
-
-def _between(ties: DataFrame, members: DataFrame) -> DataFrame:
-    """Each tie with the community, and its volume, at either end."""
-    homes = broadcast_if_small(members.select("locationid", "community", "volume"))
-    others = homes.toDF("neighbour", "other", "other_volume")
-    return ties.join(homes, "locationid").join(others, "neighbour")
-
-
-def _with_volume(members: DataFrame) -> DataFrame:
-    return members.withColumn("volume", F.sum("degree").over(Window.partitionBy("community")))
-
-
-def _squared_volumes() -> Column:
-    return F.sum(F.col("degree").cast("decimal(18)") * F.col("volume").cast("decimal(18)"))
-
-
-def _modularity(inner_weight: int, squared_volumes: Decimal, total: int) -> Fraction:
-    return Fraction(inner_weight * total - int(squared_volumes), total**2)
+def _search(graph: Graph, locations: DataFrame) -> Grouping:
+    """Start with every location alone. Should that end below the boroughs, start from those."""
+    alone = assess(graph, locations.withColumn("community", F.col("locationid")))
+    first_of_borough = F.min("locationid").over(Window.partitionBy("borough"))
+    by_borough = assess(graph, locations.withColumn("community", first_of_borough))
+    found = optimise(graph, alone)
+    return found if found.modularity >= by_borough.modularity else optimise(graph, by_borough)

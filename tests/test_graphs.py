@@ -9,7 +9,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from ridetally.graphs import queries
+from ridetally.graphs import communities, queries
 from ridetally.graphs.components import connected_components
 from ridetally.schemas import LONG, schema_of
 from tests.support import assert_rows, frame, rows_of, select, trip, write_tables, zone_lines
@@ -123,10 +123,11 @@ def test_communities_are_connected_and_beat_the_boroughs(spark, data_dir, sample
     assert data_dir != sample_dir or advantage > 0.03
 
 
-def test_communities_recover_cliques_that_the_boroughs_cut_through(spark, tmp_path):
+@pytest.mark.parametrize("boroughs", [("Odd", "Even"), ("Only", "Only")])
+def test_communities_recover_cliques_whatever_the_boroughs(spark, tmp_path, boroughs):
     cliques = [range(1, 6), range(6, 11), range(11, 16)]
     routes = [pair for clique in cliques for pair in combinations(clique, 2)] + [(5, 6)]
-    zones = zone_lines(*((n, "Odd" if n % 2 else "Even", "z", "x") for n in range(1, 16)))
+    zones = zone_lines(*((n, boroughs[n % 2], "z", "x") for n in range(1, 16)))
     data_dir = write_tables(tmp_path, trips=[trip(*route) for route in routes], zones=zones)
     group_of, _ = checked_communities(spark, data_dir)
     assert group_of == {n: clique[0] for clique in cliques for n in clique}
@@ -139,6 +140,14 @@ def test_two_locations_that_would_swap_forever_end_up_together(spark, tmp_path):
     assert group_of == {1: 1, 2: 1}
 
 
+def test_a_search_that_gets_stuck_falls_back_on_the_boroughs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(communities, "optimise", lambda _graph, start: start)
+    zones = zone_lines(*((n, "North" if n < 5 else "South", "z", "x") for n in range(1, 7)))
+    trips = [trip(1, 2), trip(3, 4), trip(4, 5), trip(5, 6)]
+    group_of, _ = checked_communities(spark, write_tables(tmp_path, trips=trips, zones=zones))
+    assert group_of == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 5}
+
+
 def tours_by_matching(data_dir):
     """Trips less a maximum matching of trips to followers, found by augmenting paths."""
     days = defaultdict(list)
