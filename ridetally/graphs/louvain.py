@@ -9,7 +9,7 @@ step is kept only if it raises modularity, which is computed exactly.
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetally.operators.joins import broadcast_if_small
@@ -21,13 +21,6 @@ NEGLIGIBLE_GAIN = 1e-3
 # Below zero modularity, which one community for all would beat, every real gain is taken.
 _SUMMING_ERROR = 1e-12
 
-_SUMMARY = (
-    "sum(weight) AS inner_weight",
-    "sum(CAST(degree AS DECIMAL(18)) * CAST(volume AS DECIMAL(18))) AS squared_volumes",
-    "sum(greatest(gain, 0)) AS promised_gain",
-    "max((gain, locationid)).locationid AS keenest_mover",
-)
-
 
 class Grouping(NamedTuple):
     """Nodes in communities, each with the ``target`` that it would ``gain`` most by joining."""
@@ -80,12 +73,15 @@ def assess(graph: Graph, members: DataFrame) -> Grouping:
             F.expr("max(size) FILTER (WHERE neighbour = locationid) AS degree"),
         )
     )
-    # Summing up while the table is written saves a job, of which the search needs many.
-    summary = Observation()
-    assessed = stage(_best_moves(touched, total).observe(summary, *map(F.expr, _SUMMARY)))
-    found = summary.get
-    modularity = Fraction(found["inner_weight"] * total - int(found["squared_volumes"]), total**2)
-    return Grouping(assessed, modularity, found["promised_gain"], found["keenest_mover"])
+    assessed = stage(_best_moves(touched, total))
+    inner_weight, squared_volumes, promised_gain, keenest_mover = assessed.selectExpr(
+        "sum(weight)",
+        "sum(CAST(degree AS DECIMAL(18)) * CAST(volume AS DECIMAL(18)))",
+        "sum(greatest(gain, 0))",
+        "max((gain, locationid)).locationid",
+    ).first()
+    modularity = Fraction(inner_weight * total - int(squared_volumes), total**2)
+    return Grouping(assessed, modularity, promised_gain, keenest_mover)
 
 
 def with_communities(ties: DataFrame, members: DataFrame) -> DataFrame:

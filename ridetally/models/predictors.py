@@ -39,10 +39,10 @@ class Predictor(ABC):
         """Learn from the files before a month, save the model, and score the files from then on."""
         if filesystem.exists(trips.sparkSession, model_path):
             raise FileExistsError(f"{model_path} exists; a new model needs a new path")
-        eligible = self.eligible(trips)
-        model = self.fit(eligible.where(F.col(MONTH) < first_scored_month))
-        model.save(model_path)
-        return self.score(eligible.where(F.col(MONTH) >= first_scored_month), model)
+        is_scored = F.col(MONTH) >= first_scored_month
+        self.fit(self.eligible(trips.where(~is_scored))).save(model_path)
+        # Unlike the saved model, the fitted one holds its session, which tasks cannot always take.
+        return self.score_with_saved(trips.where(is_scored), model_path)
 
     def score_with_saved(self, trips: DataFrame, model_path: str) -> DataFrame:
         return self.score(self.eligible(trips), PipelineModel.load(model_path))

@@ -73,8 +73,8 @@ def unusual_demand_days(
 ) -> DataFrame:
     """Days on which a borough's pickups spiked or dropped against the same weekday before.
 
-    A day is judged if each of the ``weeks`` earlier such weekdays had trips. Every count is sent
-    ahead to the days that it helps to judge, which also brings up the days without any data.
+    A day is assessed if each of the ``weeks`` earlier such weekdays had trips. Every count is sent
+    ahead to the days that it helps to assess, which also brings up the days without any data.
     """
     dated = with_pickup_labels(drop_missing(valid_trips(trips), [PICKUP_TIME]), zones)
     daily = checkpoint(count_trips(dated, [PICKUP.borough, F.to_date(PICKUP_TIME).alias("day")]))

@@ -18,8 +18,8 @@ def line_verdicts(zones: DataFrame) -> DataFrame:
     A line is ``incomplete``, is ``kept``, is a ``repeat`` of its id's kept line, or is in
     ``conflict`` with that line's labels.
     """
-    judged = _with_verdict(_with_verdict(zones, DEFAULT, "verdict"), BY_LOCATION, "strict_verdict")
-    return judged.select("line_no", "locationid", "verdict", "strict_verdict")
+    marked = _with_verdict(_with_verdict(zones, DEFAULT, "verdict"), BY_LOCATION, "strict_verdict")
+    return marked.select("line_no", "locationid", "verdict", "strict_verdict")
 
 
 def lookup_coverage(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ WITH daily AS (
     FROM labelled
     WHERE pickup_datetime IS NOT NULL
     GROUP BY ALL
-), judged AS (
+), assessed AS (
     SELECT latest.pickup_borough, latest.pickup_date + 7 AS pickup_date, avg(past.trips) AS expected
     FROM daily latest
     JOIN daily past ON past.pickup_borough IS NOT DISTINCT FROM latest.pickup_borough
@@ -12,9 +12,9 @@ WITH daily AS (
     GROUP BY latest.pickup_borough, latest.pickup_date
     HAVING count(*) = 4
 )
-SELECT judged.pickup_borough, judged.pickup_date, coalesce(trips, 0) AS trip_count, expected,
+SELECT assessed.pickup_borough, assessed.pickup_date, coalesce(trips, 0) AS trip_count, expected,
        if(trip_count > expected, 'spike', 'drop') AS kind
-FROM judged
-LEFT JOIN daily ON daily.pickup_borough IS NOT DISTINCT FROM judged.pickup_borough
-               AND daily.pickup_date = judged.pickup_date
+FROM assessed
+LEFT JOIN daily ON daily.pickup_borough IS NOT DISTINCT FROM assessed.pickup_borough
+               AND daily.pickup_date = assessed.pickup_date
 WHERE trip_count >= 2 * expected OR trip_count <= expected / 2

@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ridetally.models import queries, unusual_trips
@@ -153,6 +154,12 @@ def test_scoring_works_with_one_trip_to_learn_from(spark, tmp_path, predictor):
     assert 0 < scored[-1] < 20
 
 
+def test_scoring_works_in_a_session_that_has_observed_metrics(spark, awkward_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert rows_of(queries.predict_tipping(session, awkward_dir))
+
+
 def checked_clusters(spark, data_dir):
     """The profiles and the total squared distance, once the clustering is confirmed stable."""
     counts = defaultdict(lambda: np.zeros(24))
