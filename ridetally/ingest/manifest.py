@@ -11,7 +11,7 @@ from ridetally.functions.times import MONTH_PATTERN, month_number, month_text
 from ridetally.operators.bands import BAND, Bands
 from ridetally.schemas import MONTH, STRING, schema_of
 from ridetally.sources.frames import small_frame
-from ridetally.sources.trips import PARQUET_SUFFIX, TRIP_FILE_PREFIX
+from ridetally.sources.trips import PARQUET_SUFFIX, TRIP_FILE_PREFIX, TRIP_FILE_REGEX
 from ridetally.sources.zones import LOOKUP_FILE_NAME
 
 # The months that are landed unless the caller asks for others.
@@ -84,7 +84,7 @@ def list_trip_files(landed: DataFrame) -> DataFrame:
     A stray that matches the pattern without naming a month shows by its null ``source_month``.
     """
     name = F.col("file_name")
-    exact = rf"\A{re.escape(TRIP_FILE_PREFIX)}({MONTH_PATTERN}){re.escape(PARQUET_SUFFIX)}\z"
+    exact = rf"\A{TRIP_FILE_REGEX}\z"
     files = landed.where(name.startswith(TRIP_FILE_PREFIX) & name.endswith(PARQUET_SUFFIX))
     files = files.withColumn(BAND, F.substring(name, 1, len(TRIP_FILE_PREFIX + "YYYY-MM")))
     bands = Bands(keys=[])

@@ -4,6 +4,7 @@ The schema is always declared. Inference would take one file's footer for all fi
 footers fails when an id is 32 bits wide in one month and 64 in the next.
 """
 
+import re
 from collections.abc import Sequence
 from fnmatch import fnmatchcase
 
@@ -19,6 +20,7 @@ from ridetally.sources import filesystem
 TRIP_FILE_PREFIX = "fhvhv_tripdata_"
 PARQUET_SUFFIX = ".parquet"
 TRIP_FILE_PATTERN = f"{TRIP_FILE_PREFIX}*{PARQUET_SUFFIX}"
+TRIP_FILE_REGEX = f"{re.escape(TRIP_FILE_PREFIX)}({MONTH_PATTERN}){re.escape(PARQUET_SUFFIX)}"
 
 # A stream works off a backlog in batches of this size, so that a stop loses little work.
 BATCH_BYTES = 256 * 1024**3
@@ -43,7 +45,11 @@ def read_trips(
     if isinstance(source, str) and _is_table(source) and filesystem.exists(spark, source):
         return spark.read.schema(TRIPS).parquet(source).select(*columns)
     files = _monthly_files(spark, source, pattern)
-    return _with_month_of_file(spark.read.schema(TRIP_FILE).parquet(*files)).select(*columns)
+    rows = spark.read.schema(TRIP_FILE).parquet(*files)
+    if MONTH in columns:
+        regular = all(re.fullmatch(TRIP_FILE_REGEX, filesystem.split(file)[1]) for file in files)
+        rows = _with_month_of_file(rows, regular)
+    return rows.select(*columns)
 
 
 def stream_trips(
@@ -56,7 +62,8 @@ def stream_trips(
     if _is_table(source):
         return stream_table(spark, source, TRIPS, batch_bytes)
     reader = spark.readStream.schema(TRIP_FILE).option("maxBytesPerTrigger", batch_bytes)
-    return _with_month_of_file(reader.parquet(filesystem.join(source, pattern)))
+    rows = reader.parquet(filesystem.join(source, pattern))
+    return _with_month_of_file(rows, regular_names=False)
 
 
 def stream_table(
@@ -85,6 +92,13 @@ def _monthly_files(spark: SparkSession, source: str | Sequence[str], pattern: st
     return paths
 
 
-def _with_month_of_file(rows: DataFrame) -> DataFrame:
-    month = F.regexp_substr("_metadata.file_name", F.lit(MONTH_PATTERN))
-    return rows.select(month.alias(MONTH), *TRIP_COLUMNS)
+def _with_month_of_file(rows: DataFrame, regular_names: bool) -> DataFrame:
+    """The month is worked out for every row, and cutting a name is cheaper than searching it."""
+    name = F.col("_metadata.file_name")
+    if regular_names:
+        month = F.substring(name, len(TRIP_FILE_PREFIX) + 1, len("YYYY-MM"))
+    else:
+        month = F.regexp_substr(name, F.lit(MONTH_PATTERN))
+    # The filter is always true. If a query uses no field of the metadata at all, Spark fills in
+    # every one of them, and numbering the rows slows the scan markedly.
+    return rows.where("_metadata.file_size >= 0").select(month.alias(MONTH), *TRIP_COLUMNS)

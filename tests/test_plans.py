@@ -13,8 +13,9 @@ from ridetally.operators import joins
 from ridetally.plans import report, rules
 from ridetally.schemas import TRIPS
 from ridetally.sources.folder import DataFolder
+from ridetally.sources.trips import read_trips
 from tests import awkward
-from tests.support import arrow_table, assert_matches_definition, trip, write_tables
+from tests.support import arrow_table, assert_matches_definition, trip, write_month, write_tables
 
 QUERIES = named_queries()
 
@@ -98,6 +99,12 @@ def test_trips_are_scanned_once_and_aggregated_before_any_shuffle(spark, awkward
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", plan)
 
 
+@pytest.mark.parametrize("column", ["source_month", "tips"])
+def test_reading_monthly_files_numbers_no_rows(spark, tmp_path, column):
+    write_month(tmp_path, "2021-01", [trip()])
+    assert "row_index" not in executed_plan(read_trips(spark, str(tmp_path)).select(column))
+
+
 def test_labelling_shuffles_no_trips(spark, sample_dir):
     plan = executed_plan(QUERIES["enrich_trips"](spark, sample_dir))
     assert "Exchange" not in plan[: plan.index(trip_scans(plan)[0])]

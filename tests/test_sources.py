@@ -48,6 +48,12 @@ def test_files_can_be_named_one_by_one(spark, drifted):
     assert_rows(read_trips(spark, str(drifted[0]), columns=columns), [(7, "2020-01")])
 
 
+def test_the_month_is_found_anywhere_in_an_irregular_name(spark, tmp_path):
+    for name in ("second half of 2021-07", "2021-13"):
+        write_month(tmp_path, name, [trip()])
+    assert_rows(read_trips(spark, str(tmp_path), columns=["source_month"]), [("2021-07",), (None,)])
+
+
 @pytest.mark.parametrize("source", ["", "absent", "absent.parquet", None])
 def test_no_trip_files_is_one_clear_error(spark, tmp_path, source):
     with pytest.raises(NoTripFilesError):
