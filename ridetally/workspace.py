@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridetally.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,18 +55,45 @@ def stage(frame: DataFrame) -> DataFrame:
     return _write_and_read(frame, new_folder(frame.sparkSession, "staged"))
 
 
+class Stages:
+    """The working tables of a loop, each removed once ``keep`` newer ones have been written.
+
+    The newest stay, since the loop's result is read from them, unless :meth:`release` is called.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 1):
+        self._spark, self._keep = spark, keep
+        self._own_folders: list[str] = []
+
+    def write(self, frame: DataFrame) -> DataFrame:
+        self._own_folders.append(new_folder(self._spark, "staged"))
+        staged = _write_and_read(frame, self._own_folders[-1])
+        self.release(but=self._keep)
+        return staged
+
+    def release(self, but: int = 0) -> None:
+        while len(self._own_folders) > but:
+            store, located = filesystem.locate(self._spark, self._own_folders.pop(0))
+            store.delete(located, True)
+
+
 @contextmanager
 def temporary_stage(frame: DataFrame) -> Iterator[DataFrame]:
     """:func:`stage` for the length of a block, after which the table it wrote is removed."""
-    spark = frame.sparkSession
-    own_folder = new_folder(spark, "staged")
+    stages = Stages(frame.sparkSession)
     try:
-        yield _write_and_read(frame, own_folder)
+        yield stages.write(frame)
     finally:
-        store, located = filesystem.locate(spark, own_folder)
-        store.delete(located, True)
+        stages.release()
 
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """A written table needs none of the shuffle files behind it, so Spark may free them at once."""
+    spark = frame.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+    return spark.read.schema(frame.schema).parquet(path)
