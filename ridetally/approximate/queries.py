@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridetally.approximate import sampling, sketches
 from ridetally.schemas import MONTH, TRIP_OUTLINE
 from ridetally.sources.folder import DataFolder
-from ridetally.workspace import new_folder
+from ridetally.workspace import output_folder
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def approx_distinct_routes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store a sketch of each month's routes, and estimate distinct routes for any period."""
-    folder = output or new_folder(spark, "route-sketches")
+    folder = output_folder(spark, output, "route-sketches")
     sketches.store_route_sketches(DataFolder(spark, data_dir).trips(), folder)
     return sketches.distinct_routes(spark, folder)
 

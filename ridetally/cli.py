@@ -1,4 +1,4 @@
-"""The command line: ``land``, ``report``, ``inspect``, and one command per named query."""
+"""The command line: ``land``, ``report``, ``inspect``, ``score``, and one per named query."""
 
 import argparse
 import inspect
@@ -12,14 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from ridetally.catalog import named_queries
 from ridetally.ingest import landing, manifest
 from ridetally.ingest.inspection import profile_files
+from ridetally.models.convergence import NotConvergedError
+from ridetally.models.predictors import PREDICTORS
 from ridetally.plans.job import Layout, run_report
 from ridetally.plans.report import TOP_ZONES
 from ridetally.plans.rules import DEFAULT, PRESETS
 from ridetally.session import build_session
+from ridetally.sources.folder import DataFolder
 from ridetally.sources.trips import TRIP_FILE_PATTERN
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_EXPLAINED_ERRORS = (
+    FileExistsError,
+    FileNotFoundError,
+    ValueError,
+    NotConvergedError,
+    landing.LandingError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and show or save its result. Returns the process's exit status."""
@@ -29,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"ridetally {args.command}")
     try:
         result = args.run(spark, args)
-    except (FileExistsError, FileNotFoundError, ValueError, landing.LandingError) as error:
+    except _EXPLAINED_ERRORS as error:
         print(f"ridetally: {error}", file=sys.stderr)
         return 1
     if args.save:
@@ -65,6 +76,12 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return profile.orderBy(profile.drifted.desc(), "file_name", "column_name")
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score a folder's trips with a model that was saved earlier."""
+    trips = DataFolder(spark, args.root).trips()
+    return PREDICTORS[args.predict]().score_with_saved(trips, args.model)
+
+
 def _query(
     query: Callable[..., DataFrame], spark: SparkSession, args: argparse.Namespace
 ) -> DataFrame:
@@ -104,17 +121,22 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--trips", help="a folder or table to read instead of the root")
     report.add_argument("--pattern", default=TRIP_FILE_PATTERN)
     report.add_argument("--lookup", help="a lookup to read instead of the root's")
-    report.add_argument("--lookup-url", help="where to fetch the lookup if it is missing")
+    report.add_argument("--lookup-url", help="where to fetch the lookup if missing or cut off")
     report.add_argument("--output", help="a folder to write to instead of <root>/processed")
 
     add("inspect", _inspect, _inspect.__doc__).add_argument("--pattern", default=TRIP_FILE_PATTERN)
 
+    score = add("score", _score, _score.__doc__)
+    score.add_argument("--predict", choices=PREDICTORS, required=True)
+    score.add_argument("--model", required=True, help="the --output of the job that fitted it")
+
     for name, query in named_queries().items():
         command = add(name, partial(_query, query), query.__doc__)
         for option in _options_of(query):
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
                 default=option.default,
+                required=option.name == "output",
                 type=int if isinstance(option.default, int) else str,
                 nargs="+" if isinstance(option.default, tuple) else None,
             )

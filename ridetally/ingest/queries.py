@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.ingest import downloads, inspection, manifest
 from ridetally.sources.folder import DataFolder
-from ridetally.workspace import new_folder
+from ridetally.workspace import output_folder
 
 # The addresses of the publisher whose offer the ``published_files`` table lists.
 TRIPS_URL = "https://files.trips.example/trip-data"
@@ -37,7 +37,7 @@ def parse_lookup_downloads(
 ) -> DataFrame:
     """Write the typed lines of the usable lookup downloads, and why the others are refused."""
     answers = DataFolder(spark, data_dir).table("lookup_downloads")
-    return downloads.vet_downloads(answers, output or new_folder(spark, "lookup-downloads"))
+    return downloads.vet_downloads(answers, output_folder(spark, output, "lookup-downloads"))
 
 
 def refused_lookup_downloads(spark: SparkSession, data_dir: str) -> DataFrame:

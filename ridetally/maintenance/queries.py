@@ -10,13 +10,13 @@ from ridetally.maintenance import (
     zone_changes,
 )
 from ridetally.sources.folder import DataFolder
-from ridetally.workspace import new_folder
+from ridetally.workspace import output_folder
 
 
 def merge_trip_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring a stored trip table up to the newest edition of every month."""
     data = DataFolder(spark, data_dir)
-    folder = output or new_folder(spark, "trip-table")
+    folder = output_folder(spark, output, "trip-table")
     trip_table.store_first_load(data.trips(), folder)
     return trip_table.merge_updates(data.table("trip_updates"), folder)
 
@@ -32,7 +32,7 @@ def refresh_report_incrementally(
 ) -> DataFrame:
     """Bring both report tables up to date by reading only the delivered months."""
     data = DataFolder(spark, data_dir)
-    folder = output or new_folder(spark, "incremental-report")
+    folder = output_folder(spark, output, "incremental-report")
     zones = data.zones()
     incremental_report.start_report(data.trips(), zones, folder)
     return incremental_report.refresh_report(data.table("trip_updates"), zones, folder).stacked()
@@ -43,7 +43,7 @@ def load_trips_by_pickup_month(
 ) -> DataFrame:
     """Load the labelled valid trips into a table laid out by the month they happened in."""
     data = DataFolder(spark, data_dir)
-    folder = output or new_folder(spark, "pickup-months")
+    folder = output_folder(spark, output, "pickup-months")
     pickup_months.load_files(data.trips(), data.zones(), folder)
     return pickup_months.describe_pickup_months(spark, folder)
 
@@ -51,7 +51,7 @@ def load_trips_by_pickup_month(
 def upsert_zone_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply renamed, moved, new and retired locations to a stored clean lookup."""
     data = DataFolder(spark, data_dir)
-    folder = output or new_folder(spark, "zone-lookup")
+    folder = output_folder(spark, output, "zone-lookup")
     zone_changes.store_lookup(data.zones(), folder)
     zone_changes.apply_changes(data.table("zone_changes"), folder)
     return zone_changes.read_lookup(spark, folder)

@@ -1,5 +1,6 @@
 """Predicting a trip's fare, its duration and whether it is tipped."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.ml import PipelineModel
@@ -16,6 +17,8 @@ from ridetally.operators.cleaning import drop_missing, priced_trips, valid_trips
 from ridetally.schemas import DROPOFF_ID, FARE, MONTH, OPERATOR, PICKUP_ID, PICKUP_TIME, ROUTE
 from ridetally.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 FIRST_SCORED_MONTH = "2022-07"
 
 _SATURDAY = 5
@@ -41,10 +44,13 @@ class Predictor(ABC):
             raise FileExistsError(f"{model_path} exists; a new model needs a new path")
         is_scored = F.col(MONTH) >= first_scored_month
         self.fit(self.eligible(trips.where(~is_scored))).save(model_path)
+        logger.info("Saved the model at %s", model_path)
         # Unlike the saved model, the fitted one holds its session, which tasks cannot always take.
         return self.score_with_saved(trips.where(is_scored), model_path)
 
     def score_with_saved(self, trips: DataFrame, model_path: str) -> DataFrame:
+        if not filesystem.exists(trips.sparkSession, model_path):
+            raise FileNotFoundError(f"No saved model at {model_path}")
         return self.score(self.eligible(trips), PipelineModel.load(model_path))
 
 
@@ -131,3 +137,6 @@ class TipPredictor(Predictor):
             },
             numbers={},
         )
+
+
+PREDICTORS = {"fare": FarePredictor, "duration": DurationPredictor, "tipping": TipPredictor}

@@ -16,7 +16,7 @@ from ridetally.models.predictors import (
 )
 from ridetally.schemas import FARE, MONTH, PICKUP_TIME, ROUTE, TRIP_OUTLINE
 from ridetally.sources.folder import DataFolder
-from ridetally.workspace import new_folder
+from ridetally.workspace import output_folder
 
 
 def fit_fare_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def estimate_fares(
     spark: SparkSession, data_dir: str, output: str | None = None, since: str = FIRST_SCORED_MONTH
 ) -> DataFrame:
     """Learn fares from the older files and estimate them for the newer ones, lost fares too."""
-    trips, path = DataFolder(spark, data_dir).trips(), output or new_folder(spark, "fare-model")
+    trips = DataFolder(spark, data_dir).trips()
+    path = output_folder(spark, output, "fare-model")
     scored = FarePredictor().train_and_score(trips, path, since)
     return scored.select(PICKUP_TIME, *ROUTE, "trip_miles", FARE, "estimated_fare")
 
@@ -37,7 +38,8 @@ def predict_trip_duration(
     spark: SparkSession, data_dir: str, output: str | None = None, since: str = FIRST_SCORED_MONTH
 ) -> DataFrame:
     """Learn durations from the older files and predict them for the newer ones."""
-    trips, path = DataFolder(spark, data_dir).trips(), output or new_folder(spark, "time-model")
+    trips = DataFolder(spark, data_dir).trips()
+    path = output_folder(spark, output, "time-model")
     scored = DurationPredictor().train_and_score(trips, path, since)
     return scored.select(PICKUP_TIME, *ROUTE, "trip_miles", "trip_time", "predicted_seconds")
 
@@ -46,7 +48,8 @@ def predict_tipping(
     spark: SparkSession, data_dir: str, output: str | None = None, since: str = FIRST_SCORED_MONTH
 ) -> DataFrame:
     """Learn tipping from the older files and give the chance of a tip for the newer ones."""
-    trips, path = DataFolder(spark, data_dir).trips(), output or new_folder(spark, "tip-model")
+    trips = DataFolder(spark, data_dir).trips()
+    path = output_folder(spark, output, "tip-model")
     scored = TipPredictor().train_and_score(trips, path, since)
     return scored.select(*TRIP_OUTLINE, "tipped", "tip_probability")
 

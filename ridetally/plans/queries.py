@@ -11,7 +11,7 @@ from ridetally.plans.job import Layout, run_report
 from ridetally.plans.reconcile import compare_presets
 from ridetally.schemas import FARE, MONTH, ROUTE, TRIP_OUTLINE
 from ridetally.sources.folder import DataFolder
-from ridetally.workspace import new_folder
+from ridetally.workspace import output_folder
 
 
 def borough_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +72,13 @@ def filter_trips_by_expression(
     condition: str = f"{FARE} > 0",
 ) -> DataFrame:
     """An extract of some columns: the rows that are complete in them and meet a SQL condition."""
-    return select_complete(DataFolder(spark, data_dir).trips(), columns, condition)
+    return select_complete(DataFolder(spark, data_dir).trips(columns), columns, condition)
 
 
 def _report(
     spark: SparkSession, data_dir: str, output: str | None, preset: rules.ReportRules
 ) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    root = output or new_folder(spark, "report")
+    root = output_folder(spark, output, "report")
     layout = Layout.under(root, trips=data.trips_path(), lookup=data.zones_path())
     return run_report(spark, layout, preset).stacked()

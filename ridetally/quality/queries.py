@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.quality import anomalies, duplicates, file_checks, lookup_audit, quarantine
 from ridetally.sources.folder import DataFolder
-from ridetally.workspace import new_folder
+from ridetally.workspace import output_folder
 
 
 def quarantine_invalid_trips(
@@ -12,7 +12,7 @@ def quarantine_invalid_trips(
 ) -> DataFrame:
     """Write valid and invalid rows to two tables, and count each file's rows by outcome."""
     trips = DataFolder(spark, data_dir).trips()
-    return quarantine.quarantine_trips(trips, output or new_folder(spark, "quarantine"))
+    return quarantine.quarantine_trips(trips, output_folder(spark, output, "quarantine"))
 
 
 def excluded_trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,4 +72,5 @@ ZONE_CHANGES = schema_of(
 
 LOOKUP_DOWNLOADS = schema_of(download_id=LONG, fetched_at=WALL_CLOCK, http_status=INT, body=STRING)
 PUBLISHED_FILES = schema_of(file_name=STRING, size_bytes=LONG, published_at=WALL_CLOCK)
+PUBLISHED_COUNTS = schema_of(batch_id=LONG, source_month=STRING, edition=INT, row_count=LONG)
 LANDED_FILES = schema_of(file_name=STRING, size_bytes=LONG, modified_at=WALL_CLOCK)

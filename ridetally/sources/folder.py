@@ -1,5 +1,6 @@
 """The folder of input data that a named query runs on."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ _FURTHER_TABLES = {
     "zone_changes": schemas.ZONE_CHANGES,
     "lookup_downloads": schemas.LOOKUP_DOWNLOADS,
     "published_files": schemas.PUBLISHED_FILES,
+    "published_counts": schemas.PUBLISHED_COUNTS,
     "landed_files": schemas.LANDED_FILES,
 }
 
@@ -38,8 +40,10 @@ class DataFolder:
     def zones_path(self) -> str:
         return self._table_or("zones", filesystem.join(self.path, LOOKUP_FILE_NAME))
 
-    def trips(self) -> DataFrame:
-        return read_trips(self.spark, self.trips_path())
+    def trips(self, further: Sequence[str] = ()) -> DataFrame:
+        """The declared columns, and those of ``further`` that are not among them."""
+        undeclared = [name for name in further if name.lower() not in schemas.TRIPS.names]
+        return read_trips(self.spark, self.trips_path(), columns=schemas.TRIPS.names + undeclared)
 
     def zones(self) -> DataFrame:
         return read_zones(self.spark, self.zones_path())

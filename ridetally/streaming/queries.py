@@ -22,14 +22,14 @@ from ridetally.sources.folder import DataFolder
 from ridetally.sources.trips import stream_table, stream_trips
 from ridetally.streaming import bursts, dedup, editions, enrich, hourly, report
 from ridetally.streaming.runner import run_streams
-from ridetally.workspace import new_folder
+from ridetally.workspace import output_folder
 
 
 def stream_trip_report(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the borough summary and the top zones current."""
-    data, folder = DataFolder(spark, data_dir), output or new_folder(spark, "report-stream")
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, output, "report-stream")
     arrivals = stream_trips(spark, data.trips_path())
     run_streams(report.report_stream(arrivals, data.zones(), folder), every=every)
     return report.current_report(spark, folder).stacked()
@@ -39,7 +39,7 @@ def stream_enrich_trips(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append valid trips, labelled, to one table and all other rows to a quarantine."""
-    data, folder = DataFolder(spark, data_dir), output or new_folder(spark, "enrich-stream")
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, output, "enrich-stream")
     arrivals = stream_trips(spark, data.trips_path())
     run_streams(*enrich.enrich_streams(arrivals, data.zones(), folder), every=every)
     return enrich.read_enriched(spark, folder).select(MONTH, *TRIP_OUTLINE, *TRIP_LABELS)
@@ -49,7 +49,7 @@ def stream_hourly_pickups(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep pickups and fares per borough and hour current, however late a trip arrives."""
-    data, folder = DataFolder(spark, data_dir), output or new_folder(spark, "hourly-stream")
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, output, "hourly-stream")
     arrivals = stream_trips(spark, data.trips_path())
     run_streams(hourly.hourly_stream(arrivals, data.zones(), folder), every=every)
     return hourly.read_hours(spark, folder)
@@ -59,7 +59,7 @@ def stream_dedup_trips(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Store each arriving trip once, even if a later file reports it again."""
-    data, folder = DataFolder(spark, data_dir), output or new_folder(spark, "dedup-stream")
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, output, "dedup-stream")
     run_streams(dedup.dedup_stream(stream_trips(spark, data.trips_path()), folder), every=every)
     stored = dedup.read_distinct_trips(spark, folder)
     return stored.select(OPERATOR, PICKUP_TIME, DROPOFF_TIME, *ROUTE, FARE)
@@ -69,7 +69,7 @@ def stream_pickup_bursts(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of the bursts of closely spaced pickups at each location."""
-    data, folder = DataFolder(spark, data_dir), output or new_folder(spark, "burst-stream")
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, output, "burst-stream")
     run_streams(bursts.burst_stream(stream_trips(spark, data.trips_path()), folder), every=every)
     return bursts.read_bursts(spark, folder)
 
@@ -78,7 +78,7 @@ def stream_latest_editions(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the totals per month and pickup id on the newest edition of each month."""
-    data, folder = DataFolder(spark, data_dir), output or new_folder(spark, "editions-stream")
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, output, "editions-stream")
     deliveries = stream_table(spark, data.table_path("trip_updates"), TRIP_UPDATES)
     run_streams(editions.editions_stream(deliveries, folder), every=every)
     return read_totals(spark, folder)

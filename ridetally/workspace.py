@@ -1,9 +1,12 @@
 """Working files in the cluster's shared folder, where they outlive any executor."""
 
 import atexit
+import logging
 import shutil
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_writes_under_way: Counter[SparkSession] = Counter()
+_writes_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -38,6 +46,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """Where a job stores its results: the caller's choice, or else a scratch folder, announced."""
+    if chosen:
+        return chosen
+    scratch = new_folder(spark, purpose)
+    logger.warning("No output was named, so results go to the scratch folder %s", scratch)
+    return scratch
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and cut its lineage, so that reusing it rescans nothing."""
     spark = frame.sparkSession
@@ -88,12 +105,29 @@ def temporary_stage(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    """A written table needs none of the shuffle files behind it, so Spark may free them at once."""
-    spark = frame.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
+    with _freeing_shuffles(frame.sparkSession):
         frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A written table needs none of the shuffle files behind it, so Spark may free them at once.
+
+    Threads share the session's settings, so the last of them to finish switches that off again.
+    """
+    with _writes_lock:
+        always_on = not _writes_under_way[spark] and spark.conf.get(
+            _FREE_SHUFFLES_SETTING
+        ) == "true"
+        if not always_on:
+            _writes_under_way[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
-    return spark.read.schema(frame.schema).parquet(path)
+        with _writes_lock:
+            if _writes_under_way[spark] > 1:
+                _writes_under_way[spark] -= 1
+            elif _writes_under_way.pop(spark, 0):
+                spark.conf.unset(_FREE_SHUFFLES_SETTING)
