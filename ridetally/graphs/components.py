@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.operators.joins import broadcast_if_small
-from ridetally.workspace import stage
+from ridetally.workspace import Stages, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,8 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = stage(links.select("locationid", "neighbour"))
     labels = links.groupBy("locationid").agg(F.min("neighbour").alias("component"))
+    steps = Stages(links.sparkSession)
     while True:
-        spread = stage(
+        spread = steps.write(
             links.union(labels)
             .join(broadcast_if_small(labels.toDF("neighbour", "seen")), "neighbour")
             .groupBy("locationid")

@@ -8,7 +8,7 @@ from ridetally.operators.joins import broadcast_if_small
 from ridetally.operators.quantiles import COARSE_BANDS, nearest_rank, order_statistics
 from ridetally.operators.totals import count_trips
 from ridetally.schemas import DROPOFF_ID, PICKUP_ID, ROUTE
-from ridetally.workspace import stage
+from ridetally.workspace import Stages
 
 
 def direct_legs(trips: DataFrame) -> DataFrame:
@@ -29,15 +29,14 @@ def quickest_paths(legs: DataFrame) -> DataFrame:
 
     Every pass doubles the length covered: a best path of more than n legs is a best path of
     exactly n legs followed by another best path. When none has exactly n legs, none is longer.
+    Totals are added and compared in decimal. One too large for 64 bits is returned as null.
     """
-    paths = stage(
-        legs.selectExpr(
-            "from_id", "to_id", "direct_seconds AS total_seconds", "1 AS legs", "direct_seconds"
-        )
-    )
+    stages = Stages(legs.sparkSession)
+    total = "CAST(direct_seconds AS DECIMAL(38)) AS total_seconds"
+    paths = stages.write(legs.selectExpr("from_id", "to_id", total, "1 AS legs", "direct_seconds"))
     covered = 1
     while not (longest := paths.where(F.col("legs") == covered)).isEmpty():
-        paths = stage(
+        paths = stages.write(
             paths.unionByName(_continuations(longest, paths), allowMissingColumns=True)
             .groupBy("from_id", "to_id")
             .agg(
@@ -47,7 +46,7 @@ def quickest_paths(legs: DataFrame) -> DataFrame:
             .select("from_id", "to_id", "best.*", "direct_seconds")
         )
         covered *= 2
-    return paths
+    return paths.withColumn("total_seconds", F.col("total_seconds").try_cast("long"))
 
 
 def _continuations(beginnings: DataFrame, paths: DataFrame) -> DataFrame:
@@ -62,6 +61,5 @@ def _continuations(beginnings: DataFrame, paths: DataFrame) -> DataFrame:
         .join(broadcast_if_small(onward), "via")
         .where("from_id != to_id")
         .groupBy("from_id", "to_id", F.expr("legs + more_legs").alias("legs"))
-        .agg(F.min(F.try_add("total_seconds", "more_seconds")).alias("total_seconds"))
-        .where(F.isnotnull("total_seconds"))
+        .agg(F.expr("min(total_seconds + more_seconds)").alias("total_seconds"))
     )

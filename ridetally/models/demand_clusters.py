@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetally.models import convergence
 from ridetally.operators.cleaning import drop_missing, valid_trips
 from ridetally.operators.totals import count_trips, sums
 from ridetally.schemas import PICKUP_ID, PICKUP_TIME
@@ -62,7 +63,10 @@ def _best_model(profiles: DataFrame, k: int, starts: int) -> KMeansModel:
     @inheritable_thread_target(profiles.sparkSession)
     def fit(seed: int) -> KMeansModel:
         # Seeding has to find k different centres, and each of its steps is sure of only one more.
-        return KMeans(k=k, seed=seed, initSteps=k, maxIter=300, tol=1e-12).fit(profiles)
+        search = KMeans(k=k, seed=seed, initSteps=k, maxIter=convergence.GIVE_UP_AFTER, tol=1e-12)
+        model = search.fit(profiles)
+        convergence.require_convergence("k-means", model.summary.numIter)
+        return model
 
     def shortcomings(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetally.functions.numbers import clamp
 from ridetally.operators.cleaning import drop_missing, valid_trips
 from ridetally.operators.lookup import PICKUP, with_pickup_labels
 from ridetally.operators.totals import count_trips
@@ -13,7 +12,7 @@ from ridetally.schemas import PICKUP_TIME
 
 CUTOFF = date(2022, 10, 1)
 DAYS_AHEAD = 28
-DAYS_BACK = 28
+HALF_LIFE_DAYS = 14
 
 # With this many trips on a weekday, a borough's own rhythm weighs as much as the city's.
 _TRIPS_TO_TRUST = 500
@@ -24,24 +23,29 @@ def forecast_demand(
     zones: DataFrame,
     cutoff: date = CUTOFF,
     days_ahead: int = DAYS_AHEAD,
-    days_back: int = DAYS_BACK,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """The ``forecast`` for each borough and day from ``cutoff`` on, beside the real ``trip_count``.
 
-    A weekday's typical count is its mean over the days before the cutoff, without the highest and
-    the lowest, so that one outage or festival is not repeated. A quiet borough has too few trips
-    for a rhythm of its own and leans on the city's, scaled to its size.
+    A weekday's typical count is its mean over all days before the cutoff, each weighing half as
+    much for every ``half_life_days`` of its age. The two days that pull that mean furthest up and
+    down are left out, so that one outage or festival is not repeated. A quiet borough has too few
+    trips for a rhythm of its own and leans on the city's, scaled to its size.
     """
-    past = F.when(F.col("day") < 0, F.col("trip_count"))
+    count, weight = F.col("trip_count"), F.col("weight")
     same_weekday = Window.partitionBy(PICKUP.borough, "weekday")
-    seen, days, highest, lowest = (
-        figure(past).over(same_weekday) for figure in (F.sum, F.count, F.max, F.min)
-    )
-    trimmed = F.when(days > 2, (seen - highest - lowest) / (days - 2))
+    seen = F.sum(weight * count).over(same_weekday)
+    mean = F.try_divide(seen, F.sum(weight).over(same_weekday))
+    pull = F.when(weight.isNotNull(), F.struct(weight * (count - F.col("mean")), "day"))
+    is_extreme = F.col("pull").isin(*(end("pull").over(same_weekday) for end in (F.min, F.max)))
     future = (
-        _calendar(trips, zones, cutoff, days_ahead, days_back)
+        _calendar(trips, zones, cutoff, days_ahead)
         .withColumn("weekday", F.weekday("pickup_date"))
-        .withColumns({"seen": seen, "typical": F.coalesce(trimmed, F.try_divide(seen, days))})
+        .withColumn("weight", F.when(F.col("day") < 0, F.pow(2.0, F.col("day") / half_life_days)))
+        .withColumns({"seen": seen, "mean": mean})
+        .withColumn("pull", pull)
+        .withColumn("weight", F.when(~is_extreme, weight))
+        .withColumn("typical", F.coalesce(mean, "mean"))
         .withColumn("level", F.avg("typical").over(Window.partitionBy(PICKUP.borough)))
         .where("day >= 0")
     )
@@ -55,29 +59,21 @@ def forecast_demand(
     return future.select(PICKUP.borough, "pickup_date", "trip_count", forecast.alias("forecast"))
 
 
-def _calendar(
-    trips: DataFrame, zones: DataFrame, cutoff: date, days_ahead: int, days_back: int
-) -> DataFrame:
-    """Each borough's trips on every ``day`` around the cutoff, zero included, from its first trip.
-
-    Trips outside that range are pooled on one day at either end, which bounds a borough's rows.
-    """
-    day = clamp(F.date_diff(F.to_date(PICKUP_TIME), F.lit(cutoff)), -days_back - 1, days_ahead)
-    dated = drop_missing(valid_trips(trips), [PICKUP_TIME]).withColumn("day", day)
-    days = F.sequence(F.greatest("first_day", F.lit(-days_back)), F.lit(days_ahead - 1))
+def _calendar(trips: DataFrame, zones: DataFrame, cutoff: date, days_ahead: int) -> DataFrame:
+    """Each borough's trips on every ``day`` from its first trip on, zero included; 0 is the cutoff."""
+    day = F.date_diff(F.to_date(PICKUP_TIME), F.lit(cutoff))
+    dated = drop_missing(valid_trips(trips), [PICKUP_TIME]).where(day < days_ahead)
+    in_order = Window.partitionBy(PICKUP.borough).orderBy("busy_day")
+    until = F.lead("busy_day", default=days_ahead).over(in_order) - 1
     return (
-        count_trips(with_pickup_labels(dated, zones), [PICKUP.borough, "day"])
-        .groupBy(PICKUP.borough)
-        .agg(
-            F.min("day").alias("first_day"),
-            F.map_from_entries(F.collect_list(F.struct("day", "trip_count"))).alias("counts"),
-        )
+        count_trips(with_pickup_labels(dated, zones), [PICKUP.borough, day.alias("busy_day")])
+        .withColumns({"until": until, "first_day": F.min("busy_day").over(in_order)})
         .where("first_day < 0")
-        .withColumn("day", F.explode(days))
+        .withColumn("day", F.explode(F.sequence("busy_day", "until")))
         .select(
             PICKUP.borough,
             "day",
             F.date_add(F.lit(cutoff), "day").alias("pickup_date"),
-            F.zeroifnull(F.try_element_at("counts", "day")).alias("trip_count"),
+            F.expr("IF(day = busy_day, trip_count, 0)").alias("trip_count"),
         )
     )

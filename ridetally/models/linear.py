@@ -1,8 +1,8 @@
 """Linear and logistic models that learn from every trip in a single scan.
 
 Trips with the same categories and nearly the same numbers are pooled into weighted cells, and
-MLlib iterates over the cells only. Features are hashed, so a model's size is fixed, and a null or
-unseen value needs no special care when trips are scored.
+MLlib iterates over the cells only. Every level of a category, null included, has a coefficient of
+its own. A level never seen in training has no effect, which is what the penalty assumes anyway.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,18 +10,18 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.functions.numbers import clamp
+from ridetally.models import convergence
 from ridetally.schemas import DOUBLE, schema_of
 from ridetally.sources.frames import small_frame
 from ridetally.workspace import checkpoint
 
-HASHED_FEATURES = 2048
 # Numbers are logarithms, so this pools values that lie within about an eighth of each other.
 CELLS_PER_UNIT = 8
 
@@ -37,14 +37,19 @@ class Features(NamedTuple):
     numbers: Mapping[str, Column]
 
     def add_to(self, trips: DataFrame) -> DataFrame:
-        texts = {name: value.cast("string") for name, value in self.categories.items()}
-        return trips.withColumns({**texts, **self.numbers})
+        return self.encode(trips.withColumns({**self.categories, **self.numbers}))
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """List the categories of each row as ``levels``, and read a missing number as zero."""
+        levels = [F.concat_ws("=", F.lit(name), F.col(name)) for name in self.categories]
+        numbers = {name: F.zeroifnull(name) for name in self.numbers}
+        return rows.withColumns({"levels": F.array(*levels), **numbers})
 
 
 def fit_amount(trips: DataFrame, features: Features, amount: str) -> PipelineModel:
     """Regress the logarithm of a positive ``amount``, so that effects multiply."""
-    # A trace of lasso selects the solver that copes with the hash buckets that no feature uses.
-    regression = LinearRegression(solver="normal", elasticNetParam=0.001)
+    # A trace of lasso selects the solver that copes with a level that every trip has.
+    regression = LinearRegression(elasticNetParam=0.001)
     return _fit(regression, _cells(trips, features, F.log(amount)), features, anchors=[0.0])
 
 
@@ -52,7 +57,7 @@ def fit_chance(trips: DataFrame, features: Features, outcome: Column) -> Pipelin
     """Fit the probability of a true ``outcome`` by logistic regression."""
     label = outcome.cast("double")
     cells = _cells(trips, features, label, split_by=[label])
-    return _fit(LogisticRegression(maxIter=40, tol=1e-5), cells, features, anchors=[0.0, 1.0])
+    return _fit(LogisticRegression(tol=1e-5), cells, features, anchors=[0.0, 1.0])
 
 
 def with_amount(trips: DataFrame, features: Features, model: PipelineModel, name: str) -> DataFrame:
@@ -93,14 +98,20 @@ def _fit(
 ) -> PipelineModel:
     rows = [(label, _ANCHOR_WEIGHT) for label in anchors]
     anchor = small_frame(cells.sparkSession, rows, schema_of(label=DOUBLE, weight=DOUBLE))
-    cells = checkpoint(cells.unionByName(anchor, allowMissingColumns=True))
+    cells = checkpoint(features.encode(cells.unionByName(anchor, allowMissingColumns=True)))
     (trip_count,) = cells.select(F.sum("weight")).first()
     estimator.setParams(
-        weightCol="weight", regParam=_PRIOR_TRIPS / trip_count, standardization=False
+        weightCol="weight",
+        regParam=_PRIOR_TRIPS / trip_count,
+        standardization=False,
+        maxIter=convergence.GIVE_UP_AFTER,
     )
-    hasher = FeatureHasher(
-        inputCols=[*features.categories, *features.numbers],
-        outputCol="features",
-        numFeatures=HASHED_FEATURES,
+    # One level per coefficient: their number follows the map and the clock, not the trips.
+    levels = sorted(level for (level,) in cells.select(F.explode("levels")).distinct().collect())
+    indicators = CountVectorizerModel.from_vocabulary(levels, "levels", "indicators")
+    assembler = VectorAssembler(inputCols=["indicators", *features.numbers], outputCol="features")
+    model = Pipeline(stages=[indicators, assembler, estimator]).fit(cells)
+    convergence.require_convergence(
+        type(estimator).__name__, model.stages[-1].summary.totalIterations
     )
-    return Pipeline(stages=[hasher, estimator]).fit(cells)
+    return model
