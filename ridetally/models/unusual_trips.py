@@ -2,12 +2,13 @@
 
 Each measure is compared, on a logarithmic scale, with what the ones before it lead one to expect:
 the distance with the route's usual one, the time with the distance, and fare and pay with both. A
-long, dear trip is therefore normal, while a short, dear one is not.
+long, dear trip is therefore normal, while a short, dear one is not. Where a measure is missing, the
+others are compared with what the remaining ones lead one to expect.
 """
 
 import math
 from functools import reduce
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 from operator import add, and_
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ridetally.functions.numbers import is_finite, is_positive_finite
+from ridetally.functions.numbers import clamp, is_positive_finite
 from ridetally.operators.cleaning import valid_trips
 from ridetally.operators.joins import broadcast_if_small
 from ridetally.operators.totals import sums
@@ -23,13 +24,24 @@ from ridetally.schemas import FARE, ROUTE
 from ridetally.workspace import stage
 
 MEASURES = {"distance": "trip_miles", "time": "trip_time", "fare": FARE, "pay": "driver_pay"}
-EXPLAINED_BY = {"time": ("distance",), "fare": ("distance", "time"), "pay": ("distance", "time")}
+EXPLAINED_BY = {
+    "distance": (),
+    "time": ("distance",),
+    "fare": ("distance", "time"),
+    "pay": ("distance", "time"),
+}
 
 # A route needs this many trips before it has a usual distance.
 MIN_ROUTE_TRIPS = 3
+# A missing measure counts as this many standard deviations.
+MISSING_DEVIATION = 3.0
+# An unseen route is given as the reason unless some measure deviates by more than this.
+NOTABLE_DEVIATION = 2.0
 
 # Zero and negative values have no logarithm and are scored as this small amount.
 _LEAST_VALUE = 0.01
+# Infinity is scored as this absurd amount.
+_GREATEST_VALUE = 1e12
 # Deviations of less than about a percent are never alarming, however uniform the data.
 _LEAST_SPREAD = 0.01
 _CONSTANT = "one"
@@ -43,9 +55,11 @@ class Line(NamedTuple):
 
 
 class NormalTrips(NamedTuple):
+    """``lines`` has a regression for each subset of a measure's explanations, the fullest first."""
+
     usual_distances: DataFrame
     distance_spread: float
-    lines: dict[str, Line]
+    lines: dict[str, list[Line]]
 
 
 def learn_normal_trips(trips: DataFrame) -> NormalTrips:
@@ -66,36 +80,43 @@ def learn_normal_trips(trips: DataFrame) -> NormalTrips:
     moments = routes.select(*sums(*products), within_routes.alias("variance")).fillna(0).first()
 
     usual = routes.where(count >= MIN_ROUTE_TRIPS).select(*ROUTE, (total / count).alias("usual"))
-    lines = {name: _fit_line(moments, name, others) for name, others in EXPLAINED_BY.items()}
+    lines = {
+        name: [
+            _fit_line(moments, name, present)
+            for size in range(len(others), -1, -1)
+            for present in combinations(others, size)
+        ]
+        for name, others in EXPLAINED_BY.items()
+    }
     return NormalTrips(usual, _spread(moments.variance), lines)
 
 
 def score_trips(trips: DataFrame, normal: NormalTrips) -> DataFrame:
     """Add a ``<measure>_z`` per measure, their length as ``score``, and the worst as ``reason``.
 
-    Every row is scored, valid or not. A deviation is null where a value it needs is missing, and
-    then adds nothing to the score.
+    Every row is scored, valid or not. A null or NaN measure has a null deviation, but adds
+    :data:`MISSING_DEVIATION` to the score and can be the reason. On a route without a usual
+    distance, the distance is compared with that of all trips.
     """
-    logs = {_CONSTANT: F.lit(1.0)} | {name: _log(column) for name, column in MEASURES.items()}
-    deviations = {"distance_z": (logs["distance"] - F.col("usual")) / normal.distance_spread}
-    for name, line in normal.lines.items():
-        expected = reduce(add, (logs[term] * weight for term, weight in line.weights.items()))
-        deviations[f"{name}_z"] = (logs[name] - expected) / line.spread
-
-    squares = (F.zeroifnull(F.col(z) * F.col(z)) for z in deviations)
-    worst = F.greatest(*map(F.abs, deviations))
-    reasons = [
-        F.when(F.col(f"{name}_z") == sign * worst, f"{name}_{side}")
-        for name in MEASURES
-        for side, sign in (("high", 1), ("low", -1))
-    ]
+    logs = {f"log_{name}": _log(column) for name, column in MEASURES.items()}
+    choices = {name: [_deviation(name, line) for line in normal.lines[name]] for name in MEASURES}
+    choices["distance"].insert(0, (F.col("log_distance") - F.col("usual")) / normal.distance_spread)
+    deviations = {f"{name}_z": F.coalesce(*choices[name]) for name in MEASURES}
+
+    sizes = [F.coalesce(F.abs(z), F.lit(MISSING_DEVIATION)) for z in deviations]
+    worst = F.greatest(*sizes)
+    reasons = [F.when(F.isnull("usual") & (worst <= NOTABLE_DEVIATION), "unseen_route")]
+    for name, z, size in zip(MEASURES, map(F.col, deviations), sizes):
+        side = F.when(z.isNull(), "missing").when(z < 0, "low").otherwise("high")
+        reasons.append(F.when(size == worst, F.concat(F.lit(f"{name}_"), side)))
     return (
         trips.join(broadcast_if_small(normal.usual_distances), list(ROUTE), "left")
+        .withColumns({f"log_{_CONSTANT}": F.lit(1.0), **logs})
         .withColumns(deviations)
         .select(
             *trips.columns,
             *deviations,
-            F.sqrt(reduce(add, squares)).alias("score"),
+            F.sqrt(reduce(add, (size * size for size in sizes))).alias("score"),
             F.coalesce(*reasons).alias("reason"),
         )
     )
@@ -103,7 +124,14 @@ def score_trips(trips: DataFrame, normal: NormalTrips) -> DataFrame:
 
 def _log(column: str) -> Column:
     value = F.col(column).cast("double")
-    return F.when(is_finite(value), F.log(F.greatest(value, F.lit(_LEAST_VALUE))))
+    is_known = value.isNotNull() & ~F.isnan(value)
+    return F.when(is_known, F.log(clamp(value, _LEAST_VALUE, _GREATEST_VALUE)))
+
+
+def _deviation(measure: str, line: Line) -> Column:
+    """Null if the measure or one that the line needs is missing."""
+    expected = reduce(add, (F.col(f"log_{term}") * weight for term, weight in line.weights.items()))
+    return (F.col(f"log_{measure}") - expected) / line.spread
 
 
 def _product(a: str, b: str) -> str:
