@@ -4,6 +4,8 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyarrow.parquet import FileMetaData
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from ridetally.schemas import (
     schema_of,
 )
 from ridetally.sources import filesystem
-from ridetally.sources.frames import FILE_LISTING, small_frame
+from ridetally.sources.frames import small_frame
 from ridetally.sources.trips import TRIP_FILE_PATTERN, NoTripFilesError
 from ridetally.workspace import stage
 
@@ -44,14 +46,16 @@ def profile_files(spark: SparkSession, folder: str, pattern: str = TRIP_FILE_PAT
 
     Only footers are read. A declared column that a file lacks has a null type, which matters
     because readers see such a column as all null. A column has ``drifted`` if its type differs from
-    the one in the latest month's file. A damaged file has null counts.
+    the one in the latest month's file. A month stored as a folder counts as one file. A damaged
+    file has null counts.
     """
     if not filesystem.exists(spark, folder):
         raise NoTripFilesError(f"No trip files at {folder}: the path does not exist")
-    files = filesystem.list_files(spark, folder, pattern)
-    names = [file.file_name for file in files]
+    paths = filesystem.list_paths(spark, folder, pattern)
+    names = [filesystem.split(path)[1] for path in paths]
+    files = small_frame(spark, zip(names, paths), schema_of(file_name=STRING, path=STRING))
     latest = max(names, key=lambda name: (re.findall(MONTH_PATTERN, name), name), default=None)
-    columns = for_each_file(small_frame(spark, files, FILE_LISTING), _columns_of, _FILE_COLUMNS)
+    columns = for_each_file(files, _columns_of, _FILE_COLUMNS)
     stored_type = F.col("data_type")
     in_latest = F.when(F.col("file_name") == latest, stored_type)
     latest_type = F.max(in_latest).over(Window.partitionBy("column_name"))
@@ -93,17 +97,28 @@ def preview_months(trips: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 def _columns_of(file: dict) -> Iterator[dict]:
     types = dict.fromkeys(TRIP_COLUMNS)
     try:
-        footer = read_footer(*locate(file["path"]))
+        footers = _footers(file["path"])
     except DamagedFileError:
         shape = {}
     else:
-        stored = footer.schema.to_arrow_schema()
-        shape = {"row_count": footer.num_rows, "column_count": len(stored)}
-        types |= {field.name.lower(): _type_name(field.type) for field in stored}
+        fields = [field for footer in footers for field in footer.schema.to_arrow_schema()]
+        stored = {field.name.lower(): _type_name(field.type) for field in fields}
+        shape = {"row_count": sum(part.num_rows for part in footers), "column_count": len(stored)}
+        types |= stored
     for name, data_type in types.items():
         yield {**file, **shape, "column_name": name, "data_type": data_type}
 
 
+def _footers(uri: str) -> list[FileMetaData]:
+    """The footer of a file, or those of the data files in a folder."""
+    store, path = locate(uri)
+    if store.get_file_info(path).is_file:
+        return [read_footer(store, path)]
+    below = store.get_file_info(FileSelector(path, recursive=True))
+    files = sorted(entry.path for entry in below if entry.is_file)
+    return [read_footer(store, file) for file in files if not re.search("/[._]", file[len(path) :])]
+
+
 def _type_name(kind: pa.DataType) -> str:
     if pa.types.is_timestamp(kind):
         return "timestamp"

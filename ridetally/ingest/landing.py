@@ -75,10 +75,12 @@ def land_months(
 
 
 def ensure_lookup(spark: SparkSession, url: str, path: str) -> None:
-    """Fetch the lookup to ``path`` if nothing is there. An error page is never saved."""
-    if not filesystem.exists(spark, path):
-        folder, file_name = filesystem.split(path)
-        land_files(expected_lookup(spark, url, file_name), folder, max_connections=1)
+    """Fetch the lookup to ``path`` if it is missing or cut off. An error page is never saved.
+
+    A lookup that is there stays if the source is away or does not tell its size.
+    """
+    folder, file_name = filesystem.split(path)
+    land_files(expected_lookup(spark, url, file_name), folder, max_connections=1)
 
 
 def land_and_report(

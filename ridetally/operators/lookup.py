@@ -34,14 +34,20 @@ TRIP_LABELS = (*PICKUP.labels, *DROPOFF.labels)
 ENRICHED_TRIPS = schema_of(TRIPS, **dict.fromkeys(TRIP_LABELS, STRING))
 
 
+def further_columns(zones: DataFrame) -> tuple[str, ...]:
+    """What the lookup says of a location besides its two labels, such as ``zone_note``."""
+    return tuple(name for name in zones.columns if name not in ("line_no", "locationid", *LABELS))
+
+
 def tokens_as_null(zones: DataFrame) -> DataFrame:
     """Read ``N/A``, ``NULL`` and the other missing-value tokens as null rather than as text."""
-    return zones.withColumns({name: null_if_token(F.col(name)) for name in LOOKUP_TEXTS})
+    texts = (*LABELS, *further_columns(zones))
+    return zones.withColumns({name: null_if_token(F.col(name)) for name in texts})
 
 
 def clean_lookup(zones: DataFrame, required: Sequence[str] = LABELS) -> DataFrame:
     """One row per location: the earliest of its lines that has all ``required`` columns."""
-    earliest = F.min(F.struct("line_no", *LOOKUP_TEXTS))
+    earliest = F.min(F.struct("line_no", *LABELS, *further_columns(zones)))
     return (
         drop_missing(zones, ["locationid", *required])
         .groupBy("locationid")

@@ -89,7 +89,15 @@ def write_report(
     The totals are complete before either table is touched, so a failed scan leaves the previous
     report in place.
     """
-    totals = checkpoint(report.zone_totals(pickups, zones, rules))
+    rules = rules.for_lookup(zones)
+    return publish_totals(report.zone_totals(pickups, zones, rules), folder, rules, k)
+
+
+def publish_totals(
+    totals: DataFrame, folder: str, rules: ReportRules = DEFAULT, k: int = report.TOP_ZONES
+) -> Report:
+    """Replace both tables in ``folder`` from totals that already carry their labels."""
+    totals = checkpoint(totals)
     summary = report.summarise_boroughs(totals, rules)
     ranking = report.rank_zones(totals, rules, k)
     summary_path, ranking_path = report_paths(folder, rules)

@@ -28,6 +28,7 @@ def top_zones(
     trips: DataFrame, zones: DataFrame, rules: ReportRules = DEFAULT, k: int = TOP_ZONES
 ) -> DataFrame:
     """Each borough's ``k`` busiest pickup zones, ties included, by borough and rank."""
+    rules = rules.for_lookup(zones)
     totals = zone_totals(pickup_totals(trips, zones, rules), zones, rules)
     return rank_zones(totals, rules, k).orderBy(*ranking_order(rules))
 
@@ -55,16 +56,17 @@ def with_dropoff_lines(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def label_pickups(pickups: DataFrame, zones: DataFrame, rules: ReportRules = DEFAULT) -> DataFrame:
     """Label per-id totals as the rules say, dropping those without a borough if they say so."""
+    rules = rules.for_lookup(zones)
     lookup = tokens_as_null(zones) if rules.tokens_are_null else zones
     if not rules.joins_raw_lookup:
         lookup = clean_lookup(lookup, rules.required)
-    labelled = add_labels(pickups, lookup, PICKUP, extra=["zone_note"])
+    labelled = add_labels(pickups, lookup, PICKUP, extra=rules.further)
     return labelled if rules.keep_unlabelled else drop_missing(labelled, [PICKUP.borough])
 
 
 def zone_totals(pickups: DataFrame, zones: DataFrame, rules: ReportRules = DEFAULT) -> DataFrame:
     """Totals at the grain of the ranking: at most a row per lookup line, and a null group."""
-    return merge_totals(label_pickups(pickups, zones, rules), rules.ranking_keys)
+    return merge_totals(label_pickups(pickups, zones, rules), rules.for_lookup(zones).ranking_keys)
 
 
 def summarise_boroughs(totals: DataFrame, rules: ReportRules = DEFAULT) -> DataFrame:

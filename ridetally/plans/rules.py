@@ -5,12 +5,12 @@ exactly once whatever the lookup holds.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from ridetally.functions.numbers import round_half_even, round_half_up
-from ridetally.operators.lookup import LABELS, LOOKUP_TEXTS, PICKUP
+from ridetally.operators.lookup import LABELS, LOOKUP_TEXTS, PICKUP, further_columns
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,7 @@ class ReportRules:
         rounding: Takes the mean fare to two places.
         single_file: Whether each table is written as one data file.
         suffix: Added to the table names, to keep them apart from those of other rules.
+        further: The lookup's columns besides id and labels, which a ranking of locations shows.
     """
 
     name: str
@@ -38,6 +39,14 @@ class ReportRules:
     rounding: Callable[[Column], Column] = round_half_up
     single_file: bool = True
     suffix: str = ""
+    further: tuple[str, ...] = ("zone_note",)
+
+    def for_lookup(self, zones: DataFrame) -> "ReportRules":
+        """These rules for the columns that a lookup has. Rules that require all still require all."""
+        further = further_columns(zones)
+        requires_all = self.further and self.required == (*LABELS, *self.further)
+        required = (*LABELS, *further) if requires_all else self.required
+        return replace(self, further=further, required=required)
 
     @property
     def joins_raw_lookup(self) -> bool:
@@ -47,7 +56,7 @@ class ReportRules:
     def ranking_keys(self) -> tuple[str, ...]:
         """The columns that identify a row of the ranking."""
         if self.rank_locations:
-            return PICKUP.borough, PICKUP.location, PICKUP.zone, "zone_note"
+            return PICKUP.borough, PICKUP.location, PICKUP.zone, *self.further
         return PICKUP.labels
 
 

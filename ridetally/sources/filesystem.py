@@ -71,6 +71,13 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[Fil
     return sorted(entries)
 
 
+def list_paths(spark: SparkSession, folder: str, pattern: str) -> dict[str, bool]:
+    """The files and folders in ``folder`` whose names match, each with whether it is a file."""
+    paths = {status.getPath().toString(): status for status in _statuses(spark, folder)}
+    matching = sorted(path for path in paths if fnmatchcase(split(path)[1], pattern))
+    return {path: paths[path].isFile() for path in matching}
+
+
 def _statuses(spark: SparkSession, folder: str) -> list:
     filesystem, located = locate(spark, folder)
     return list(filesystem.listStatus(located)) if filesystem.exists(located) else []

@@ -1,20 +1,23 @@
 """Reading trips, from monthly files or from a table, at once or as they arrive.
 
 The schema is always declared. Inference would take one file's footer for all files, and merging
-footers fails when an id is 32 bits wide in one month and 64 in the next.
+footers fails when an id is 32 bits wide in one month and 64 in the next. Columns beyond the
+declared ones are looked up, month by month, only when they are asked for.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fnmatch import fnmatchcase
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetally.functions.times import MONTH_PATTERN
-from ridetally.schemas import MONTH, TRIP_COLUMNS, TRIP_FILE, TRIPS
+from ridetally.schemas import MONTH, TRIP_FILE, TRIPS, schema_of
 from ridetally.sources import filesystem
+from ridetally.sources.frames import small_frame
 
 # The publisher names each monthly file <prefix>YYYY-MM<suffix>.
 TRIP_FILE_PREFIX = "fhvhv_tripdata_"
@@ -34,22 +37,45 @@ def read_trips(
     spark: SparkSession,
     source: str | Sequence[str],
     pattern: str = TRIP_FILE_PATTERN,
-    columns: Sequence[str] = tuple(TRIPS.names),
+    columns: Sequence[str] | None = tuple(TRIPS.names),
 ) -> DataFrame:
-    """Read ``columns`` of all trips in ``source`` as one table.
+    """Read ``columns`` of all trips in ``source`` as one table; with ``None``, all that are stored.
 
-    ``source`` is a folder whose files matching ``pattern`` are read, a list of monthly files, or a
-    table: a file or dataset named ``*.parquet`` that has a ``source_month`` column. For monthly
-    files that column is taken from the file's name. A column that a file lacks is read as null.
+    ``source`` is a folder whose months matching ``pattern`` are read, a list of months, or a table:
+    a file or dataset named ``*.parquet`` that has a ``source_month`` column. A month is one file or
+    a folder of files, and its name gives that column. A column that a month lacks is read as null.
     """
+    wants_further = columns is None or not {name.lower() for name in columns} <= set(TRIPS.names)
     if isinstance(source, str) and _is_table(source) and filesystem.exists(spark, source):
-        return spark.read.schema(TRIPS).parquet(source).select(*columns)
-    files = _monthly_files(spark, source, pattern)
-    rows = spark.read.schema(TRIP_FILE).parquet(*files)
-    if MONTH in columns:
-        regular = all(re.fullmatch(TRIP_FILE_REGEX, filesystem.split(file)[1]) for file in files)
-        rows = _with_month_of_file(rows, regular)
-    return rows.select(*columns)
+        parts = (filesystem.list_paths(spark, source, "*=*") or [source]) if wants_further else []
+        rows = spark.read.schema(schema_of(TRIPS, _further_columns(spark, parts))).parquet(source)
+    else:
+        months = list_months(spark, source, pattern)
+        schema = schema_of(TRIP_FILE, _further_columns(spark, months if wants_further else []))
+        rows = spark.read.schema(schema).parquet(*months, recursiveFileLookup=True)
+        if columns is None or MONTH in columns:
+            rows = _with_month(rows, _month_from_path(months))
+    return rows if columns is None else rows.select(*columns)
+
+
+def list_months(
+    spark: SparkSession, source: str | Sequence[str], pattern: str = TRIP_FILE_PATTERN
+) -> dict[str, bool]:
+    """The path of each month in a folder or a list, with whether it is a single file."""
+    if isinstance(source, str):
+        months = filesystem.list_paths(spark, source, pattern)
+    else:
+        months = {
+            filesystem.qualify(spark, path): filesystem.is_file(spark, path) for path in source
+        }
+    if not months:
+        raise NoTripFilesError(f"No trip files match {pattern} in {source}")
+    return months
+
+
+def month_in_name(path: str) -> str | None:
+    found = re.search(MONTH_PATTERN, filesystem.split(path)[1])
+    return found and found[0]
 
 
 def stream_trips(
@@ -62,8 +88,8 @@ def stream_trips(
     if _is_table(source):
         return stream_table(spark, source, TRIPS, batch_bytes)
     reader = spark.readStream.schema(TRIP_FILE).option("maxBytesPerTrigger", batch_bytes)
-    rows = reader.parquet(filesystem.join(source, pattern))
-    return _with_month_of_file(rows, regular_names=False)
+    rows = reader.parquet(filesystem.join(source, pattern), recursiveFileLookup=True)
+    return _with_month(rows, _month_of_name_in(filesystem.qualify(spark, source)))
 
 
 def stream_table(
@@ -82,23 +108,45 @@ def _is_table(source: str) -> bool:
     return name.endswith(PARQUET_SUFFIX) and not fnmatchcase(name, TRIP_FILE_PATTERN)
 
 
-def _monthly_files(spark: SparkSession, source: str | Sequence[str], pattern: str) -> list[str]:
-    if isinstance(source, str):
-        paths = [entry.path for entry in filesystem.list_files(spark, source, pattern)]
-    else:
-        paths = list(source)
-    if not paths:
-        raise NoTripFilesError(f"No trip files match {pattern} in {source}")
-    return paths
+def _further_columns(spark: SparkSession, paths: Iterable[str]) -> StructType:
+    """The undeclared columns of these months, in lower case and in types wide enough for all."""
+    shapes = [StructType()]
+    for path in paths:
+        stored = spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True).schema
+        types = {field.name.lower(): field.dataType for field in stored}
+        shape = schema_of(**{name: kind for name, kind in types.items() if name not in TRIPS.names})
+        if shape not in shapes:
+            shapes.append(shape)
+    if len(shapes) <= 2:
+        return shapes[-1]
+    frames = [small_frame(spark, [], shape) for shape in shapes[1:]]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).schema
 
 
-def _with_month_of_file(rows: DataFrame, regular_names: bool) -> DataFrame:
+def _month_from_path(months: dict[str, bool]) -> Column:
     """The month is worked out for every row, and cutting a name is cheaper than searching it."""
-    name = F.col("_metadata.file_name")
-    if regular_names:
-        month = F.substring(name, len(TRIP_FILE_PREFIX) + 1, len("YYYY-MM"))
-    else:
-        month = F.regexp_substr(name, F.lit(MONTH_PATTERN))
+    folders, names = zip(*map(filesystem.split, months))
+    only_files = all(months.values())
+    if all(re.fullmatch(TRIP_FILE_REGEX, name) for name in names):
+        if only_files:
+            return F.substring("_metadata.file_name", len(TRIP_FILE_PREFIX) + 1, len("YYYY-MM"))
+        rest = F.substring_index("_metadata.file_path", f"/{TRIP_FILE_PREFIX}", -1)
+        return F.substring(rest, 1, len("YYYY-MM"))
+    if only_files:
+        return F.regexp_substr("_metadata.file_name", F.lit(MONTH_PATTERN))
+    if len(set(folders)) > 1:
+        raise ValueError("Months that are folders with irregular names must lie side by side.")
+    return _month_of_name_in(folders[0])
+
+
+def _month_of_name_in(folder: str) -> Column:
+    """The month in the name of whichever file or folder directly in ``folder`` holds the row."""
+    depth = len(re.findall("[^/]+", folder))
+    below = f"^(?:[^/]+/+){{{depth}}}[^/]*?({MONTH_PATTERN})"
+    return F.nullif(F.regexp_extract("_metadata.file_path", below, 1), F.lit(""))
+
+
+def _with_month(rows: DataFrame, month: Column) -> DataFrame:
     # The filter is always true. If a query uses no field of the metadata at all, Spark fills in
     # every one of them, and numbering the rows slows the scan markedly.
-    return rows.where("_metadata.file_size >= 0").select(month.alias(MONTH), *TRIP_COLUMNS)
+    return rows.where("_metadata.file_size >= 0").select(month.alias(MONTH), "*")

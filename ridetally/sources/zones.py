@@ -1,6 +1,8 @@
 """Reading the zone lookup."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.schemas import LOOKUP_FILE, STRING, ZONES, schema_of
@@ -14,34 +16,60 @@ LOOKUP_HEADER = tuple(LOOKUP_FILE.names)
 REQUIRED_HEADER = LOOKUP_HEADER[:-1]
 
 _FIRST_DATA_LINE = 2
+*_KEY_COLUMNS, _NOTE = ZONES.names
+# The report's own columns, whose names a further column of the lookup must not take.
+_REPORT_COLUMNS = (
+    "pulocationid pickup_borough pickup_zone trip_count fare_sum avg_fare rank result".split()
+)
 
 
 class NotALookupError(ValueError):
     """A file that should be the lookup is something else, such as a saved error page."""
 
 
-def read_zones(spark: SparkSession, path: str) -> DataFrame:
+def read_zones(spark: SparkSession, path: str, first_is_note: bool = True) -> DataFrame:
     """The uncleaned lookup, from a table named ``*.parquet`` or else from CSV with a header.
 
     CSV fields are never trimmed. An empty field is null, as is an id that is no integer, while
     ``N/A`` stays text. ``line_no`` keeps the file's order, which decides between the lines of a
-    repeated id.
+    repeated id. All further columns are kept, the first as ``zone_note`` if ``first_is_note``.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No zone lookup at {path}")
     if path.rstrip("/").endswith(PARQUET_SUFFIX):
         return spark.read.schema(ZONES).parquet(path)
-    # A multi-line file is never split between tasks, so its generated ids are consecutive.
-    reader = spark.read.options(header=True, multiLine=True, escape='"')
-    header = reader.csv(path).columns
+    header = _csv_reader(spark).csv(path).columns
     if not set(header).issuperset(REQUIRED_HEADER):
         raise NotALookupError(f"{path} lacks one of the columns {', '.join(REQUIRED_HEADER)}")
+    further = _further_names(header, first_is_note)
+    names = dict(zip(REQUIRED_HEADER, _KEY_COLUMNS[1:])) | further
     declared = {field.name: field.dataType for field in LOOKUP_FILE}
-    schema = schema_of(**{name: declared.get(name, STRING) for name in header})
-    notes = [F.col(f"`{name}`") for name in header if name not in REQUIRED_HEADER]
-    lines = reader.csv(path, schema).select(
-        F.monotonically_increasing_id() + _FIRST_DATA_LINE,
-        *REQUIRED_HEADER,
-        notes[0] if notes else F.lit(None).cast(STRING),
-    )
-    return lines.toDF(*ZONES.names)
+    schema = schema_of(**{title: declared.get(title, STRING) for title in header})
+    lines = _csv_reader(spark).csv(path, schema).toDF(*map(names.get, header))
+    # A multi-line file is never split between tasks, so its generated ids are consecutive.
+    lines = lines.withColumn("line_no", F.monotonically_increasing_id() + _FIRST_DATA_LINE)
+    no_note = [F.lit(None).cast(STRING).alias(_NOTE)] if first_is_note and not further else []
+    return lines.select(*_KEY_COLUMNS, *further.values(), *no_note)
+
+
+def further_titles(spark: SparkSession, path: str) -> list[str]:
+    """The lookup's further columns, in order and as its header spells them."""
+    if path.rstrip("/").endswith(PARQUET_SUFFIX):
+        return [_NOTE]
+    return list(_further_names(_csv_reader(spark).csv(path).columns, first_is_note=False))
+
+
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(header=True, multiLine=True, escape='"')
+
+
+def _further_names(header: list[str], first_is_note: bool) -> dict[str, str]:
+    """A plain column name for each further title, with underscores added until it is unique."""
+    names: dict[str, str] = {}
+    for title in header:
+        if title not in REQUIRED_HEADER:
+            name = _NOTE if first_is_note and not names else re.sub(r"\W", "_", title.lower())
+            while name in (*_KEY_COLUMNS, *_REPORT_COLUMNS, *names.values()):
+                name += "_"
+            names[title] = name
+    return names
