@@ -15,6 +15,8 @@ from ridetally.schemas import MONTH, TRIP_UPDATES
 from ridetally.sources import filesystem
 from ridetally.sources.sinks import PartitionedTable
 
+_FIRST_LOAD_MARKER = "_FIRST_LOAD_"
+
 
 def trip_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The table is named so that ``folder`` can serve as the data folder of other queries."""
@@ -22,8 +24,19 @@ def trip_table(spark: SparkSession, folder: str) -> PartitionedTable:
 
 
 def store_first_load(trips: DataFrame, folder: str) -> None:
-    """Store ``trips`` as the first edition of their months, unless that has been done."""
-    trip_table(trips.sparkSession, folder).load_once(as_first_edition(trips))
+    """Store ``trips`` as the first edition of their months, unless that has been done.
+
+    Their months are recorded too, so that any later merge can tell what it replaces from what it
+    adds.
+    """
+    spark, table = trips.sparkSession, trip_table(trips.sparkSession, folder)
+    table.load_once(as_first_edition(trips))
+    recorded = filesystem.join(table.path, f"{_FIRST_LOAD_MARKER}RECORDED")
+    if not filesystem.exists(spark, recorded):
+        for partition in filesystem.list_paths(spark, table.path, f"{MONTH}=*"):
+            marker = _FIRST_LOAD_MARKER + partition.rpartition("=")[2]
+            filesystem.touch(spark, filesystem.join(table.path, marker))
+        filesystem.touch(spark, recorded)
 
 
 def merge_updates(updates: DataFrame, folder: str) -> DataFrame:
@@ -31,7 +44,8 @@ def merge_updates(updates: DataFrame, folder: str) -> DataFrame:
 
     Nothing is shuffled and other months' files stay as they are. A month is rewritten from the
     delivery alone, so running again, after a stop or not, neither loses nor doubles a row.
-    ``action`` tells whether this run ``kept``, ``replaced`` or ``added`` the month.
+    ``action`` tells whether the delivery ``replaced`` a month of the first load or ``added`` a new
+    one, or whether the month was ``kept``. It too is the same in every run.
     """
     table = trip_table(updates.sparkSession, folder)
     delivered = newest_editions(updates)
@@ -39,10 +53,12 @@ def merge_updates(updates: DataFrame, folder: str) -> DataFrame:
     applied = editions_to_apply(delivered, stored)
     table.replace_partitions(in_editions(updates, applied))
 
+    markers = set(filesystem.list_names(table.spark, table.path))
+    first_loaded = [name for name in applied if _FIRST_LOAD_MARKER + name in markers]
     month = F.col(MONTH)
     action = (
         F.when(~month.isin(list(applied)), "kept")
-        .when(month.isin(list(stored)), "replaced")
+        .when(month.isin(first_loaded), "replaced")
         .otherwise("added")
     )
     return (

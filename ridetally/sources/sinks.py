@@ -1,16 +1,20 @@
 """Writing Parquet tables in ways that can safely be repeated."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridetally.schemas import STRING, schema_of
 from ridetally.sources import filesystem
 from ridetally.sources.frames import small_frame
 
 _LOADED_MARKER = "_LOADED"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_table(
@@ -80,16 +84,28 @@ class PartitionedTable:
         """Make ``rows`` the only rows within ``scope``, a condition on the partition columns.
 
         Unlike :meth:`replace_partitions`, this also empties the partitions that get no new rows.
+        Those are the ones whose files the write leaves as they were, so no row is read to find
+        them.
         """
-        stale = self._partitions_of(self.read().where(scope))
+        before = self._files_by_partition()
         self.replace_partitions(rows)
-        if stale:
-            for partition in stale - self._partitions_of(rows):
+        after = self._files_by_partition() if before else {}
+        untouched = [values for values, files in after.items() if before.get(values) == files]
+        if untouched:
+            texts = schema_of(**dict.fromkeys(self.partition_by, STRING))
+            typed = [F.col(name).cast(self.schema[name].dataType) for name in self.partition_by]
+            partitions = small_frame(self.spark, untouched, texts).select(*typed)
+            for partition in partitions.where(scope).collect():
                 self._empty(partition)
 
-    def _partitions_of(self, rows: DataFrame) -> set[Row]:
-        """One entry per partition folder, however many rows there are."""
-        return set(rows.select(*self.partition_by).distinct().collect())
+    def _files_by_partition(self) -> dict[tuple[str | None, ...], set[str]]:
+        """From the listing alone: each partition's values, as text, and its data files."""
+        files = defaultdict(set)
+        for uri in self.read().inputFiles():
+            *folders, name = unquote(uri).split("/")[-len(self.partition_by) - 1 :]
+            texts = [unquote(folder.partition("=")[2]) for folder in folders]
+            files[tuple(None if text == _NULL_PARTITION else text for text in texts)].add(name)
+        return files
 
     def _empty(self, partition: Row) -> None:
         spec = ", ".join(f"{name} = :{name}" for name in self.partition_by)
