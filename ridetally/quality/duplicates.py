@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ridetally.operators.cleaning import valid_trips
 from ridetally.operators.identity import TRIP_HASH, with_trip_hash
-from ridetally.operators.joins import broadcast_if_small
 from ridetally.operators.lookup import PICKUP, with_pickup_labels
-from ridetally.operators.totals import fare_totals, sums
+from ridetally.operators.sieve import likely_matches
+from ridetally.operators.totals import fare_totals, merge_totals, sums
 from ridetally.schemas import FARE, MONTH, PICKUP_ID, TRIP_COLUMNS, TRIP_OUTLINE
 from ridetally.workspace import stage
 
@@ -15,40 +15,50 @@ from ridetally.workspace import stage
 def duplicate_trips(trips: DataFrame) -> DataFrame:
     """One row per repeated trip: its number of ``copies`` and the monthly files they are in.
 
-    Few trips repeat, so a first pass shuffles only hashes to find the suspects. Those alone are
-    then compared column by column, and the copies within a task are counted before the shuffle.
+    Few trips repeat, so a first pass shuffles only hashes to find the suspects. A sieve of fixed
+    size picks those out where they lie, and they alone are compared column by column.
     """
     hashed = with_trip_hash(trips)
     repeated = stage(hashed.groupBy(TRIP_HASH).count().where("count > 1").select(TRIP_HASH))
-    suspects = hashed.join(broadcast_if_small(repeated), TRIP_HASH, "left_semi")
-    return (
-        suspects.groupBy(MONTH, *TRIP_COLUMNS)
-        .count()
-        .groupBy(*TRIP_COLUMNS)
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("file_count"),
-            F.min(MONTH).alias("first_month"),
-            F.max(MONTH).alias("last_month"),
-        )
-        .where("copies > 1")
-        .select(*TRIP_OUTLINE, "copies", "file_count", "first_month", "last_month")
-    )
+    return _copies_among(likely_matches(hashed, repeated, TRIP_HASH))
 
 
 def overcount_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """How much of each borough's figures in the report is owed to second and later copies."""
-    valid = valid_trips(trips)
+    """How much of each borough's figures in the report is owed to second and later copies.
+
+    The pass that finds the repeated hashes also totals all trips.
+    """
+    hashed = with_trip_hash(valid_trips(trips))
+    if_repeated = F.when(F.col("trip_count") > 1, F.col(TRIP_HASH)).alias(TRIP_HASH)
+    by_hash = fare_totals(hashed, [TRIP_HASH, PICKUP_ID])
+    totals = stage(merge_totals(by_hash, [PICKUP_ID, if_repeated]))
     extra = F.col("copies") - 1
     surplus = (
-        duplicate_trips(valid)
+        _copies_among(likely_matches(hashed, totals.where(F.isnotnull(TRIP_HASH)), TRIP_HASH))
         .groupBy(PICKUP_ID)
         .agg(F.sum(extra).alias("extra_trips"), F.sum(extra * F.col(FARE)).alias("extra_fares"))
     )
-    both = fare_totals(valid, [PICKUP_ID]).unionByName(surplus, allowMissingColumns=True)
+    both = totals.drop(TRIP_HASH).unionByName(surplus, allowMissingColumns=True)
     return (
         with_pickup_labels(both.fillna(0), zones)
         .groupBy(PICKUP.borough)
         .agg(*sums("trip_count", "fare_sum", "extra_trips", "extra_fares"))
         .withColumn("extra_share", F.try_divide("extra_trips", "trip_count"))
     )
+
+
+def _copies_among(suspects: DataFrame) -> DataFrame:
+    """The copies within a task are counted before the shuffle."""
+    return (
+        suspects.groupBy(MONTH, *TRIP_COLUMNS)
+        .count()
+        .groupBy(*TRIP_COLUMNS)
+        .agg(
+            F.sum("count").alias("copies"),
+            F.count("*").alias("file_count"),
+            F.min(MONTH).alias("first_month"),
+            F.max(MONTH).alias("last_month"),
+        )
+        .where("copies > 1")
+        .select(*TRIP_OUTLINE, "copies", "file_count", "first_month", "last_month")
+    )

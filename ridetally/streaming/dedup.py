@@ -13,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ridetally.maintenance.pickup_months import PICKUP_MONTH, is_on_time, with_pickup_month
 from ridetally.operators.identity import TRIP_HASH, with_trip_hash
-from ridetally.operators.joins import broadcast_if_small, join_null_safe
+from ridetally.operators.joins import join_null_safe
+from ridetally.operators.sieve import flag_matches, likely_matches
 from ridetally.operators.totals import sums
 from ridetally.schemas import LONG, MONTH, STRING, TRIP_COLUMNS, TRIPS, schema_of
 from ridetally.sources import filesystem
@@ -69,18 +70,17 @@ def _suspects(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
 def _unseen(rows: DataFrame, suspects: DataFrame, earlier: DataFrame) -> DataFrame:
     """One copy of each trip in ``rows`` that ``earlier`` lacks, arranged for writing.
 
-    Most rows have a hash seen nowhere else and stay in the task that read them. Suspects are
-    compared column by column. The few rows outside their file's month go the same way, which
-    gathers them into files of a decent size.
+    Most rows have a hash seen nowhere else and stay in the task that read them, however many
+    suspects there are. Those are compared column by column. The few rows outside their file's
+    month go the same way, which gathers them into files of a decent size.
     """
-    flags = broadcast_if_small(suspects.select(TRIP_HASH, F.lit(False).alias("plain")).distinct())
-    marked = rows.join(flags, TRIP_HASH, "left")
-    is_plain = F.coalesce("plain", is_on_time())
+    marked = flag_matches(rows, suspects, TRIP_HASH, "suspect")
+    is_plain = ~F.col("suspect") & is_on_time()
 
-    # Grouping by the hash too would tie the groups to the join, whose hot keys then stay unsplit.
     copies = marked.where(~is_plain).groupBy(*TRIP_COLUMNS)
     doubtful = _with_signature(copies.agg(F.min(MONTH).alias(MONTH)))
     nearby = earlier.where(same_partitions(suspects.where("stored > 0"), PICKUP_MONTH))
-    lookalikes = nearby.join(flags, TRIP_HASH, "left_semi")
+    lookalikes = likely_matches(nearby, suspects, TRIP_HASH)
     cleared = join_null_safe(doubtful, lookalikes, [TRIP_HASH, *TRIP_COLUMNS], "left_anti")
-    return marked.where(is_plain).drop("plain").unionByName(cleared.hint("rebalance", PICKUP_MONTH))
+    plain = marked.where(is_plain).drop("suspect")
+    return plain.unionByName(cleared.hint("rebalance", PICKUP_MONTH))
