@@ -1,14 +1,21 @@
 """The maintenance jobs, run on a data folder. Give the same ``output`` again to carry on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.maintenance import (
+    compaction,
     editions,
+    evolving_table,
     incremental_report,
     pickup_months,
+    relabelling,
     trip_table,
     zone_changes,
 )
+from ridetally.operators.lookup import TRIP_LABELS, enrich_trips
+from ridetally.schemas import DROPOFF_TIME, FARE, MONTH, PICKUP_TIME, ROUTE
 from ridetally.sources.folder import DataFolder
 from ridetally.workspace import output_folder
 
@@ -67,3 +74,35 @@ def summary_as_of_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean fare under the labels in force at each pickup, rather than today's."""
     data = DataFolder(spark, data_dir)
     return zone_changes.summary_as_of_pickup(data.trips(), data.zones(), data.table("zone_changes"))
+
+
+def relabel_stored_trips(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Correct a stored table's labels after backdated zone changes, and list the trips affected."""
+    data = DataFolder(spark, data_dir)
+    table = relabelling.labelled_table(spark, output_folder(spark, output, "labelled-trips"))
+    zones = data.zones()
+    table.load_once(enrich_trips(data.trips(), zones))
+    relabelling.relabel_trips(table, zones, data.table("zone_changes"))
+    affected = relabelling.relabelled_trips(table, zones)
+    return affected.select(MONTH, PICKUP_TIME, DROPOFF_TIME, *ROUTE, FARE, *TRIP_LABELS)
+
+
+def load_evolving_months(
+    spark: SparkSession, data_dir: str, output: str | None = None, months: Sequence[str] = ()
+) -> DataFrame:
+    """Load months of a landing folder, with whatever columns they have, into one table."""
+    folder = output_folder(spark, output, "evolving-table")
+    return evolving_table.load_months(spark, data_dir, folder, months or None)
+
+
+def compact_pickup_months(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "distinct_trips",
+    limit_bytes: int = compaction.SMALL_FILE_BYTES,
+) -> DataFrame:
+    """Merge the small files of a table in the folder that is divided by pickup month and batch."""
+    stored = compaction.batched_table(spark, DataFolder(spark, data_dir).table_path(table))
+    return compaction.compact_months(stored, limit_bytes)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridetally.operators.cleaning import valid_trips
 from ridetally.operators.joins import broadcast_if_small
-from ridetally.operators.lookup import LABELS, PICKUP, clean_lookup
+from ridetally.operators.lookup import LABELS, PICKUP, Role, clean_lookup
 from ridetally.operators.totals import fare_totals, with_mean_fare
 from ridetally.schemas import PICKUP_ID, PICKUP_TIME, ZONE_CHANGES
 from ridetally.sources import filesystem
@@ -50,21 +50,28 @@ def label_history(zones: DataFrame, changes: DataFrame) -> DataFrame:
     return periods.where("(valid_from = valid_to) IS NOT TRUE")
 
 
-def label_as_of_pickup(trips: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the pickup labels in force at each pickup; the original ones if its time is unknown."""
-    time, start, end = F.col(PICKUP_TIME), F.col("valid_from"), F.col("valid_to")
+def with_period(trips: DataFrame, history: DataFrame, location: str, at: str) -> DataFrame:
+    """Join the period of a location that holds ``at`` a time; the first if that is null."""
+    time, start, end = F.col(at), F.col("valid_from"), F.col("valid_to")
     in_force = (
-        (F.col(PICKUP_ID) == F.col("locationid"))
+        (F.col(location) == F.col("locationid"))
         & (start.isNull() | (start <= time))
         & (end.isNull() | time.isNull() | (time < end))
     )
-    labelled = trips.join(broadcast_if_small(history), in_force, "left")
-    return labelled.select(*trips.columns, *LABELS).toDF(*trips.columns, *PICKUP.labels)
+    return trips.join(broadcast_if_small(history), in_force, "left")
+
+
+def label_as_of(
+    trips: DataFrame, history: DataFrame, role: Role = PICKUP, at: str = PICKUP_TIME
+) -> DataFrame:
+    """Add the labels of one trip end in force ``at`` a time; the original ones if that is null."""
+    labelled = with_period(trips, history, role.location, at)
+    return labelled.select(*trips.columns, *LABELS).toDF(*trips.columns, *role.labels)
 
 
 def summary_as_of_pickup(trips: DataFrame, zones: DataFrame, changes: DataFrame) -> DataFrame:
     """Valid trips and mean fare per borough and zone, as those were named at the time."""
-    labelled = label_as_of_pickup(valid_trips(trips), label_history(zones, changes))
+    labelled = label_as_of(valid_trips(trips), label_history(zones, changes))
     return with_mean_fare(fare_totals(labelled, PICKUP.labels))
 
 

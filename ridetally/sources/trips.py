@@ -112,6 +112,8 @@ def _further_columns(spark: SparkSession, paths: Iterable[str]) -> StructType:
     """The undeclared columns of these months, in lower case and in types wide enough for all."""
     shapes = [StructType()]
     for path in paths:
+        if not spark.read.schema(TRIPS).parquet(path, recursiveFileLookup=True).inputFiles():
+            continue
         stored = spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True).schema
         types = {field.name.lower(): field.dataType for field in stored}
         shape = schema_of(**{name: kind for name, kind in types.items() if name not in TRIPS.names})

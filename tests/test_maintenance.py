@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ridetally.maintenance import (
     incremental_report,
@@ -40,8 +41,8 @@ LOOKUP = zone_lines((1, "North", "Alder", "x"), (2, "South", "Birch", "x"))
     ],
 )
 def test_a_second_run_changes_nothing(spark, awkward_dir, tmp_path, job):
-    first = rows_of(job(spark, awkward_dir, str(tmp_path)).drop("action"))
-    assert_rows(job(spark, awkward_dir, str(tmp_path)).drop("action"), first)
+    first = rows_of(job(spark, awkward_dir, str(tmp_path)))
+    assert_rows(job(spark, awkward_dir, str(tmp_path)), first)
 
 
 def test_a_merge_leaves_other_months_alone_and_completes_a_stopped_one(spark, tmp_path):
@@ -99,6 +100,21 @@ def test_reloading_a_file_withdraws_its_late_rows_and_no_others(spark, tmp_path)
     assert january.items() <= data_files(tmp_path).items()
 
 
+def test_a_reload_reads_its_trips_no_more_often_than_a_first_load(spark, tmp_path):
+    """One narrow pass, and the write with its branches for punctual and for late rows."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(month):
+        reads.add(1)
+        return month
+
+    month = F.udf(counted, "string").asNondeterministic()("source_month")
+    trips = frame(spark, [trip()]).withColumn("source_month", month)
+    for load in (1, 2):
+        pickup_months.load_files(trips, frame(spark, LOOKUP, ZONES), str(tmp_path))
+        assert reads.value == 3 * load
+
+
 def test_zone_changes_give_the_same_lookup_in_any_instalments(spark, awkward_dir, tmp_path):
     data, folder = DataFolder(spark, awkward_dir), str(tmp_path)
     changes = data.table("zone_changes")
