@@ -17,10 +17,11 @@ from ridetally.schemas import (
     ROUTE,
     TRIP_OUTLINE,
     TRIP_UPDATES,
+    ZONE_CHANGES,
 )
 from ridetally.sources.folder import DataFolder
 from ridetally.sources.trips import stream_table, stream_trips
-from ridetally.streaming import bursts, dedup, editions, enrich, hourly, report
+from ridetally.streaming import bursts, dated_report, dedup, editions, enrich, hourly, report
 from ridetally.streaming.runner import run_streams
 from ridetally.workspace import output_folder
 
@@ -35,6 +36,18 @@ def stream_trip_report(
     return report.current_report(spark, folder).stacked()
 
 
+def stream_report_as_of_pickup(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep the report current under the labels in force at each pickup, as those change."""
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, output, "dated-report-stream")
+    arrivals = stream_trips(spark, data.trips_path())
+    changes = stream_table(spark, data.table_path("zone_changes"), ZONE_CHANGES)
+    writer = dated_report.dated_report_stream(arrivals, changes, data.zones(), folder)
+    run_streams(writer, every=every)
+    return report.current_report(spark, folder).stacked()
+
+
 def stream_enrich_trips(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:

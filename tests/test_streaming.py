@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ridetally.schemas import TRIPS
+from ridetally.schemas import TRIPS, ZONE_CHANGES
 from ridetally.sources.sinks import PartitionedTable
 from ridetally.sources.trips import stream_trips
 from ridetally.streaming import bursts, dedup, enrich, queries
 from ridetally.streaming.runner import run_streams
 from tests.support import (
+    arrow_table,
     assert_matches_definition,
     assert_rows,
     data_files,
@@ -167,3 +168,32 @@ def test_a_running_stream_takes_up_new_files_until_it_is_stopped(spark, tmp_path
             running.stop()
 
     assert_rows(job.result().select("pulocationid"), [(1,), (2,)])
+
+
+def test_a_backdated_change_moves_counted_trips_even_across_a_stop(spark, tmp_path, monkeypatch):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    times = [None, *(datetime(2021, 1, day) for day in (1, 10, 20))]
+    write_month(data, "2021-01", [trip(pickup_datetime=moment) for moment in times])
+    (data / "taxi_zone_lookup.csv").write_text("LocationID,Borough,Zone\n1,West,Alder\n")
+    (data / "zone_changes.parquet").mkdir()
+
+    def change(number, day, borough):
+        row = (number, datetime(2021, 1, day), 1, borough, "Alder", False)
+        pq.write_table(arrow_table([row], ZONE_CHANGES), data / f"zone_changes.parquet/{number}")
+
+    def counts():
+        report = queries.stream_report_as_of_pickup(spark, str(data), output)
+        return dict(
+            report.where("result = 'summary'").select("pickup_borough", "trip_count").collect()
+        )
+
+    assert counts() == {"West": 4}
+    change(1, 10, "East")
+    assert counts() == {"West": 2, "East": 2}
+    change(2, 10, "North")
+    change(3, 15, "South")
+    write_month(data, "2021-02", [trip(pickup_datetime=datetime(2021, 1, 12))])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("ridetally.streaming.dated_report.publish_totals", None)
+        counts()
+    assert counts() == {"West": 2, "North": 2, "South": 1}
