@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetally.analytics import companies, demand, fares, places, service, trends
+from ridetally.analytics import companies, demand, fares, places, pooling, service, trends
 from ridetally.sources.folder import DataFolder
 
 
@@ -112,3 +112,10 @@ def revenue_and_driver_pay(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_ride_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests to share a ride, and matches, per operator and month."""
     return companies.shared_ride_rates(DataFolder(spark, data_dir).trips())
+
+
+def ride_pooling_potential(
+    spark: SparkSession, data_dir: str, gap_minutes: int = pooling.GAP_MINUTES
+) -> DataFrame:
+    """The journeys that pairing trips which start within minutes of each other would save."""
+    return pooling.pooling_potential(DataFolder(spark, data_dir).trips(), gap_minutes)

@@ -8,6 +8,7 @@ from ridetally.operators import lookup
 from ridetally.operators.cleaning import select_complete
 from ridetally.plans import report, rules
 from ridetally.plans.job import Layout, run_report
+from ridetally.plans.lookup_columns import summarise_lookup_columns
 from ridetally.plans.reconcile import compare_presets
 from ridetally.schemas import FARE, MONTH, ROUTE, TRIP_OUTLINE
 from ridetally.sources.folder import DataFolder
@@ -75,10 +76,20 @@ def filter_trips_by_expression(
     return select_complete(DataFolder(spark, data_dir).trips(columns), columns, condition)
 
 
+def summary_by_lookup_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Trips and mean fare by every further column that the lookup carries."""
+    return summarise_lookup_columns(spark, _layout(spark, data_dir, output))
+
+
 def _report(
     spark: SparkSession, data_dir: str, output: str | None, preset: rules.ReportRules
 ) -> DataFrame:
+    return run_report(spark, _layout(spark, data_dir, output), preset).stacked()
+
+
+def _layout(spark: SparkSession, data_dir: str, output: str | None) -> Layout:
     data = DataFolder(spark, data_dir)
     root = output_folder(spark, output, "report")
-    layout = Layout.under(root, trips=data.trips_path(), lookup=data.zones_path())
-    return run_report(spark, layout, preset).stacked()
+    return Layout.under(root, trips=data.trips_path(), lookup=data.zones_path())

@@ -42,7 +42,7 @@ class ReportRules:
     further: tuple[str, ...] = ("zone_note",)
 
     def for_lookup(self, zones: DataFrame) -> "ReportRules":
-        """These rules for the columns that a lookup has. Rules that require all still require all."""
+        """These rules for the columns that a lookup has. If they required all, they still do."""
         further = further_columns(zones)
         requires_all = self.further and self.required == (*LABELS, *self.further)
         required = (*LABELS, *further) if requires_all else self.required

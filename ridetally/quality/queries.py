@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetally.quality import anomalies, duplicates, file_checks, lookup_audit, quarantine
+from ridetally.quality import (
+    anomalies,
+    duplicates,
+    file_checks,
+    lookup_audit,
+    quarantine,
+    reconciliation,
+)
 from ridetally.sources.folder import DataFolder
+from ridetally.sources.trips import read_trips
 from ridetally.workspace import output_folder
 
 
@@ -72,3 +80,16 @@ def unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a borough's pickups doubled or halved, outages included."""
     data = DataFolder(spark, data_dir)
     return anomalies.unusual_demand_days(data.trips(), data.zones())
+
+
+def reconcile_landed_rows(
+    spark: SparkSession, data_dir: str, stored: str | None = None
+) -> DataFrame:
+    """Each landed month's rows against the publisher's count and against a stored table's."""
+    data = DataFolder(spark, data_dir)
+    if data.trips_path() == data_dir:
+        landed = reconciliation.landed_in_folder(spark, data_dir)
+    else:
+        landed = reconciliation.landed_in_tables(data.trips(), data.table("trip_updates"))
+    table = read_trips(spark, stored or data.trips_path())
+    return reconciliation.reconcile_rows(landed, data.table("published_counts"), table)

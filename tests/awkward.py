@@ -84,9 +84,20 @@ def tables() -> dict[str, list]:
         "lookup_downloads": _downloads(),
         "published_files": _listing(published=True),
         "landed_files": _listing(published=False),
+        "published_counts": _announcements(trips),
     }
 
 
+def _announcements(trips: list[dict]) -> list[tuple]:
+    """Batches sent twice, with counts that are right, wrong or missing, also for absent files."""
+    batches = []
+    for number, month in enumerate([*MONTHS, "2030-01"]):
+        rows = sum(row["source_month"] == month for row in trips)
+        batches += [(number, month, 1, rows)] * 2 + [(number, month, 1, (0, 1, None)[number % 3])]
+        batches += [(number, month, edition, 3) for edition in range(2, 2 + number % 4)]
+    return batches
+
+
 def _trip(chance: random.Random) -> dict:
     def mostly(usual, *others):
         return chance.choice(others) if chance.random() < 0.12 else usual
