@@ -60,7 +60,7 @@ def forecast_demand(
 
 
 def _calendar(trips: DataFrame, zones: DataFrame, cutoff: date, days_ahead: int) -> DataFrame:
-    """Each borough's trips on every ``day`` from its first trip on, zero included; 0 is the cutoff."""
+    """Each borough's trips on every ``day`` since its first, zero included. Day 0 is the cutoff."""
     day = F.date_diff(F.to_date(PICKUP_TIME), F.lit(cutoff))
     dated = drop_missing(valid_trips(trips), [PICKUP_TIME]).where(day < days_ahead)
     in_order = Window.partitionBy(PICKUP.borough).orderBy("busy_day")

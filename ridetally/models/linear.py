@@ -30,6 +30,7 @@ _PRIOR_TRIPS = 3.0
 # The weight of the featureless cells that keep a fit defined when there is nothing to learn from.
 _ANCHOR_WEIGHT = 1e-3
 _LOG_LIMIT = 700.0
+_TOLERANCE = 1e-7
 
 
 class Features(NamedTuple):
@@ -104,6 +105,7 @@ def _fit(
         weightCol="weight",
         regParam=_PRIOR_TRIPS / trip_count,
         standardization=False,
+        tol=_TOLERANCE,
         maxIter=convergence.GIVE_UP_AFTER,
     )
     # One level per coefficient: their number follows the map and the clock, not the trips.

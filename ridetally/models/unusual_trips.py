@@ -105,7 +105,11 @@ def score_trips(trips: DataFrame, normal: NormalTrips) -> DataFrame:
 
     sizes = [F.coalesce(F.abs(z), F.lit(MISSING_DEVIATION)) for z in deviations]
     worst = F.greatest(*sizes)
-    reasons = [F.when(F.isnull("usual") & (worst <= NOTABLE_DEVIATION), "unseen_route")]
+    # An infinite distance makes all else look too low, but it is the one to blame.
+    reasons = [
+        F.when(F.col(MEASURES["distance"]) == math.inf, "distance_high"),
+        F.when(F.isnull("usual") & (worst <= NOTABLE_DEVIATION), "unseen_route"),
+    ]
     for name, z, size in zip(MEASURES, map(F.col, deviations), sizes):
         side = F.when(z.isNull(), "missing").when(z < 0, "low").otherwise("high")
         reasons.append(F.when(size == worst, F.concat(F.lit(f"{name}_"), side)))

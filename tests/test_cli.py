@@ -53,3 +53,16 @@ def test_help_names_every_query(capsys):
         main(["--help"])
     shown = capsys.readouterr().out
     assert all(name in shown for name in named_queries())
+
+
+def test_a_model_needs_a_named_place_and_scores_from_there(tmp_path, capsys):
+    write_month(tmp_path, "2021-01", [trip(tips=1.0), trip(tips=0.0)])
+    root, model = str(tmp_path), str(tmp_path / "model")
+    with pytest.raises(SystemExit):
+        main(["predict_tipping", root])
+    assert "required: --output" in capsys.readouterr().err
+    score = ["score", root, "--predict", "tipping", "--model", model, "--save", f"{root}/scored"]
+    assert main(score) == 1
+    assert main(["predict_tipping", root, "--output", model]) == main(score) == 0
+    chances = pq.read_table(f"{root}/scored")["tip_probability"].to_pylist()
+    assert chances == pytest.approx([0.5, 0.5], abs=0.01)

@@ -218,3 +218,9 @@ def test_a_car_waits_from_zero_to_thirty_minutes_inclusive(spark, tmp_path):
     tours = {"early": 2, "at once": 1, "just in time": 1, "late": 2}
     result = queries.minimum_vehicle_tours(spark, write_tables(tmp_path, trips=trips))
     assert_rows(result, [(name, date(2021, 1, 5), 2, count) for name, count in tours.items()])
+
+
+def test_a_pair_whose_total_overflows_keeps_its_row(spark, tmp_path):
+    data_dir = write_tables(tmp_path, trips=[trip(n, n + 1, trip_time=2**62) for n in (1, 2)])
+    direct = [(n, n + 1, 2**62, 1, 2**62) for n in (1, 2)]
+    assert_rows(queries.quickest_location_paths(spark, data_dir), [*direct, (1, 3, None, 2, None)])

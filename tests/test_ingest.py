@@ -229,3 +229,10 @@ def test_profiles_show_drift_gaps_and_damage(spark, tmp_path):
     assert found["2021-05", "pickup_datetime"] == (1, 22, "timestamp", False)
     with pytest.raises(NoTripFilesError):
         inspection.profile_files(spark, str(tmp_path / "absent"))
+
+
+def test_a_cut_off_lookup_is_fetched_again(spark, source, target):
+    target.mkdir(parents=True, exist_ok=True)
+    (target / "zones.csv").write_bytes(LOOKUP[:-6])
+    landing.ensure_lookup(spark, str(source / LOOKUP_NAME), str(target / "zones.csv"))
+    assert contents(target) == {"zones.csv": LOOKUP}

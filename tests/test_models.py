@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from ridetally.models import queries, unusual_trips
+from ridetally.models import convergence, queries, unusual_trips
 from ridetally.models.predictors import DurationPredictor, FarePredictor, TipPredictor
 from ridetally.sources.folder import DataFolder
 from tests.support import assert_rows, frame, rows_of, select, trip, write_tables
@@ -260,3 +260,50 @@ def test_tampered_trips_stand_out_for_the_right_reason(spark, sample_dir):
         scored = unusual_trips.score_trips(tampered, normal).select("score", "reason").toPandas()
         assert (scored["score"] > genuine.quantile(0.97)).mean() > 0.95
         assert (scored["reason"] == reason).mean() > 0.95
+
+
+def test_broken_trips_stand_out_whatever_else_they_lack(spark, sample_dir):
+    trips = DataFolder(spark, sample_dir).trips()
+    normal = unusual_trips.learn_normal_trips(trips)
+    genuine = unusual_trips.score_trips(trips, normal).select("score").toPandas()["score"]
+    ordinary = trip(998, 999, 17.0, trip_miles=3.0, trip_time=900, driver_pay=13.0)
+    cases = [
+        ({"base_passenger_fare": 1e6, "trip_miles": None}, "fare_high"),
+        ({"base_passenger_fare": 1e6, "trip_time": None}, "fare_high"),
+        ({"base_passenger_fare": math.inf}, "fare_high"),
+        ({"trip_miles": math.inf}, "distance_high"),
+        ({"driver_pay": math.nan}, "pay_missing"),
+        ({}, "unseen_route"),
+    ]
+    altered = frame(spark, [ordinary | change for change, _ in cases])
+    scored = unusual_trips.score_trips(altered, normal).select("score", "reason").collect()
+    assert [row.reason for row in scored] == [reason for _, reason in cases]
+    assert all(genuine.quantile(0.97) < row.score < math.inf for row in scored[:4])
+
+
+def test_a_fit_ends_by_its_tolerance_or_fails(spark, sample_dir, monkeypatch):
+    predictor = TipPredictor()
+    trips = predictor.eligible(DataFolder(spark, sample_dir).trips())
+    losses = predictor.fit(trips).stages[-1].summary.objectiveHistory
+    assert len(losses) < convergence.GIVE_UP_AFTER and losses[-2] - losses[-1] < 1e-7
+    monkeypatch.setattr(convergence, "GIVE_UP_AFTER", 3)
+    with pytest.raises(convergence.NotConvergedError):
+        predictor.fit(trips)
+
+
+def test_no_two_origins_share_a_coefficient(spark):
+    facts = {"trip_miles": 2.0, "pickup_datetime": datetime(2021, 1, 4)}
+    trips = frame(spark, [trip(i, trip_time=300 + i % 7 * 200, **facts) for i in range(300)] * 300)
+    predictor = DurationPredictor()
+    scored = predictor.score(trips.distinct(), predictor.fit(trips))
+    assert scored.where("abs(predicted_seconds / trip_time - 1) > 0.05").count() == 0
+
+
+def test_weeks_long_past_still_move_the_forecast(spark, tmp_path):
+    def forecast(old_count):
+        days = [day for day in range(-84, 0) for _ in range(old_count if day < -28 else 2)]
+        trips = [trip(pickup_datetime=datetime(2022, 10, 1) + timedelta(day)) for day in days]
+        data_dir = write_tables(tmp_path / str(old_count), trips=trips)
+        return queries.forecast_borough_demand(spark, data_dir).agg(F.avg("forecast")).first()[0]
+
+    assert forecast(2) == pytest.approx(2) and 2.5 < forecast(8) < 5

@@ -1,6 +1,7 @@
 """The physical plans keep the properties that make the jobs scale."""
 
 import re
+from collections import Counter
 from contextlib import contextmanager
 
 import pyarrow.parquet as pq
@@ -9,13 +10,20 @@ from pyspark.sql import DataFrame
 
 from ridetally.catalog import named_queries
 from ridetally.maintenance.editions import in_editions
-from ridetally.operators import joins
+from ridetally.operators import joins, sieve
 from ridetally.plans import report, rules
 from ridetally.schemas import TRIPS
 from ridetally.sources.folder import DataFolder
 from ridetally.sources.trips import read_trips
 from tests import awkward
-from tests.support import arrow_table, assert_matches_definition, trip, write_month, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_definition,
+    data_files,
+    trip,
+    write_month,
+    write_tables,
+)
 
 QUERIES = named_queries()
 
@@ -121,7 +129,6 @@ def test_unused_trip_ends_are_not_read(spark, sample_dir):
         "enrich_trips",
         "fare_outliers",
         "fares_by_distance_band",
-        "find_duplicate_trips",
         "summary_as_of_pickup",
     ],
 )
@@ -142,6 +149,31 @@ def test_beyond_the_broadcast_limit_hot_keys_are_split(spark, hot_dir, monkeypat
     assert_matches_definition(result, name, hot_dir)
 
 
+@pytest.mark.parametrize("name", ["find_duplicate_trips", "duplicate_overcount_by_borough"])
+def test_suspects_beyond_the_broadcast_limit_are_found_without_a_shuffle(
+    spark, hot_dir, monkeypatch, name
+):
+    """Even a sieve that is far too small changes no result."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(sieve, "WORD_BITS", 1)
+    result = QUERIES[name](spark, hot_dir)
+    plan = executed_plan(result)
+    (scan,) = trip_scans(plan)
+    first_stage = plan[: plan.index(scan)].rpartition("Exchange")[2]
+    assert "BroadcastHashJoin" in first_stage and "HashAggregate" in first_stage
+    assert_matches_definition(result, name, hot_dir)
+
+
+def test_the_dedup_stream_writes_no_file_per_task_and_month(
+    spark, sample_dir, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        QUERIES["stream_dedup_trips"](spark, sample_dir, str(tmp_path))
+    files = Counter(path.parent for path in data_files(tmp_path / "distinct_trips.parquet"))
+    assert max(files.values()) <= 2
+
+
 def test_editions_are_chosen_in_the_scan(spark, sample_dir):
     updates = DataFolder(spark, sample_dir).table("trip_updates")
     plan = executed_plan(in_editions(updates, {"2021-03": 3}))
