@@ -25,6 +25,7 @@ from ridetally.llm.batches import decoded, list_array, map_text, tally, utf8
 from ridetally.llm.buckets import BLOCK_ROWS, Rows, compare_in_blocks, compare_in_tiles, pairs
 from ridetally.llm.corpus import text_hash, unused_name
 from ridetally.llm.words import hashed_words
+from ridetally.operators.bands import log_band
 from ridetally.operators.joins import broadcast_if_small
 from ridetally.workspace import stage
 
@@ -44,6 +45,7 @@ _LINE_FIELDS = (
 _PAIR_FIELDS = "doc_id long, line_no int, match_doc_id long, match_line_no int"
 # A candidate that uses at most this share of the allowed difference ends a line's quick search.
 _CLEARLY_NEAR = 0.6
+_BANDS_PER_DOUBLING = 8
 
 
 def remove_duplicate_lines(
@@ -206,9 +208,18 @@ def _best_leads(sets: DataFrame, similarity: Fraction, block_rows: int) -> DataF
 def _all_candidates(
     doubtful: DataFrame, sets: DataFrame, similarity: Fraction, block_rows: int
 ) -> DataFrame:
-    probes = _postings(doubtful)
-    probed = broadcast_if_small(probes.select("key").distinct())
-    entries = _postings(sets).join(probed, "key", "semi")
+    """Only postings with a word and a size that some doubtful line can use are shuffled again."""
+    probes, size = _postings(doubtful), F.col("size")
+    smallest = F.floor(size * float(similarity))
+    largest = F.ceil((size - F.col("position")) * float(1 + 1 / similarity)) - size
+    bands = F.sequence(_size_band(smallest), _size_band(largest))
+    wanted = probes.select("key", F.explode(bands).alias("band")).distinct()
+    entries = (
+        _postings(sets)
+        .withColumn("band", _size_band(size))
+        .join(broadcast_if_small(wanted), ["key", "band"], "semi")
+        .drop("band")
+    )
     rows = (
         probes.withColumn("is_probe", F.lit(True))
         .unionByName(entries.withColumn("is_probe", F.lit(False)))
@@ -219,6 +230,10 @@ def _all_candidates(
     return stage(candidates.distinct())
 
 
+def _size_band(size: Column) -> Column:
+    return log_band(size + 1, _BANDS_PER_DOUBLING)
+
+
 def _nearest_in_block(similarity: Fraction, rows: Rows) -> Iterator[Rows]:
     everyone = np.ones(len(rows["key"]), bool)
     nearest, least = np.arange(len(everyone)), np.full(len(everyone), np.inf)
