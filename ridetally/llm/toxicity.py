@@ -25,6 +25,10 @@ from ridetally.workspace import temporary_stage
 # A word's beginnings of these lengths stand for its inflections and compounds.
 STEM_LENGTHS = range(3, 8)
 COUNTED_OCCURRENCES = 3
+# Insults come in company, so a plain fit gives each only a part of the weight that it deserves. Each
+# example is therefore also shown in further copies that keep a random share of its features.
+THINNED_COPIES = 3
+KEPT_SHARE = 0.7
 
 # Terms and features are 32-bit hashes. The leading bits name the cell in which they are screened.
 _CELL_SHIFT = 11
@@ -81,7 +85,8 @@ def fit_toxicity_model(
     features, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     grades, rank = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     row = pc.list_parent_indices(lists).to_numpy()
-    weights, thresholds = fit_cumulative_link(SparseExamples(row, column, rank), penalty)
+    shown = _with_thinned_copies(SparseExamples(row, column, rank))
+    weights, thresholds = fit_cumulative_link(shown, penalty * (1 + THINNED_COPIES))
     grades = grades if len(grades) else np.zeros(1, np.int32)
     return ToxicityModel(features[weights > 0], weights[weights > 0], thresholds, grades)
 
@@ -97,6 +102,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumns({name: answer[name] for name in ("severity", "grade")})
 
 
+def _with_thinned_copies(examples: SparseExamples) -> SparseExamples:
+    row, column, rank = examples
+    kept = np.random.default_rng(0).random((1 + THINNED_COPIES, len(row))) < KEPT_SHARE
+    kept[0] = True
+    copy, entry = np.nonzero(kept)
+    return SparseExamples(copy * len(rank) + row[entry], column[entry], np.tile(rank, len(kept)))
+
+
 def _features(texts: Sequence[str], cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of text and feature in the marked ``cells``, by text."""
     text, term, count = _term_counts(texts, cells)
