@@ -6,19 +6,28 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from ridetally.llm.arrays import offsets_of, portions
 
+# Spark's default of 64 MiB is held several times over by each task, outside the JVM's heap.
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 PORTION_BYTES = 1 << 19
 _CELLS_PER_ROW = 1 << 14
 
 
 def utf8(text: Column | str) -> Column:
-    """The bytes of a text. Null counts as empty."""
+    """The bytes of a text, on their way to Python. Null counts as empty.
+
+    A session that has not chosen a size for its Arrow batches gets :data:`BATCH_BYTES`.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
