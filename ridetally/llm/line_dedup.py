@@ -10,7 +10,7 @@ the length filter, the positional filter and a bitmap filter before their words
 verified. No filter can lose a true match.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -61,7 +61,7 @@ def remove_duplicate_lines(
     order, take no part and stay whole. Repeated rows get the same result. A column with the name
     of the count is replaced and all others are kept; an empty table gives no rows.
     """
-    owner, removed, lines = (unused_name(docs, name) for name in ("owner", "removed", "lines"))
+    owner, removed = unused_name(docs, "owner"), unused_name(docs, "removed")
     removals = (
         duplicate_lines(docs, threshold, block_rows)
         .groupBy("doc_id", "text_hash")
@@ -69,18 +69,21 @@ def remove_duplicate_lines(
         .select(F.struct("doc_id", "text_hash").alias(owner), removed)
     )
     is_owner = F.col(owner) == F.struct(F.col("doc_id").cast("long"), text_hash())
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    rewritten = F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
+
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
+
+    rewritten = _from_lines(remaining)
     return (
         docs.join(broadcast_if_small(stage(removals)), is_owner, "left")
-        .withColumn(lines, F.when(F.isnotnull(removed), F.split("text", "\n")))
         .withColumns(
             {
                 "text": F.when(F.isnotnull(removed), rewritten).otherwise(F.col("text")),
                 count_as: F.zeroifnull(F.array_size(removed)).cast("long"),
             }
         )
-        .drop(owner, removed, lines)
+        .drop(owner, removed)
     )
 
 
@@ -326,8 +329,7 @@ def _word_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
         line, words = hashed_words(lines)
         return (list_array(np.bincount(line, minlength=len(lines)), words.view(np.int64)),)
 
-    # Binding the lines to a lambda variable splits each text once, however many lines are wanted.
-    picked = F.transform(F.array(F.split("text", "\n")), numbered)[0]
+    picked = _from_lines(numbered)
     words = F.array_distinct(map_text(hashes, "words array<long>", "line")["words"])
     return stage(
         docs.join(broadcast_if_small(wanted), "doc_id")
@@ -337,6 +339,15 @@ def _word_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
+def _from_lines(compute: Callable[[Column], Column]) -> Column:
+    """A value computed from the lines of ``text``, which is split only once.
+
+    The lines are bound to a lambda variable. As a column of their own, the optimiser could copy
+    their expression into a loop over them, and split the text again for every line.
+    """
+    return F.transform(F.array(F.split("text", "\n")), compute)[0]
+
+
 def _ceil(values: np.ndarray, factor: Fraction) -> np.ndarray:
     """``values * factor`` rounded up, in exact arithmetic."""
     return -(-values * factor.numerator // factor.denominator)
