@@ -144,7 +144,11 @@ def _mask(cells: np.ndarray) -> np.ndarray:
 
 
 def _strongest_cells(sample: DataFrame, limit: int) -> np.ndarray:
-    """The cells whose terms are most clearly too frequent above one of the thresholds."""
+    """The cells whose terms are most clearly too frequent above one of the thresholds.
+
+    The measure is the likelihood ratio, in standard deviations. A normal approximation would let
+    rare terms through by chance, and a long harmless text holds many of those.
+    """
 
     def count(table: np.ndarray, texts: list[str]) -> None:
         np.add.at(table, _term_counts(texts)[1] >> _CELL_SHIFT, 1)
@@ -154,10 +158,13 @@ def _strongest_cells(sample: DataFrame, limit: int) -> np.ndarray:
         return np.empty(0, np.int64)
     by_grade = [tally(sample.where(F.col("label") == grade), count, _CELLS) for grade in sizes]
     *counts_above, support = np.cumsum(by_grade, axis=0, dtype=np.float32)
-    total, deviations = sum(sizes.values()), np.zeros(_CELLS, np.float32)
+    cells = np.flatnonzero(support > 1)
+    support, deviations = support[cells], np.zeros(len(cells))
     for counts, documents in zip(counts_above, accumulate(sizes.values())):
-        share = documents / total
-        variance = (support * (1 - support / total)).clip(min=1) * share * (1 - share)
-        deviations = np.maximum(deviations, (counts - share * support) / np.sqrt(variance))
-    clear = np.flatnonzero((deviations >= _MIN_DEVIATIONS) & (support > 1))
-    return clear[np.argsort(-deviations[clear], kind="stable")[:limit]]
+        share = documents / sum(sizes.values())
+        seen = np.stack([counts[cells], support - counts[cells]])
+        expected = np.outer([share, 1 - share], support)
+        ratio = (seen * np.log(seen.clip(min=1) / expected)).sum(axis=0) * (seen[0] > expected[0])
+        deviations = np.maximum(deviations, np.sqrt(2 * ratio.clip(min=0)))
+    clear = np.flatnonzero(deviations >= _MIN_DEVIATIONS)
+    return cells[clear[np.argsort(-deviations[clear], kind="stable")[:limit]]]
