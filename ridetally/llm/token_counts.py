@@ -10,6 +10,7 @@ such a boundary, and each splice hands one to the next chunk.
 """
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -18,11 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ridetally.llm.batches import map_text, utf8
 
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 128
+REMEMBERED_CHARS = 3_000_000
+# A word with the white space before it. Unlike Unicode, Python counts U+001C to U+001F as space.
+_SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -47,11 +52,36 @@ class JsonEncoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self.longest_special = max((len(token.content) for token in added), default=0)
+        splitter = self._tokenizer.pre_tokenizer
+        self._words_stand_alone = (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(t.lstrip or t.rstrip or re.search(r"\s", t.content) for t in added)
+        )
+        self._remembered: dict[str, tuple[int, ...]] = {}
+        self._remembered_chars = 0
 
     def whole(self, text: str) -> list[int]:
+        """A plain byte-level tokenizer always splits where white space begins, so it is asked only
+        about the words that the task has not met yet.
+        """
+        if not self._words_stand_alone:
+            return list(self._encode([text])[0])
+        if self._remembered_chars > REMEMBERED_CHARS:
+            self._remembered, self._remembered_chars = {}, 0
+        words = _SPACED_WORD.findall(text)
+        new = list(set(words).difference(self._remembered))
+        self._remembered.update(zip(new, self._encode(new)))
+        self._remembered_chars += sum(map(len, new))
+        return list(chain.from_iterable(map(self._remembered.__getitem__, words)))
+
+    def _encode(self, texts: list[str]) -> list[tuple[int, ...]]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [tuple(encoding.ids) for encoding in encodings]
 
     def chunk(self, text: str, start: int, end: int) -> Chunk:
         encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)

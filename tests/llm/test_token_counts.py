@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -41,6 +42,15 @@ def test_spliced_chunks_equal_the_whole_encoding(encoder, fragments, overlap, fu
     assert [token for run in runs for token in run] == encoder.whole(text)
 
 
+def test_remembered_words_equal_the_library_beside_every_kind_of_space(library):
+    encoder = load_encoder(queries.TOKENIZER)
+    spaces = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e", "\u200b", "\ufeff"]
+    rng = random.Random(18)
+    for _ in range(1500):
+        text = "".join(rng.choices(FRAGMENTS + spaces, k=20))
+        assert encoder.whole(text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_the_overlap_widens_across_an_endless_word_and_chunking_resumes(encoder):
     text = "one two " * 40 + "ab" * 2000 + " three four" * 400
     runs = list(spliced_tokens(encoder, text, 256, 64))
