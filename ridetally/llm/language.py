@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 LONGEST_SUBWORD = 4
 BUCKET_BITS = 17
 DIMENSIONS = 16
+EVEN_ODDS = 0.5
 
 _EPOCHS = 8
 _MIN_STEPS = 600
@@ -38,7 +39,7 @@ class LanguageModel:
     subwords: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
-    min_confidence: float = 0.5
+    min_confidence: float = EVEN_ODDS
     min_familiarity: float = 0.0
 
     def read(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +79,7 @@ def fit_language_model(
     nothing, and with nothing to learn from, the model calls every text undetermined.
 
     A fifth of the sample is kept for calibration. It sets the temperature, and the confidence that
-    keeps the accepted answers' errors within ``max_error``, as far as that rejects no more than
+    keeps the accepted answers' errors within ``max_error``, if that rejects no more than
     ``max_rejected`` of them. An answer that is more likely wrong than right is always rejected, and
     so is a text with under half the familiar subwords that those excerpts have, such as one in an
     unknown script.
@@ -112,6 +113,22 @@ def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.where(~_answer(model)["rejected"])
 
 
+def rejection_threshold(
+    confidence: np.ndarray, is_wrong: np.ndarray, max_error: float, max_rejected: float
+) -> float:
+    """The least confidence, from even odds up, above which at most ``max_error`` are wrong.
+
+    If that takes rejecting more than ``max_rejected`` of the answers, the errors are confident ones,
+    as from wrong labels. A higher threshold would then only lose good texts, so it is not raised.
+    """
+    order = np.argsort(confidence, kind="stable")
+    error_above = np.cumsum(is_wrong[order][::-1])[::-1] / np.arange(len(order), 0, -1)
+    enough = np.flatnonzero(error_above[: int(max_rejected * len(order)) + 1] <= max_error)
+    if not len(enough) or not enough[0]:
+        return EVEN_ODDS
+    return max(EVEN_ODDS, float(np.nextafter(confidence[order[enough[0] - 1]], 1)))
+
+
 def _answer(model: LanguageModel) -> Column:
     return map_text(model.predict, "lang_pred string, score double, rejected boolean", "text")
 
@@ -199,14 +216,10 @@ def _calibrate(
     short_logits, _ = model.read(_shortened(texts, random))
     temperature = fit_temperature(np.vstack([logits, short_logits]), np.tile(classes, 2))
     confidence = softmax(logits / temperature).max(axis=1)
-    order = np.argsort(confidence)
-    is_wrong = (logits.argmax(axis=1) != classes)[order]
-    rejected = 0
-    while rejected + 1 < max_rejected * len(order) and is_wrong[rejected:].mean() > max_error:
-        rejected += 1
+    is_wrong = logits.argmax(axis=1) != classes
     return replace(
         model,
         temperature=temperature,
-        min_confidence=max(0.5, float(confidence[order[rejected]]) if rejected else 0),
+        min_confidence=rejection_threshold(confidence, is_wrong, max_error, max_rejected),
         min_familiarity=float(np.quantile(familiarity, max_rejected)) / 2,
     )
