@@ -47,7 +47,7 @@ class ToxicityModel:
 
     def predict(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's expected grade and its median grade."""
-        text, feature = _features(texts, _mask(self.features >> _CELL_SHIFT))
+        text, feature = _features(texts, self.features >> _CELL_SHIFT)
         column = np.searchsorted(self.features, feature).clip(max=len(self.features) - 1)
         weights = self.weights[column] * (self.features[column] == feature)
         beyond = exceedance(np.bincount(text, weights, len(texts)), self.thresholds)
@@ -69,11 +69,12 @@ def fit_toxicity_model(
     There may be a handful of grades, and 0 means harmless. Null grades and labels without a
     document are ignored. If there is only one grade, every text gets it; if none, grade 0.
 
-    The executors first screen all hashed terms for a link with the higher grades. Only the
-    ``max_terms`` strongest enter the regression, so no text leaves the executors.
+    The executors first screen all hashed features for a link with the higher grades, so a word
+    that is harmless once but not when repeated is found too. Only the ``max_terms`` strongest enter
+    the regression, and no text leaves the executors.
     """
     with temporary_stage(labelled_sample(docs, labels, grade, max_examples)) as sample:
-        listed = partial(_feature_lists, _mask(_strongest_cells(sample, max_terms)))
+        listed = partial(_feature_lists, _strongest_cells(sample, max_terms))
         examples = collect_at_most(
             sample,
             draw("doc_id", "text"),
@@ -111,10 +112,17 @@ def _with_thinned_copies(examples: SparseExamples) -> SparseExamples:
 
 
 def _features(texts: Sequence[str], cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of text and feature in the marked ``cells``, by text."""
-    text, term, count = _term_counts(texts, cells)
+    """The pairs of text and feature in the listed ``cells``, by text."""
+    cells_of_terms = cells[:, None] ^ np.arange(COUNTED_OCCURRENCES)
+    text, feature = _by_occurrence(*_term_counts(texts, _mask(cells_of_terms)))
+    wanted = _mask(cells)[feature >> _CELL_SHIFT]
+    return text[wanted], feature[wanted]
+
+
+def _by_occurrence(text: np.ndarray, term: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A feature, in a cell of its own, for each of the first occurrences of a term in a text."""
     pair, occurrence = expand(np.zeros_like(count), count.clip(max=COUNTED_OCCURRENCES))
-    return text[pair], term[pair] ^ occurrence
+    return text[pair], term[pair] ^ occurrence << _CELL_SHIFT
 
 
 def _term_counts(texts: Sequence[str], cells: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -144,14 +152,14 @@ def _mask(cells: np.ndarray) -> np.ndarray:
 
 
 def _strongest_cells(sample: DataFrame, limit: int) -> np.ndarray:
-    """The cells whose terms are most clearly too frequent above one of the thresholds.
+    """The cells whose features are most clearly too frequent above one of the thresholds.
 
     The measure is the likelihood ratio, in standard deviations. A normal approximation would let
     rare terms through by chance, and a long harmless text holds many of those.
     """
 
     def count(table: np.ndarray, texts: list[str]) -> None:
-        np.add.at(table, _term_counts(texts)[1] >> _CELL_SHIFT, 1)
+        np.add.at(table, _by_occurrence(*_term_counts(texts))[1] >> _CELL_SHIFT, 1)
 
     sizes = dict(sorted(sample.groupBy("label").count().collect(), reverse=True))
     if len(sizes) < 2:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from ridetally.llm import queries
 from ridetally.llm.corpus import read_table
-from ridetally.llm.language import drop_rejected, fit_language_model, identify_languages
+from ridetally.llm.language import (
+    drop_rejected,
+    fit_language_model,
+    identify_languages,
+    rejection_threshold,
+)
 from ridetally.llm.ordinal import SparseExamples, fit_cumulative_link
 from ridetally.llm.quality import fit_quality_model, score_quality, word_vectors
 from ridetally.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -58,6 +63,15 @@ def test_short_texts_are_named_and_unknown_scripts_rejected(language_model):
     assert rejected.all() and set(names) <= set(SYLLABLES)
 
 
+@pytest.mark.parametrize(
+    ("wrong", "rejected"), [([], 0), ([0, 1, 2], 3), ([0, 1, 2, 90], 0), (range(20), 0)]
+)
+def test_answers_are_rejected_only_if_that_meets_the_error_target(wrong, rejected):
+    confidence, is_wrong = np.linspace(0.6, 1, 100), np.isin(np.arange(100), wrong)
+    threshold = rejection_threshold(confidence, is_wrong, max_error=0.005, max_rejected=0.05)
+    assert threshold >= 0.5 and (confidence < threshold).sum() == rejected
+
+
 def test_a_language_is_read_from_the_whole_text(language_model):
     rng = random.Random(6)
     assert language_model.predict([prose(rng, 25_000) + prose(rng, 80_000, "bb")])[0] == ["bb"]
@@ -156,6 +170,16 @@ def test_severity_follows_the_grades_in_texts_of_any_length(spark):
     assert all(row.grade == 0 and 0 <= row.severity < 0.2 for row in rows)
 
 
+def test_a_word_that_offends_only_when_repeated_is_learned(spark):
+    rng = random.Random(19)
+    repeats = [3] * 8 + [1] * 100 + [0] * 50
+    texts = [prose(rng, 20) + f" {INSULTS[1]}" * count for count in repeats]
+    labels = frame(spark, [(i, None, int(count > 1)) for i, count in enumerate(repeats)], "labels")
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    _, grade = model.predict([prose(rng, 20) + f" {INSULTS[1]}" * count for count in (0, 1, 3)])
+    assert grade.tolist() == [0, 0, 1]
+
+
 def test_toxicity_of_held_out_documents(spark, sample_dir):
     larger = sample_dir.replace("sf0.01", "sf0.1")
     rows = held_out_rows(spark, larger, queries.toxicity_scores(spark, larger), "labels")
