@@ -12,7 +12,7 @@ such a boundary, and each splice hands one to the next chunk.
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, compress, count, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,8 @@ OVERLAP_CHARS = 128
 REMEMBERED_CHARS = 3_000_000
 # A word with the white space before it. Unlike Unicode, Python counts U+001C to U+001F as space.
 _SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+# How byte-level vocabularies and sentencepiece write a space.
+_SPACE_BYTE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -60,6 +62,8 @@ class JsonEncoder:
             and not splitter.add_prefix_space
             and not any(t.lstrip or t.rstrip or re.search(r"\s", t.content) for t in added)
         )
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._openers = {number for token, number in vocabulary.items() if token[:1] == _SPACE_BYTE}
         self._remembered: dict[str, tuple[int, ...]] = {}
         self._remembered_chars = 0
 
@@ -72,11 +76,23 @@ class JsonEncoder:
         if self._remembered_chars > REMEMBERED_CHARS:
             self._remembered, self._remembered_chars = {}, 0
         words = _SPACED_WORD.findall(text)
-        new = list(set(words).difference(self._remembered))
-        self._remembered.update(zip(new, self._encode(new)))
-        self._remembered_chars += sum(map(len, new))
+        if new := set(words).difference(self._remembered):
+            self._remember(new)
         return list(chain.from_iterable(map(self._remembered.__getitem__, words)))
 
+    def _remember(self, words: set[str]) -> None:
+        """A call costs more than a word does, so the words that follow one plain space are encoded
+        as one text, whose tokens are then cut before each that opens with a space.
+        """
+        plain = [word for word in words if word[0] == " " and word[1:2].strip()]
+        others = list(words.difference(plain))
+        joined, *apart = self._encode(["".join(plain), *others])
+        cuts = compress(count(), map(self._openers.__contains__, joined))
+        runs = [joined[start:end] for start, end in pairwise([*cuts, len(joined)])]
+        self._remembered.update(zip(plain, runs if len(runs) == len(plain) else self._encode(plain)))
+        self._remembered.update(zip(others, apart))
+        self._remembered_chars += sum(map(len, words))
+
     def _encode(self, texts: list[str]) -> list[tuple[int, ...]]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
