@@ -1,14 +1,9 @@
 """Types of pickup locations, such as homes, offices and nightlife, by their daily rhythm."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.models import convergence
+from ridetally.models.kmeans import best_centres, nearest_centre
 from ridetally.operators.cleaning import drop_missing, valid_trips
 from ridetally.operators.totals import count_trips, sums
 from ridetally.schemas import PICKUP_ID, PICKUP_TIME
@@ -16,10 +11,9 @@ from ridetally.workspace import checkpoint
 
 CLUSTERS = 4
 # k-means finds only a local optimum, so the best of several starts is kept.
-STARTS = 12
+STARTS = 24
 
 _HOURS = range(24)
-_CONCURRENT_STARTS = 6
 
 
 def hourly_profiles(trips: DataFrame) -> DataFrame:
@@ -38,13 +32,13 @@ def cluster_locations(trips: DataFrame, k: int = CLUSTERS, starts: int = STARTS)
 
     If there are fewer than ``k`` different profiles, each is a cluster.
     """
-    profiles = hourly_profiles(trips).withColumn("features", array_to_vector(F.col("profile")))
-    profiles = checkpoint(profiles.sortWithinPartitions(PICKUP_ID))
+    profiles = checkpoint(hourly_profiles(trips))
     k = min(k, profiles.select("profile").distinct().count())
     if k < 2:
         assigned = profiles.withColumn("prediction", F.lit(0))
     else:
-        assigned = _best_model(profiles, k, starts).transform(profiles)
+        centres = best_centres(profiles, "profile", k, starts)
+        assigned = profiles.withColumn("prediction", nearest_centre("profile", centres))
 
     centre = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS))
     clusters = assigned.groupBy("prediction").agg(
@@ -55,21 +49,3 @@ def cluster_locations(trips: DataFrame, k: int = CLUSTERS, starts: int = STARTS)
     return assigned.join(clusters, "prediction").select(
         PICKUP_ID, "trip_count", "cluster", distance.alias("distance")
     )
-
-
-def _best_model(profiles: DataFrame, k: int, starts: int) -> KMeansModel:
-    """Of the fits that leave fewest clusters empty, the one with the least squared distance."""
-
-    @inheritable_thread_target(profiles.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        # Seeding has to find k different centres, and each of its steps is sure of only one more.
-        search = KMeans(k=k, seed=seed, initSteps=k, maxIter=convergence.GIVE_UP_AFTER, tol=1e-12)
-        model = search.fit(profiles)
-        convergence.require_convergence("k-means", model.summary.numIter)
-        return model
-
-    def shortcomings(model: KMeansModel) -> tuple[int, float]:
-        return model.summary.clusterSizes.count(0), model.summary.trainingCost
-
-    with ThreadPoolExecutor(_CONCURRENT_STARTS) as pool:
-        return min(pool.map(fit, range(starts)), key=shortcomings)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from ridetally.models import convergence, queries, unusual_trips
+from ridetally.models import convergence, kmeans, queries, unusual_trips
 from ridetally.models.predictors import DurationPredictor, FarePredictor, TipPredictor
 from ridetally.sources.folder import DataFolder
 from tests.support import assert_rows, frame, rows_of, select, trip, write_tables
@@ -213,6 +213,17 @@ def test_fewer_distinct_profiles_give_fewer_clusters(spark, tmp_path):
     assert cost == 0
 
 
+def test_all_starts_of_k_means_share_their_passes_and_must_converge(spark, monkeypatch):
+    points = spark.range(30).selectExpr("array(id % 3 * 1000D + id % 2, 5D) AS place")
+    passes, means = [], kmeans._means
+    monkeypatch.setattr(kmeans, "_means", lambda *given: passes.append(given) or means(*given))
+    centres = kmeans.best_centres(points, "place", k=3, starts=20)
+    assert sorted(centres) == [[0.5, 5], [1000.5, 5], [2000.5, 5]] and len(passes) == 2
+    monkeypatch.setattr(convergence, "GIVE_UP_AFTER", 2)
+    with pytest.raises(convergence.NotConvergedError):
+        kmeans.best_centres(points, "place", k=3, starts=2)
+
+
 def test_forecast_beats_repeating_the_last_week(spark, data_dir, sample_dir):
     cutoff = date(2022, 10, 1)
     dated = "FROM labelled WHERE pickup_datetime IS NOT NULL"
