@@ -32,11 +32,15 @@ def travel_communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
         return locations.selectExpr("*", "locationid AS community", "0D AS modularity")
 
     graph = Graph(ties, total_weight)
+    found = _search(graph, locations)
     # Cutting a community into its connected parts loses no inner tie, so it can only help.
-    inner = with_communities(ties, _search(graph, locations).members).where("community = other")
+    inner = with_communities(ties, found.members).where("community = other")
     parts = connected_components(inner).withColumnRenamed("component", "community")
     areas = stage(locations.join(parts, "locationid"))
-    return areas.withColumn("modularity", F.lit(float(assess(graph, areas).modularity)))
+    final = assess(graph, areas)
+    found.release()
+    final.release()
+    return areas.withColumn("modularity", F.lit(float(final.modularity)))
 
 
 def _ties(trips: DataFrame) -> DataFrame:
@@ -58,4 +62,8 @@ def _search(graph: Graph, locations: DataFrame) -> Grouping:
     first_of_borough = F.min("locationid").over(Window.partitionBy("borough"))
     by_borough = assess(graph, locations.withColumn("community", first_of_borough))
     found = optimise(graph, alone)
-    return found if found.modularity >= by_borough.modularity else optimise(graph, by_borough)
+    if found.modularity >= by_borough.modularity:
+        by_borough.release()
+        return found
+    found.release()
+    return optimise(graph, by_borough)

@@ -6,6 +6,7 @@ ends, and each node tied to itself, if only with no weight. Its ``members`` (``l
 step is kept only if it raises modularity, which is computed exactly.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridetally.operators.joins import broadcast_if_small
 from ridetally.operators.totals import sums
-from ridetally.workspace import stage
+from ridetally.workspace import Stages, temporary_stage
 
 # Nodes stop moving when all their moves together promise less modularity than this.
 NEGLIGIBLE_GAIN = 1e-3
@@ -23,12 +24,16 @@ _SUMMING_ERROR = 1e-12
 
 
 class Grouping(NamedTuple):
-    """Nodes in communities, each with the ``target`` that it would ``gain`` most by joining."""
+    """Nodes in communities, each with the ``target`` that it would ``gain`` most by joining.
+
+    ``release`` removes the working table behind ``members``.
+    """
 
     members: DataFrame
     modularity: Fraction
     promised_gain: float
     keenest_mover: int
+    release: Callable[[], None]
 
     @property
     def can_improve(self) -> bool:
@@ -41,19 +46,28 @@ class Graph(NamedTuple):
 
 
 def optimise(graph: Graph, start: Grouping) -> Grouping:
-    """Move nodes, then whole communities as the nodes of a coarser graph, then nodes again."""
+    """Move nodes, then whole communities as the nodes of a coarser graph, then nodes again.
+
+    Only the result's table is left. That of ``start`` is released once a better grouping is found.
+    """
     settled = _settle(graph, start)
     coarse_ties = with_communities(graph.ties, settled.members).groupBy("community", "other")
-    coarse = graph._replace(ties=stage(coarse_ties.agg(*sums("weight")).toDF(*graph.ties.columns)))
     nodes = settled.members.selectExpr("community AS locationid", "volume AS degree", "community")
-    apart = assess(coarse, nodes.distinct())
-    if not apart.can_improve:
-        return settled
-
-    unions = optimise(coarse, apart).members.selectExpr("locationid AS part", "community")
+    with temporary_stage(coarse_ties.agg(*sums("weight")).toDF(*graph.ties.columns)) as ties:
+        coarse = graph._replace(ties=ties)
+        apart = assess(coarse, nodes.distinct())
+        if not apart.can_improve:
+            apart.release()
+            return settled
+        united = optimise(coarse, apart)
+
+    unions = united.members.selectExpr("locationid AS part", "community")
     parts = settled.members.withColumnRenamed("community", "part")
-    merged = stage(parts.join(broadcast_if_small(unions), "part"))
-    return _settle(graph, assess(graph, merged))
+    with temporary_stage(parts.join(broadcast_if_small(unions), "part")) as members:
+        merged = assess(graph, members)
+    settled.release()
+    united.release()
+    return _settle(graph, merged)
 
 
 def assess(graph: Graph, members: DataFrame) -> Grouping:
@@ -73,7 +87,8 @@ def assess(graph: Graph, members: DataFrame) -> Grouping:
             F.expr("max(size) FILTER (WHERE neighbour = locationid) AS degree"),
         )
     )
-    assessed = stage(_best_moves(touched, total))
+    table = Stages(members.sparkSession)
+    assessed = table.write(_best_moves(touched, total))
     inner_weight, squared_volumes, promised_gain, keenest_mover = assessed.selectExpr(
         "sum(weight)",
         "sum(CAST(degree AS DECIMAL(18)) * CAST(volume AS DECIMAL(18)))",
@@ -81,7 +96,7 @@ def assess(graph: Graph, members: DataFrame) -> Grouping:
         "max((gain, locationid)).locationid",
     ).first()
     modularity = Fraction(inner_weight * total - int(squared_volumes), total**2)
-    return Grouping(assessed, modularity, promised_gain, keenest_mover)
+    return Grouping(assessed, modularity, promised_gain, keenest_mover, table.release)
 
 
 def with_communities(ties: DataFrame, members: DataFrame) -> DataFrame:
@@ -122,8 +137,10 @@ def _settle(graph: Graph, current: Grouping) -> Grouping:
     while current.can_improve:
         proposal = assess(graph, _moved(current, share=0.5**setbacks))
         if proposal.modularity > current.modularity:
+            current.release()
             current, setbacks = proposal, max(setbacks - 1, 0)
         else:
+            proposal.release()
             setbacks += 1
     return current
 

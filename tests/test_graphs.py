@@ -5,13 +5,15 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from ridetally.graphs import communities, queries
+from ridetally.graphs import communities, louvain, queries
 from ridetally.graphs.components import connected_components
 from ridetally.schemas import LONG, schema_of
+from ridetally.workspace import shared_folder
 from tests.support import assert_rows, frame, rows_of, select, trip, write_tables, zone_lines
 
 NOON = datetime(2021, 1, 5, 12)
@@ -148,6 +150,17 @@ def test_a_search_that_gets_stuck_falls_back_on_the_boroughs(spark, tmp_path, mo
     assert group_of == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 5}
 
 
+def test_a_search_leaves_only_the_table_of_its_result(spark):
+    ring = [(n, (n + step) % 12, abs(step)) for n in range(12) for step in (-1, 0, 1)]
+    ties = frame(spark, ring, schema_of(locationid=LONG, neighbour=LONG, weight=LONG))
+    alone = spark.range(12).selectExpr("id AS locationid", "2L AS degree", "id AS community")
+    graph, folder = louvain.Graph(ties, total_weight=24), Path(shared_folder(spark))
+    before = set(folder.glob("staged-*"))
+    found = louvain.optimise(graph, louvain.assess(graph, alone))
+    assert found.modularity > 0.3 and found.members.count() == 12
+    assert len(set(folder.glob("staged-*")) - before) == 1
+
+
 def tours_by_matching(data_dir):
     """Trips less a maximum matching of trips to followers, found by augmenting paths."""
     days = defaultdict(list)
