@@ -12,7 +12,7 @@ such a boundary, and each splice hands one to the next chunk.
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, compress, count, pairwise
+from itertools import accumulate, chain, compress, count, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,8 @@ from ridetally.llm.batches import map_text, utf8
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 128
 REMEMBERED_CHARS = 3_000_000
+# Where white space is rarer than this, as in Chinese, it offers too few places to splice at.
+_CHARS_PER_SPACE = 16
 # A word with the white space before it. Unlike Unicode, Python counts U+001C to U+001F as space.
 _SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 # How byte-level vocabularies and sentencepiece write a space.
@@ -73,12 +75,34 @@ class JsonEncoder:
         """
         if not self._words_stand_alone:
             return list(self._encode([text])[0])
+        return list(chain.from_iterable(self._runs(_SPACED_WORD.findall(text))))
+
+    def chunk(self, text: str, start: int, end: int) -> Chunk:
+        part = text[start:end]
+        words = _SPACED_WORD.findall(part) if self._words_stand_alone else []
+        if len(part) > _CHARS_PER_SPACE * len(words):
+            return self._chunk_by_offsets(part, start)
+        runs = self._runs(words)
+        offsets = accumulate(map(len, words[:-1]), initial=start)
+        boundaries = dict(zip(offsets, accumulate(map(len, runs), initial=0)))
+        return Chunk(start, start + len(part), list(chain.from_iterable(runs)), boundaries)
+
+    def _chunk_by_offsets(self, part: str, start: int) -> Chunk:
+        encoding = self._tokenizer.encode(part, add_special_tokens=False)
+        offsets = encoding.offsets
+        boundaries = {
+            start + offsets[token][0]: token
+            for token, (before, word) in enumerate(pairwise(encoding.word_ids), 1)
+            if word != before
+        }
+        return Chunk(start, start + len(part), encoding.ids, boundaries)
+
+    def _runs(self, words: list[str]) -> list[tuple[int, ...]]:
         if self._remembered_chars > REMEMBERED_CHARS:
             self._remembered, self._remembered_chars = {}, 0
-        words = _SPACED_WORD.findall(text)
         if new := set(words).difference(self._remembered):
             self._remember(new)
-        return list(chain.from_iterable(map(self._remembered.__getitem__, words)))
+        return list(map(self._remembered.__getitem__, words))
 
     def _remember(self, words: set[str]) -> None:
         """A call costs more than a word does, so the words that follow one plain space are encoded
@@ -99,16 +123,6 @@ class JsonEncoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [tuple(encoding.ids) for encoding in encodings]
 
-    def chunk(self, text: str, start: int, end: int) -> Chunk:
-        encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
-        offsets = encoding.offsets
-        boundaries = {
-            start + offsets[token][0]: token
-            for token, (before, word) in enumerate(pairwise(encoding.word_ids), 1)
-            if word != before
-        }
-        return Chunk(start, min(end, len(text)), encoding.ids, boundaries)
-
 
 class PieceEncoder:
     """A ``.model`` file of the sentencepiece library, whose words begin with their spaces."""

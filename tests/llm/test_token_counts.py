@@ -58,6 +58,15 @@ def test_the_overlap_widens_across_an_endless_word_and_chunking_resumes(encoder)
     assert len(runs) > 15 and sorted(map(len, runs))[-2] < 256
 
 
+def test_chunks_stay_small_where_spaced_and_unspaced_scripts_alternate(library):
+    rng = random.Random(20)
+    phrases = ["数据，", "one two, ", "a/b.c-", "it's  <|endoftext|> ", "x\n\n y "]
+    text = "".join(rng.choice(phrases) * rng.randint(1, 200) for _ in range(60))
+    runs = list(spliced_tokens(load_encoder(queries.TOKENIZER), text, 256, 64))
+    assert [token for run in runs for token in run] == library.encode(text).ids
+    assert max(map(len, runs)) < 4 * 512
+
+
 def test_odd_rows_get_the_ids_of_the_library(spark, library):
     docs = odd_documents(spark).withColumn("n_tokens", F.lit("stale"))
     counted = count_tokens(docs, load_encoder(queries.TOKENIZER), with_ids=True)
