@@ -71,3 +71,16 @@ def test_relabelling_rewrites_only_the_months_in_which_a_label_changes(spark, tm
     assert january and january.items() <= relabelled.items()
     relabelling.relabel_trips(table, zones, changes)
     assert data_files(table.path) == relabelled
+
+
+def test_relabelling_keeps_columns_that_were_added_to_the_table(spark, tmp_path):
+    zones = frame(spark, zone_lines((1, "N", "Alder", "x")), ZONES)
+    changes = frame(spark, [(1, datetime(2021, 1, 1), 1, "N", "Aspen", False)], ZONE_CHANGES)
+    trips = enrich_trips(frame(spark, [trip(pickup_datetime=datetime(2021, 1, 2))]), zones)
+    table = relabelling.labelled_table(spark, str(tmp_path))
+    trips.selectExpr("*", "'checked' AS note").write.partitionBy("source_month").parquet(table.path)
+
+    relabelling.relabel_trips(table, zones, changes)
+
+    stored = spark.read.parquet(table.path)
+    assert_rows(stored.select("pickup_zone", "note"), [("Aspen", "checked")])
