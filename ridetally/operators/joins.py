@@ -18,9 +18,9 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     Should it still be too large, the join shuffles and adaptive execution splits the hot keys,
     which it does only for a plain table like this and not for one that ends in an aggregate.
     """
-    if not _is_small(frame):
+    if not is_small(frame):
         frame = stage(frame)
-    return F.broadcast(frame) if _is_small(frame) else frame
+    return F.broadcast(frame) if is_small(frame) else frame
 
 
 def join_null_safe(
@@ -32,6 +32,7 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _is_small(frame: DataFrame) -> bool:
+def is_small(frame: DataFrame) -> bool:
+    """Whether the planner's measure of ``frame`` is within the limit for a broadcast."""
     size_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size_bytes <= BROADCAST_LIMIT_BYTES

@@ -25,9 +25,9 @@ def flag_matches(rows: DataFrame, wanted: DataFrame, hashed: str, flag: str) ->
     mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
     sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     return (
-        rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
-        .withColumn(flag, F.col("_bits").bitwiseAND(mask).eqNullSafe(mask))
-        .drop("_word", "_bits")
+        rows.join(F.broadcast(sieve), word == sieve["_word"], "left")
+        .withColumn(flag, sieve["_bits"].bitwiseAND(mask).eqNullSafe(mask))
+        .drop(sieve["_word"], sieve["_bits"])
     )
 
 

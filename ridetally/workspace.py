@@ -7,8 +7,9 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enable
 
 _writes_under_way: Counter[SparkSession] = Counter()
 _writes_lock = threading.Lock()
+_staged_on_the_way: ContextVar[list[str]] = ContextVar("staged_on_the_way")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,6 +74,18 @@ def stage(frame: DataFrame) -> DataFrame:
     return _write_and_read(frame, new_folder(frame.sparkSession, "staged"))
 
 
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`stage` what ``compute`` returns, and remove the tables that it staged on the way."""
+    own_folders: list[str] = []
+    scope = copy_context()
+    scope.run(_staged_on_the_way.set, own_folders)
+    try:
+        return stage(scope.run(compute))
+    finally:
+        for folder in own_folders:
+            _remove_staged(spark, folder)
+
+
 class Stages:
     """The working tables of a loop, each removed once ``keep`` newer ones have been written.
 
@@ -90,8 +104,7 @@ class Stages:
 
     def release(self, but: int = 0) -> None:
         while len(self._own_folders) > but:
-            store, located = filesystem.locate(self._spark, self._own_folders.pop(0))
-            store.delete(located, True)
+            _remove_staged(self._spark, self._own_folders.pop(0))
 
 
 @contextmanager
@@ -104,7 +117,13 @@ def temporary_stage(frame: DataFrame) -> Iterator[DataFrame]:
         stages.release()
 
 
+def _remove_staged(spark: SparkSession, own_folder: str) -> None:
+    store, located = filesystem.locate(spark, own_folder)
+    store.delete(located, True)
+
+
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    _staged_on_the_way.get([]).append(path)
     with _freeing_shuffles(frame.sparkSession):
         frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
