@@ -24,10 +24,11 @@ from ridetally.llm.arrays import count_pairs, expand, run_starts
 from ridetally.llm.batches import decoded, list_array, map_text, tally, utf8
 from ridetally.llm.buckets import BLOCK_ROWS, Rows, compare_in_blocks, compare_in_tiles, pairs
 from ridetally.llm.corpus import text_hash, unused_name
+from ridetally.llm.decisions import with_decisions
 from ridetally.llm.words import hashed_words
 from ridetally.operators.bands import log_band
 from ridetally.operators.joins import broadcast_if_small
-from ridetally.workspace import stage
+from ridetally.workspace import stage, stage_outcome
 
 THRESHOLD = 0.8
 
@@ -61,29 +62,31 @@ def remove_duplicate_lines(
     order, take no part and stay whole. Repeated rows get the same result. A column with the name
     of the count is replaced and all others are kept; an empty table gives no rows.
     """
-    owner, removed = unused_name(docs, "owner"), unused_name(docs, "removed")
-    removals = (
-        duplicate_lines(docs, threshold, block_rows)
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("line_no").alias(removed))
-        .select(F.struct("doc_id", "text_hash").alias(owner), removed)
-    )
-    is_owner = F.col(owner) == F.struct(F.col("doc_id").cast("long"), text_hash())
+    removed = unused_name(docs, "removed")
+
+    def removals() -> DataFrame:
+        return (
+            duplicate_lines(docs, threshold, block_rows)
+            .groupBy("doc_id", "text_hash")
+            .agg(F.collect_set("line_no").alias("lines"))
+            .select(F.struct("doc_id", "text_hash").alias("owner"), "lines")
+        )
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
 
+    owner = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"))
     rewritten = _from_lines(remaining)
     return (
-        docs.join(broadcast_if_small(stage(removals)), is_owner, "left")
+        with_decisions(docs, owner, stage_outcome(docs.sparkSession, removals), removed)
         .withColumns(
             {
                 "text": F.when(F.isnotnull(removed), rewritten).otherwise(F.col("text")),
                 count_as: F.zeroifnull(F.array_size(removed)).cast("long"),
             }
         )
-        .drop(owner, removed)
+        .drop(removed)
     )
 
 
@@ -332,7 +335,8 @@ def _word_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
     picked = _from_lines(numbered)
     words = F.array_distinct(map_text(hashes, "words array<long>", "line")["words"])
     return stage(
-        docs.join(broadcast_if_small(wanted), "doc_id")
+        with_decisions(docs, F.col("doc_id"), stage(wanted), "wanted")
+        .where(F.isnotnull("wanted"))
         .select("doc_id", text_hash().alias("text_hash"), picked.alias("picked"))
         .select("doc_id", "text_hash", F.inline_outer("picked"))
         .select(*_LINE, words.alias("words"))
