@@ -19,8 +19,9 @@ from ridetally.llm.batches import map_text
 from ridetally.llm.buckets import BLOCK_ROWS, Rows, compare_in_tiles, pairs
 from ridetally.llm.components import component_roots, unite
 from ridetally.llm.corpus import text_hash, unused_name
+from ridetally.llm.decisions import with_decisions
 from ridetally.operators.joins import broadcast_if_small
-from ridetally.workspace import stage
+from ridetally.workspace import stage, stage_outcome
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -64,20 +65,24 @@ def drop_near_duplicates(
 
     The smallest id stays, and null ids come last. Even of repeated rows only one stays.
     """
-    row = unused_name(docs, "row")
-    contested = stage(
-        _grouped(docs, shingle_words, max_distance)
-        .where("component_size > 1")
-        .groupBy(F.col("row").alias(row), (F.col("row") == F.col("first_row")).alias("is_first"))
-        .count()
-        .where("NOT is_first OR count > 1")
-    )
-    same_row = _row_identity() == F.col(row)
-    plain = docs.join(broadcast_if_small(contested.select(row)), same_row, "anti")
-    tied = docs.join(broadcast_if_small(contested.where("is_first").select(row)), same_row, "semi")
-    if contested.where("is_first").count() == 0:
-        return plain
-    return plain.union(tied.dropDuplicates(["doc_id", "text"]))
+    is_first = unused_name(docs, "is_first")
+
+    def contested_rows() -> DataFrame:
+        return (
+            _grouped(docs, shingle_words, max_distance)
+            .where("component_size > 1")
+            .groupBy("row", (F.col("row") == F.col("first_row")).alias("is_first"))
+            .count()
+            .where("NOT is_first OR count > 1")
+            .drop("count")
+        )
+
+    contested = stage_outcome(docs.sparkSession, contested_rows)
+    judged = with_decisions(docs, _row_identity(), contested, is_first)
+    kept = judged.where(F.isnull(is_first))
+    if contested.where("is_first").count():
+        kept = kept.union(judged.where(F.col(is_first)).dropDuplicates(["doc_id", "text"]))
+    return kept.drop(is_first)
 
 
 def spanning_links(
