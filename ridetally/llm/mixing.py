@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ridetally.llm.corpus import unused_name
 from ridetally.operators.bands import BAND, Bands
 from ridetally.operators.joins import broadcast_if_small
-from ridetally.workspace import stage
+from ridetally.workspace import stage, stage_outcome
 
 BAND_DOCUMENTS = 1024
 
@@ -81,12 +81,17 @@ def mix_documents(
     Only ids and counts are shuffled. They are reduced to one stopping point per leaf, which is
     joined to the documents where they lie.
     """
-    ledger = stage(_ledger(docs, recipe, tokens))
-    stops = _stopping_points(ledger, stage(_budgets(ledger, recipe)), recipe.seed, band_documents)
     name = unused_name(docs, "stop")
+
+    def leaf_stops() -> DataFrame:
+        ledger = stage(_ledger(docs, recipe, tokens))
+        budgets = stage(_budgets(ledger, recipe))
+        points = _stopping_points(ledger, budgets, recipe.seed, band_documents)
+        return points.select(F.struct("*").alias(name))
+
     stop, epochs = F.col(name), F.col(name)["full_epochs"]
     uses = epochs + F.when(_turn(recipe.seed, epochs) <= stop["last_turn"], 1).otherwise(0)
-    stops = broadcast_if_small(stage(stops.select(F.struct("*").alias(name))))
+    stops = broadcast_if_small(stage_outcome(docs.sparkSession, leaf_stops))
     return (
         docs.join(stops, _leaf(recipe) == stop["leaf"])
         .withColumn("epoch", F.explode(F.when(uses > 0, F.sequence(F.lit(0), uses - 1))))
