@@ -11,6 +11,8 @@ from pyspark.sql.types import DataType, NumericType
 from ridetally.functions.times import month_number, month_number_of, month_text, seconds_between
 from ridetally.operators.totals import share_within
 from ridetally.schemas import DOUBLE, DROPOFF_TIME, MONTH, PICKUP_TIME
+from ridetally.task_sizes import small_groupings
+from ridetally.workspace import checkpoint
 
 CLOCK_TOLERANCE_SECONDS = 60
 TOP_SPEED_MPH = 100
@@ -20,13 +22,15 @@ def profile_columns(trips: DataFrame) -> DataFrame:
     """Nulls, NaNs, exact distinct values and numeric range per monthly file and column.
 
     Columns of one type are profiled together. Each column is read once, values keep their own
-    type, and repeats of a value are counted within the task.
+    type, and repeats of a value are counted within the task. A task thus holds all its distinct
+    values, and times hardly repeat, so the profile is computed at once, in small tasks.
     """
     names_by_type = defaultdict(list)
     for field in trips.drop(MONTH).schema:
         names_by_type[field.dataType].append(field.name)
     profiles = [_profile(trips, names, kind) for kind, names in names_by_type.items()]
-    return reduce(DataFrame.unionByName, profiles)
+    with small_groupings(trips):
+        return checkpoint(reduce(DataFrame.unionByName, profiles))
 
 
 def late_trips(trips: DataFrame) -> DataFrame:

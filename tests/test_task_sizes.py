@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ridetally.maintenance import relabelling
 from ridetally.operators.lookup import enrich_trips
-from ridetally.schemas import ZONE_CHANGES, ZONES
+from ridetally.quality.file_checks import profile_columns
+from ridetally.schemas import MONTH, ZONE_CHANGES, ZONES
 from ridetally.task_sizes import small_scans
 from tests.support import assert_rows, data_files, frame, trip, zone_lines
 
@@ -54,6 +55,22 @@ def test_no_task_sorts_a_whole_month_to_load_or_relabel_it(session, large_month,
     assert_rows(table.read().groupBy("pickup_zone").count(), [("Aspen", ROWS)])
 
 
+def test_distinct_values_are_divided_before_and_after_the_shuffle(session, large_month):
+    scan_task = F.spark_partition_id().cast("string").alias("scan_task")
+    trips = session.read.parquet(large_month).select(MONTH, "dispatching_base_num", scan_task)
+    tracker, settings = session.sparkContext.statusTracker(), session.conf.getAll
+    earlier = set(tracker.getJobIdsForGroup())
+
+    distinct = dict(profile_columns(trips).select("column_name", "distinct_count").collect())
+
+    assert distinct["dispatching_base_num"] == ROWS and distinct["scan_task"] >= 6
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    stage_ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    stages = filter(None, map(tracker.getStageInfo, stage_ids))
+    assert sum(stage.numCompletedTasks >= 6 for stage in stages) >= 2
+    assert session.conf.getAll == settings
+
+
 @pytest.mark.parametrize("own, inside", [(None, 32 * MIB), ("1GB", 32 * MIB), ("16m", 16 * MIB)])
 def test_the_stricter_size_holds_and_a_failure_restores_the_setting(session, own, inside):
     if own:
