@@ -6,6 +6,9 @@ rows go and never what is found. Unrelated keys may meet by chance, so callers v
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ridetally.llm.arrays import expand
+from ridetally.llm.arrays import expand, mix, portions, run_starts
+from ridetally.llm.batches import packed_array, unpacked
 from ridetally.operators.joins import broadcast_if_small
 from ridetally.workspace import stage
 
@@ -22,23 +26,55 @@ BLOCK_ROWS = 4096
 _SAMPLED_PER_BLOCK = 32
 _ROWS_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 17
+_ROWS_PER_BUNDLE = 1 << 16
+_PACKED_AT_ONCE = 1 << 18
+_CROWD_CELLS = 1 << 21
 
 Rows = dict[str, np.ndarray]
 Compare = Callable[[Rows], Iterator[Rows]]
 
 
 def compare_in_blocks(
-    rows: DataFrame, salt: Column, compare: Compare, fields: str, block_rows: int
+    rows: DataFrame, keys: str, salt: Column, compare: Compare, fields: str, block_rows: int
 ) -> DataFrame:
-    """Show ``compare`` every row once, a crowded key's in separate blocks by ``salt``.
+    """Show ``compare`` every row once for each of its keys, a crowded key's in blocks by ``salt``.
+
+    ``keys`` names an array of integers; all other columns are numbers and never null. The rows
+    gain the ``key``, its ``position`` in the array, and ``split``: whether the key was split, so
+    that they have not met all their partners.
 
-    Rows whose key was split carry ``split``: they have not met all their partners.
+    Spark's cost goes by rows, so keys are dealt into bundles of bounded size, and what a task has
+    for a bundle is shuffled as one packed row.
     """
-    crowded = _crowded_keys(rows, salt, block_rows, blocks=F.lit(True))
-    blocks = rows.join(crowded, "key", "left").withColumns(
-        {"key": _subkey(F.pmod(salt, "blocks")), "split": F.isnotnull("blocks")}
+    carried = to_arrow_schema(rows.drop(keys).schema)
+    added = [("key", np.int32), ("position", np.int32), ("split", bool)]
+    record = np.dtype([*((field.name, field.type.to_pandas_dtype()) for field in carried), *added])
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in _whole_bundles(batches, record):
+            records = records.take(np.argsort(records["key"]))
+            for found in compare({name: records[name].copy() for name in record.names}):
+                yield pa.RecordBatch.from_pydict(found, schema)
+
+    # Crowds are noted in a table of fixed size. A key that shares a cell with one is split too.
+    posted = rows.withColumn("key", F.explode(keys))
+    crowds = (
+        _crowded_keys(posted, salt, block_rows, blocks=F.lit(True))
+        .groupBy(F.pmod("key", F.lit(_CROWD_CELLS)))
+        .agg(F.max("blocks"))
+    )
+    cells, blocks = (column.to_numpy() for column in crowds.toArrow().columns)
+    total = rows.agg(F.sum(F.size(keys))).first()[0] or 0
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pack = partial(_pack, record, cells, blocks, max(total // _ROWS_PER_BUNDLE, 4 * tasks))
+    return (
+        rows.select(*carried.names, F.col(keys).alias("keys"), salt.alias("salt"))
+        .mapInArrow(pack, "bundle long, records binary")
+        .repartition("bundle")
+        .sortWithinPartitions("bundle")
+        .mapInArrow(run, fields)
     )
-    return _compare_by_key(blocks.drop("blocks"), compare, fields)
 
 
 def compare_in_tiles(
@@ -56,7 +92,7 @@ def compare_in_tiles(
     grid = F.array_union(F.coalesce(along_row, F.array()), F.coalesce(down_column, F.array()))
     crowded = _crowded_keys(rows, salt, block_rows, height=is_entry, width=is_probe)
     tiles = (
-        rows.join(crowded, "key", "left")
+        rows.join(broadcast_if_small(crowded), "key", "left")
         .withColumn("tile", F.explode_outer(F.when(height.isNotNull(), grid)))
         .withColumns(
             {
@@ -93,7 +129,66 @@ def _crowded_keys(rows: DataFrame, salt: Column, block_rows: int, **kinds: Colum
         .groupBy("key")
         .agg(*[F.greatest(count, F.lit(1)).alias(name) for name, count in zip(kinds, blocks)])
     )
-    return broadcast_if_small(stage(counted.where(F.greatest(*kinds, F.lit(1)) > 1)))
+    return stage(counted.where(F.greatest(*kinds, F.lit(1)) > 1))
+
+
+def _pack(
+    record: np.dtype,
+    cells: np.ndarray,
+    blocks: np.ndarray,
+    bundles: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """A record for each row and key, by bundle. Keys in ``cells`` are split into ``blocks``."""
+    blocks_in = np.zeros(_CROWD_CELLS, np.min_scalar_type(blocks.max(initial=0)))
+    blocks_in[cells] = blocks
+    for table in _tables_to_pack(batches):
+        keys = table["keys"].combine_chunks()
+        row, position = expand(np.zeros(len(keys), np.int64), keys.value_lengths().to_numpy())
+        own = np.zeros(len(keys), record)
+        for name in table.drop_columns(["keys", "salt"]).column_names:
+            own[name] = table[name].to_numpy()
+        key = keys.flatten().to_numpy().copy()
+        crowd = blocks_in[key & _CROWD_CELLS - 1]
+        split = crowd > 0
+        block = table["salt"].to_numpy()[row[split]] % crowd[split]
+        key[split] ^= mix(block.astype(np.uint64)).astype(np.int32)
+        bundle = (mix(key.astype(np.uint64)) % bundles).astype(np.min_scalar_type(bundles))
+        order = np.argsort(bundle, kind="stable")
+        records = own.take(row[order])
+        for name, values in (("key", key), ("position", position), ("split", split)):
+            records[name] = values[order]
+        starts = np.flatnonzero(run_starts(bundle[order]))
+        packed = packed_array(np.diff(starts, append=len(order)), records)
+        yield pa.record_batch({"bundle": bundle[order[starts]].astype(np.int64), "records": packed})
+
+
+def _tables_to_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows regrouped into tables with a bounded number of keys, however many each row has."""
+    held, held_keys = [], 0
+    for batch in batches:
+        lengths = batch["keys"].value_lengths().to_numpy()
+        for rows in portions(lengths, _ROWS_AT_ONCE):
+            held.append(batch[rows])
+            held_keys += lengths[rows].sum()
+            if held_keys >= _PACKED_AT_ONCE:
+                yield pa.Table.from_batches(held)
+                held, held_keys = [], 0
+    if held_keys:
+        yield pa.Table.from_batches(held)
+
+
+def _whole_bundles(batches: Iterator[pa.RecordBatch], record: np.dtype) -> Iterator[np.ndarray]:
+    """The records of each bundle, from packed rows that are sorted by bundle."""
+
+    def runs() -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            bundle = batch["bundle"].to_numpy()
+            for start, stop in pairwise([*np.flatnonzero(run_starts(bundle)).tolist(), len(batch)]):
+                yield bundle[start], unpacked(batch["records"][start:stop], record)[1]
+
+    for _, parts in groupby(runs(), itemgetter(0)):
+        yield np.frombuffer(b"".join(records for _, records in parts), record)
 
 
 def _subkey(part: Column) -> Column:

@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.llm.arrays import count_pairs, expand, run_starts
-from ridetally.llm.batches import decoded, list_array, map_text, tally, utf8
+from ridetally.llm.batches import decoded, list_array, packed_array, tally, unpacked, utf8
 from ridetally.llm.buckets import BLOCK_ROWS, Rows, compare_in_blocks, compare_in_tiles, pairs
 from ridetally.llm.corpus import text_hash, unused_name
 from ridetally.llm.decisions import with_decisions
-from ridetally.llm.words import hashed_words
+from ridetally.llm.words import words_by_line
 from ridetally.operators.bands import log_band
 from ridetally.operators.joins import broadcast_if_small
 from ridetally.workspace import stage, stage_outcome
@@ -39,6 +39,7 @@ _LINE = ("doc_id", "line_no", "text_hash")
 _PLACE = ("doc_id", "line_no")
 _MATCH = ("match_doc_id", "match_line_no")
 _WORD_SET = ("set_hash", "size", "low_bits", "high_bits")
+_POSTED = (*_PLACE, "size", "low_bits", "high_bits")
 _LINE_FIELDS = (
     "doc_id long, line_no int, text_hash long, "
     "set_hash long, size int, low_bits long, high_bits long, prefix array<int>"
@@ -108,18 +109,19 @@ def duplicate_lines(
     docs = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), "text")
     describe = partial(_describe_lines, _rarity_classes(docs), similarity)
     texts = docs.select("doc_id", text_hash(), utf8("text"))
-    lines = stage(texts.mapInArrow(describe, _LINE_FIELDS))
+    lines = stage(texts.mapInArrow(describe, _LINE_FIELDS), dictionaries=False)
     sets = stage(
         lines.groupBy(*_WORD_SET)
         .agg(F.min(F.struct(*_LINE, "prefix")).alias("first"), F.count("*").alias("copies"))
-        .select(*_WORD_SET, "copies", "first.*")
+        .select(*_WORD_SET, "copies", "first.*"),
+        dictionaries=False,
     )
     leads = _best_leads(sets, similarity, block_rows)
     matched = _verified(docs, leads.where(F.col("distance") <= 1), similarity)
     doubtful = stage(
-        sets.join(broadcast_if_small(leads.select(*_PLACE)), list(_PLACE), "semi").join(
-            broadcast_if_small(matched.select(*_LINE)), list(_LINE), "anti"
-        )
+        sets.join(broadcast_if_small(leads.select(*_PLACE)), list(_PLACE), "semi")
+        .join(broadcast_if_small(matched.select(*_LINE)), list(_LINE), "anti")
+        .hint("rebalance")
     )
     if not doubtful.isEmpty():
         candidates = _all_candidates(doubtful, sets, similarity, block_rows)
@@ -131,7 +133,7 @@ def _rarity_classes(docs: DataFrame) -> np.ndarray:
     """For each cell of hashed words, its count over the whole corpus on a scale of one byte."""
 
     def count(table: np.ndarray, texts: list[str]) -> None:
-        np.add.at(table, _count_cell(hashed_words(texts)[1]), 1)
+        np.add.at(table, _count_cell(words_by_line(texts)[1]), 1)
 
     return (5 * np.log2(1 + tally(docs, count, 1 << _COUNT_BITS))).clip(max=255).astype(np.uint8)
 
@@ -152,7 +154,7 @@ def _describe_lines(
         for rows, texts in decoded(batch.column(2)):
             line_counts = np.array([text.count("\n") + 1 for text in texts])
             row, line_no = expand(np.zeros_like(line_counts), line_counts)
-            line, words = _rarest_first(rarity, "\n".join(texts).split("\n"))
+            line, words = _rarest_first(rarity, texts)
             starts = np.flatnonzero(run_starts(line))
             size = np.diff(starts, append=len(words))
             prefix_size = size - _ceil(size, similarity) + 1
@@ -173,9 +175,9 @@ def _describe_lines(
             )
 
 
-def _rarest_first(rarity: np.ndarray, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _rarest_first(rarity: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words of each line, by rarity and then by hash."""
-    line, hashes = hashed_words(lines)
+    line, hashes = words_by_line(texts)
     word, vocabulary = pd.factorize(hashes)
     order = np.argsort(vocabulary)
     order = order[np.argsort(rarity[_count_cell(vocabulary[order])], kind="stable")]
@@ -195,9 +197,9 @@ def _later_copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _postings(sets: DataFrame) -> DataFrame:
+def _postings(sets: DataFrame, *further: str) -> DataFrame:
     posted = F.posexplode("prefix").alias("position", "key")
-    return sets.select(*_PLACE, "size", "low_bits", "high_bits", posted)
+    return sets.select(*_POSTED, *further, posted)
 
 
 def _best_leads(sets: DataFrame, similarity: Fraction, block_rows: int) -> DataFrame:
@@ -206,7 +208,8 @@ def _best_leads(sets: DataFrame, similarity: Fraction, block_rows: int) -> DataF
     The distance is infinite if a line has met no candidate, but has not met all its partners.
     """
     fields, search = f"{_PAIR_FIELDS}, distance double", partial(_nearest_in_block, similarity)
-    leads = compare_in_blocks(_postings(sets), F.xxhash64(*_PLACE), search, fields, block_rows)
+    rows = sets.select(*_POSTED, "prefix")
+    leads = compare_in_blocks(rows, "prefix", F.xxhash64(*_PLACE), search, fields, block_rows)
     nearest = leads.groupBy(*_PLACE).agg(F.min(F.struct("distance", *_MATCH)).alias("lead"))
     return stage(nearest.select(*_PLACE, "lead.*"))
 
@@ -219,10 +222,9 @@ def _all_candidates(
     smallest = F.floor(size * float(similarity))
     largest = F.ceil((size - F.col("position")) * float(1 + 1 / similarity)) - size
     bands = F.sequence(_size_band(smallest), _size_band(largest))
-    wanted = probes.select("key", F.explode(bands).alias("band")).distinct()
+    wanted = stage(probes.select("key", F.explode(bands).alias("band")).distinct())
     entries = (
-        _postings(sets)
-        .withColumn("band", _size_band(size))
+        _postings(sets.withColumn("band", _size_band(size)), "band")
         .join(broadcast_if_small(wanted), ["key", "band"], "semi")
         .drop("band")
     )
@@ -237,7 +239,8 @@ def _all_candidates(
 
 
 def _size_band(size: Column) -> Column:
-    return log_band(size + 1, _BANDS_PER_DOUBLING)
+    """In 32 bits, so that Spark can look up a key and its band as one number."""
+    return log_band(size + 1, _BANDS_PER_DOUBLING).cast("int")
 
 
 def _nearest_in_block(similarity: Fraction, rows: Rows) -> Iterator[Rows]:
@@ -307,18 +310,33 @@ def _verified(docs: DataFrame, candidates: DataFrame, similarity: Fraction) -> D
     places = candidates.select(*_PLACE).union(candidates.select(*_MATCH))
     words = _word_sets(docs, places)
     theirs = words.select(*_PLACE, "words").toDF(*_MATCH, "match_words")
-    shared, union = F.col("shared"), F.col("both") - F.col("shared")
     similar = (
         candidates.join(theirs, list(_MATCH))
-        .join(words.where(F.size("words") > 0), list(_PLACE))
-        .withColumn("both", F.size("words") + F.size("match_words"))
-        .withColumn("shared", F.size(F.array_intersect("words", "match_words")).cast("long"))
-        .where(shared * similarity.denominator >= union * similarity.numerator)
+        .join(words.where(F.length("words") > 0), list(_PLACE))
+        .select(*_PLACE, *_MATCH, "text_hash", "words", "match_words")
+        .mapInArrow(
+            partial(_similar_pairs, similarity), f"{_PAIR_FIELDS}, text_hash long, jaccard double"
+        )
     )
-    earliest = F.min(F.struct(*_MATCH, (shared / union).alias("jaccard"))).alias("match")
+    earliest = F.min(F.struct(*_MATCH, "jaccard")).alias("match")
     return stage(similar.groupBy(*_LINE).agg(earliest).select(*_LINE, "match.*"))
 
 
+def _similar_pairs(
+    similarity: Fraction, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows whose two sets of words are similar enough, with ``jaccard`` in their place."""
+    sides = ["words", "match_words"]
+    for batch in batches:
+        sizes, words = unpacked(pa.concat_arrays(batch.select(sides).columns), np.uint64)
+        pair = np.repeat(np.tile(np.arange(len(batch)), 2), sizes)
+        pair, _, _ = count_pairs(pair, pd.factorize(words)[0])
+        union = np.bincount(pair, minlength=len(batch))
+        shared = sizes[: len(batch)] + sizes[len(batch) :] - union
+        scored = batch.drop_columns(sides).append_column("jaccard", pa.array(shared / union))
+        yield scored.filter(shared >= _ceil(union, similarity))
+
+
 def _word_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The ``words`` of the lines at these places, read from the documents again."""
     wanted = places.distinct().groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
@@ -328,21 +346,28 @@ def _word_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
             "wanted", lambda at: F.struct(at.alias("line_no"), F.get(lines, at).alias("line"))
         )
 
-    def hashes(lines: list[str]) -> tuple[pa.Array]:
-        line, words = hashed_words(lines)
-        return (list_array(np.bincount(line, minlength=len(lines)), words.view(np.int64)),)
-
     picked = _from_lines(numbered)
-    words = F.array_distinct(map_text(hashes, "words array<long>", "line")["words"])
     return stage(
         with_decisions(docs, F.col("doc_id"), stage(wanted), "wanted")
         .where(F.isnotnull("wanted"))
         .select("doc_id", text_hash().alias("text_hash"), picked.alias("picked"))
         .select("doc_id", "text_hash", F.inline_outer("picked"))
-        .select(*_LINE, words.alias("words"))
+        .select(*_LINE, utf8("line").alias("line"))
+        .hint("rebalance")
+        .mapInArrow(_distinct_words, "doc_id long, line_no int, text_hash long, words binary")
     )
 
 
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, lines in decoded(batch["line"]):
+            line, hashes = words_by_line(lines)
+            word, vocabulary = pd.factorize(hashes)
+            line, word, _ = count_pairs(line, word)
+            words = packed_array(np.bincount(line, minlength=len(lines)), vocabulary[word])
+            yield batch[rows].select(_LINE).append_column("words", words)
+
+
 def _from_lines(compute: Callable[[Column], Column]) -> Column:
     """A value computed from the lines of ``text``, which is split only once.
 

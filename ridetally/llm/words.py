@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-from ridetally.llm.arrays import mix, offsets_of, portions
+from ridetally.llm.arrays import expand, mix, offsets_of, portions
 
 Alphabet = Callable[[str], int]
 
@@ -36,15 +36,19 @@ def as_written(character: str) -> int:
     return ord(character) if unicodedata.category(character)[0] in "LMN" else -ord(character)
 
 
+# For each byte of UTF-8: its code if it is ASCII. Line ends and all other bytes stay as they are.
+_LINE_END = ord("\n")
+_BYTE_CODES = bytes(
+    byte if byte > 127 or byte == _LINE_END else letters_and_digits(chr(byte))
+    for byte in range(256)
+)
+
+
 class Stretch:
     """Pieces of text as one array of ``codes``, with a separator before and after each piece."""
 
     def __init__(self, owners: Sequence[int], pieces: Sequence[str], alphabet: Alphabet):
-        points = np.frombuffer(" ".join(["", *pieces, ""]).encode("utf-32-le"), np.uint32)
-        present = [*range(128), *np.unique(points[points > 127]).tolist()]
-        table = np.zeros(max(present) + 1, np.int32)
-        table[present] = [alphabet(chr(point)) for point in present]
-        self.codes = table.take(points)
+        self.codes = _codes(_code_points(" ".join(["", *pieces, ""])), alphabet)
         self._owners = np.array(owners, np.int32)
         self._offsets = offsets_of([len(piece) + 1 for piece in pieces])
 
@@ -71,13 +75,9 @@ def stretches(texts: Sequence[str], alphabet: Alphabet) -> Iterator[Stretch]:
     """All of ``texts``, in order. Long ones are cut at white space, so no word is split."""
     owners, pieces = [], []
     for owner, text in enumerate(texts):
-        start = 0
-        while start < len(text):
-            space = _SPACE.search(text, start + STRETCH_CHARS)
-            end = space.end() if space else len(text)
+        for piece in _pieces(text):
             owners.append(owner)
-            pieces.append(text[start:end])
-            start = end
+            pieces.append(piece)
     for part in portions([len(piece) for piece in pieces], STRETCH_CHARS):
         yield Stretch(owners[part], pieces[part], alphabet)
 
@@ -92,3 +92,81 @@ def hashed_words(
         owners.append(stretch.owners(starts))
         hashes.append(stretch.hashes(starts, ends))
     return np.concatenate(owners), np.concatenate(hashes)
+
+
+def words_by_line(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For every word, in order: the number of its line, counted through all texts, and its hash.
+
+    These are the words of :func:`letters_and_digits`. They are hashed eight bytes at a time, which
+    is faster than :func:`hashed_words` and gives other values.
+    """
+    lines, hashes, first_line = [np.empty(0, np.int32)], [np.empty(0, np.uint64)], 0
+    for piece in _pieces("\n".join(texts)):
+        data = _folded_utf8(f" {piece}{' ' * 8}")
+        in_word = data > _LINE_END
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+        breaks = np.searchsorted(starts, np.flatnonzero(data == _LINE_END))
+        counts = np.diff(breaks, prepend=0, append=len(starts))
+        lines.append(np.repeat(np.arange(len(counts), dtype=np.int32) + first_line, counts))
+        hashes.append(_span_hashes(data, starts, sizes))
+        first_line += len(breaks)
+    return np.concatenate(lines), np.concatenate(hashes)
+
+
+def _pieces(text: str) -> Iterator[str]:
+    start = 0
+    while start < len(text):
+        space = _SPACE.search(text, start + STRETCH_CHARS)
+        end = space.end() if space else len(text)
+        yield text[start:end]
+        start = end
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _codes(points: np.ndarray, alphabet: Alphabet) -> np.ndarray:
+    present = [*range(128), *np.unique(points[points > 127]).tolist()]
+    table = np.zeros(max(present) + 1, np.int32)
+    table[present] = [alphabet(chr(point)) for point in present]
+    return table.take(points)
+
+
+def _folded_utf8(text: str) -> np.ndarray:
+    """The bytes of ``text`` in lower case, with zeros for every separator but the line end."""
+    data = np.frombuffer(bytearray(text.encode()).translate(_BYTE_CODES), np.uint8)
+    wide = np.flatnonzero(data > 127)
+    points = _code_points(data[wide].tobytes().decode())
+    codes = _codes(points, letters_and_digits).view(np.uint32)
+    folded, sizes = np.where(codes > 0, codes, points), _utf8_sizes(points)
+    if (resized := sizes != _utf8_sizes(folded)).any():
+        # A few capitals, such as the Turkish dotted I, cannot be overwritten where they stand.
+        for capital in map(chr, np.unique(points[resized]).tolist()):
+            text = text.replace(capital, chr(letters_and_digits(capital)))
+        return _folded_utf8(text)
+    encoded = np.frombuffer(folded.tobytes().decode("utf-32-le").encode(), np.uint8)
+    data[wide] = encoded * np.repeat(codes > 0, sizes)
+    return data
+
+
+def _utf8_sizes(points: np.ndarray) -> np.ndarray:
+    return np.int8(1) + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each span of non-zero bytes. Seven more bytes must follow the last span."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def eight_from(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        spare_bits = (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+        return mix(eights[at] << spare_bits >> spare_bits)
+
+    hashes, long = eight_from(starts, sizes), np.flatnonzero(sizes > 8)
+    word, nth = expand(np.ones_like(long), sizes[long] - 1 >> 3)
+    word = long[word]
+    further = eight_from(starts[word] + 8 * nth, sizes[word] - 8 * nth)
+    np.add.at(hashes, word, mix(further + nth.view(np.uint64)))
+    hashes[long] = mix(hashes[long])
+    return hashes

@@ -4,8 +4,10 @@ from fractions import Fraction
 
 import pytest
 
+from ridetally.llm import buckets, line_dedup
 from ridetally.llm.line_dedup import duplicate_lines, remove_duplicate_lines
 from tests.llm.support import assert_extras_untouched, documents, odd_documents, words
+from tests.llm.test_decisions import shuffled_rows
 
 
 def jaccard(one, other):
@@ -55,6 +57,24 @@ def test_the_join_equals_comparing_all_pairs(spark, threshold, block_rows):
         assert match < place and row.jaccard == pytest.approx(jaccard(sets[place], sets[match]))
 
 
+def test_the_search_shuffles_far_fewer_rows_than_it_posts_words(spark, monkeypatch):
+    """Of each line's 2,000 words, 401 are posted. The last 100 lines are edits of the first."""
+    starts = [*range(0, 1_400_000, 2000), *range(50, 200_000, 2000)]
+    texts = [" ".join(map(str, range(start, start + 2000))) for start in starts]
+    shuffled = []
+
+    def watched(*arguments):
+        found = buckets.compare_in_blocks(*arguments)
+        found.collect()
+        shuffled.append(shuffled_rows(found._jdf.queryExecution().executedPlan()))
+        return found
+
+    monkeypatch.setattr(line_dedup, "compare_in_blocks", watched)
+    rows = duplicate_lines(documents(spark, texts)).select("doc_id", "match_doc_id").collect()
+    assert sorted(map(tuple, rows)) == [(700 + first, first) for first in range(100)]
+    assert 0 < sum(shuffled) < len(texts) * 401 / 50
+
+
 def test_later_lines_go_and_everything_else_stays_as_written(spark):
     texts = [
         "a b c d\n\n---\nMenu\r\nmenu!",

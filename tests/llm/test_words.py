@@ -1,13 +1,15 @@
 import random
+import sys
 
+import numpy as np
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ridetally.llm.batches import map_text
-from ridetally.llm.words import as_written, hashed_words
-from tests.llm.support import prose
+from ridetally.llm.batches import map_text, tally
+from ridetally.llm.words import as_written, hashed_words, words_by_line
+from tests.llm.support import documents, prose
 
 
 def assert_same_words(texts, expected, *alphabet):
@@ -33,6 +35,39 @@ def test_a_long_text_is_cut_between_words_only():
     assert_same_words(texts, [text.split() for text in texts])
 
 
+def assert_same_words_by_line(texts):
+    """Both ways of hashing find the same words in each line, and tell the same words apart."""
+    owners, expected = hashed_words("\n".join(texts).split("\n"))
+    lines, hashes = words_by_line(texts)
+    assert lines.tolist() == owners.tolist()
+    assert len(set(hashes)) == len(set(expected)) == len(set(zip(hashes, expected)))
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("aiAİȺⱥ1éÉ́数😀—_. \r\n\0", max_size=30)))
+def test_words_by_line_are_the_words_of_each_line(texts):
+    assert_same_words_by_line(texts)
+
+
+def test_words_by_line_for_every_character_and_for_long_words():
+    characters = [chr(at) for at in range(sys.maxunicode + 1) if not 0xD800 <= at <= 0xDFFF]
+    one_off = ["a" * left + "B" + "a" * right for left in range(26) for right in range(26)]
+    swapped = ["a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8, "y" * 300_000]
+    assert_same_words_by_line([" ".join(characters), *one_off, *swapped, " ".join(one_off).upper()])
+
+
+def test_a_tally_is_exact_for_small_and_large_numbers(spark):
+    amounts = np.array([1, -1, 127, 128, -128, -129, 2**15, 2**31 - 1, 2**31, -(2**60)])
+    step = 1 << 14
+
+    def add(table, texts):
+        table[::step] += amounts * len(texts)
+
+    total = tally(documents(spark, ["a", "b", "c"]), add, step * len(amounts))
+    assert total[::step].tolist() == (3 * amounts).tolist()
+    assert np.count_nonzero(total) == len(amounts)
+
+
 def test_bytes_that_are_no_utf8_are_replaced(spark):
     # Deliberately corrupted text, made up for this test.
     broken = F.unhex(F.lit("61FF62")).cast("string")
